@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 
 def drop_copies(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Keep one row per ``key`` where rows sharing the key are exact copies."""
-    return df.dropDuplicates([key] if isinstance(key, str) else list(key))
+    """Keep one row per ``key`` of a feed whose rows sharing ``key`` are exact copies.
+
+    Because copies are equal in every column, a whole-row ``distinct`` removes
+    exactly the redelivered copies; it is a map-side combined aggregate like
+    ``dropDuplicates(key)``, and unlike the latter it composes with later
+    window and set operators in Spark 4.1 without plan-resolution errors.
+    """
+    del key
+    return df.distinct()
 
 
 def latest_per_key(df: DataFrame, key: str, order: str, payload: Sequence[str],
