@@ -8,9 +8,9 @@ the order column and computes the scan in three steps:
 
 1. one summary row per ``(key, block)`` with the block's partial aggregate
    (a map-side combined ``groupBy``; hot keys cost nothing extra here);
-2. the exclusive prefix of those summaries over the blocks of a key, which is
-   the same problem on a table ``width`` times smaller, solved the same way
-   until it is small enough for a plain window;
+2. the exclusive prefix of those summaries over the blocks of a key: a plain
+   window over one row per block, or, with ``levels > 1``, the same blocked
+   scan again on that ``width`` times smaller table;
 3. the prefix of each block is added to the block as a leading carry row, and
    a window partitioned by ``(key, block)`` finishes the scan. The carry rows
    ride in the window's own shuffle, so no join is needed.
@@ -29,14 +29,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Order units per block at the row level. With a dense sequence number this is
-# the largest number of rows one task holds for one key.
-DEFAULT_BLOCK_WIDTH = 1 << 16
+# Rows a block should hold. A task then sorts at most this many rows of one
+# key, and one summary level keeps the final per-key window under this many
+# blocks for keys of up to TARGET_BLOCK_ROWS ** 2 (about 7e10) rows.
+TARGET_BLOCK_ROWS = 1 << 18
+# Order units per block when no width is given and none is measured; suits
+# dense sequence numbers and bucket numbers, where one unit holds at most one row.
+DEFAULT_BLOCK_WIDTH = TARGET_BLOCK_ROWS
 # Blocks per block at every summary level.
 DEFAULT_FANOUT = 1 << 10
-# Summary levels solved as blocked scans before a plain window takes over:
-# two levels keep every task under ~65k rows up to ~4e12 rows per key.
-DEFAULT_LEVELS = 2
+# Summary levels solved as blocked scans before a plain window takes over.
+DEFAULT_LEVELS = 1
 
 _AGG_FUNCS = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -103,17 +106,22 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Sequ
     return out.filter(F.col(carry) == 1).drop(carry)
 
 
+def block_width(df: DataFrame, column: str, target_rows: int = TARGET_BLOCK_ROWS) -> int:
+    """Order units per block so that a block holds about ``target_rows`` rows.
+
+    Measured with one aggregate over ``column`` (min, max and count; three
+    numbers reach the driver). Pass the raw table rather than a derived
+    DataFrame so the measurement is a pruned scan of one column. Any width
+    gives the same results; the width only sets how work is spread.
+    """
+    lo, hi, n = df.select(F.min(column), F.max(column), F.count(F.lit(1))).first()
+    if lo is None or not n:
+        return DEFAULT_BLOCK_WIDTH
+    return max(1, -(-(int(hi) - int(lo) + 1) * target_rows // int(n)))
+
+
 def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "n",
                **kwargs) -> DataFrame:
     """Gapless 1-based position of each row within its key, in ``order``."""
     return running(df, keys, order, [Agg(name, "sum", F.lit(1).cast("bigint"))], **kwargs)
 
-
-def first_of(order: Sequence[str], value: Column) -> Column:
-    """Input of a ``min`` Agg whose result's last field is the first row's value."""
-    return F.struct(*[F.col(o).alias(f"o{i}") for i, o in enumerate(order)], value.alias("v"))
-
-
-def last_of(order: Sequence[str], value: Column) -> Column:
-    """Input of a ``max`` Agg whose result's last field is the last row's value."""
-    return first_of(order, value)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators.batches import count_batches, ordered_values
 from ..operators.records import latest_per_key
-from ..operators.scan import Agg, running
+from ..operators.scan import Agg, block_width, running
 from ..operators.sessions import Partial, gap_sessions
 from ..operators.windows import micros, to_timestamp_us, tumbling
 from ..sources.tables import read_table
@@ -25,13 +25,19 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "keyed_values")
 
 
+def reading_width(spark: SparkSession, base_dir: str) -> int:
+    """Block width of ``reading_id`` for the ordered scans, measured on the raw table."""
+    return block_width(readings(spark, base_dir), "reading_id")
+
+
 # --- running totals -----------------------------------------------------------
 
 def key_running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key, running count of readings and running sum of their values, one row per reading."""
     rows = readings(spark, base_dir).select("reading_id", "key_id", "value")
     scanned = running(rows, ["key_id"], ["reading_id"],
-                      [Agg("running_count", "sum", F.lit(1).cast("bigint")), Agg("_sum", "sum", F.col("value"))])
+                      [Agg("running_count", "sum", F.lit(1).cast("bigint")), Agg("_sum", "sum", F.col("value"))],
+                      width=reading_width(spark, base_dir))
     return scanned.select("reading_id", "key_id", "running_count",
                           F.coalesce(F.col("_sum"), F.lit(0).cast("bigint")).alias("running_sum"))
 
@@ -51,13 +57,15 @@ def key_running_sum_idle_reset(spark: SparkSession, base_dir: str, idle_us: int
     previous reading's time, the segment number, then the total per segment.
     """
     rows = readings(spark, base_dir).select("reading_id", "key_id", "value", micros("sent_at").alias("_t"))
+    width = reading_width(spark, base_dir)
     with_prev = running(rows, ["key_id"], ["reading_id"],
                         [Agg("_prev", "max", F.struct(F.col("reading_id").alias("o"), F.col("_t").alias("t")))],
-                        exclusive=True)
+                        exclusive=True, width=width)
     opens = F.col("_prev").isNull() | (F.col("_t") > F.col("_prev.t") + F.lit(idle_us))
     segmented = running(with_prev.withColumn("_opens", F.when(opens, 1).otherwise(0).cast("bigint")),
-                        ["key_id"], ["reading_id"], [Agg("segment_no", "sum", F.col("_opens"))])
-    totals = running(segmented, ["key_id", "segment_no"], ["reading_id"], [Agg("_sum", "sum", F.col("value"))])
+                        ["key_id"], ["reading_id"], [Agg("segment_no", "sum", F.col("_opens"))], width=width)
+    totals = running(segmented, ["key_id", "segment_no"], ["reading_id"], [Agg("_sum", "sum", F.col("value"))],
+                     width=width)
     return totals.select("reading_id", "key_id", "segment_no",
                          F.coalesce(F.col("_sum"), F.lit(0).cast("bigint")).alias("running_sum"))
 
@@ -146,7 +154,8 @@ def key_batch10_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key, the sum of each complete batch of ten readings in arrival order."""
     out = count_batches(readings(spark, base_dir), ["key_id"], ["reading_id"], BATCH_SIZE,
                         [F.sum("value").alias("sum_value"), F.min("reading_id").alias("first_reading_id"),
-                         F.max("reading_id").alias("last_reading_id")])
+                         F.max("reading_id").alias("last_reading_id")],
+                        width=reading_width(spark, base_dir))
     return out.select("key_id", "batch_no", "sum_value", "first_reading_id", "last_reading_id")
 
 
@@ -166,7 +175,8 @@ def key_batch10_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key, each complete batch of ten readings reduced to sum, min, max and value count."""
     out = count_batches(readings(spark, base_dir), ["key_id"], ["reading_id"], BATCH_SIZE,
                         [F.sum("value").alias("sum_value"), F.min("value").alias("min_value"),
-                         F.max("value").alias("max_value"), F.count("value").alias("value_count")])
+                         F.max("value").alias("max_value"), F.count("value").alias("value_count")],
+                        width=reading_width(spark, base_dir))
     return out.select("key_id", "batch_no", "sum_value", "min_value", "max_value", "value_count")
 
 
@@ -181,7 +191,7 @@ def key_batch20_value_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key, each complete batch of twenty readings as a list in arrival order, with its sum."""
     out = count_batches(readings(spark, base_dir), ["key_id"], ["reading_id"], LIST_BATCH_SIZE,
                         [ordered_values("reading_id", F.col("value")).alias("readings"),
-                         F.sum("value").alias("sum_value")])
+                         F.sum("value").alias("sum_value")], width=reading_width(spark, base_dir))
     return out.select("key_id", "batch_no", "readings", "sum_value")
 
 
@@ -195,7 +205,8 @@ def key_batch10_open_tail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key, the readings of an incomplete last batch of ten, as a batch job would hold them."""
     out = count_batches(readings(spark, base_dir), ["key_id"], ["reading_id"], BATCH_SIZE,
                         [F.sum("value").alias("pending_sum"),
-                         F.min("reading_id").alias("first_pending_reading_id")], complete=False)
+                         F.min("reading_id").alias("first_pending_reading_id")], complete=False,
+                        width=reading_width(spark, base_dir))
     return out.select("key_id", "pending_count", "pending_sum", "first_pending_reading_id")
 
 
@@ -211,7 +222,8 @@ def key_batch10_sum_restartable(spark: SparkSession, base_dir: str) -> DataFrame
     The recoverable streaming job is :func:`rillet.streaming.jobs.run_count_batch_job`.
     """
     out = count_batches(readings(spark, base_dir), ["key_id"], ["reading_id"], BATCH_SIZE,
-                        [F.sum("value").alias("sum_value"), F.max("reading_id").alias("last_reading_id")])
+                        [F.sum("value").alias("sum_value"), F.max("reading_id").alias("last_reading_id")],
+                        width=reading_width(spark, base_dir))
     return out.select("key_id", "batch_no", "sum_value", "last_reading_id")
 
 

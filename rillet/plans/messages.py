@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.records import drop_copies
-from ..operators.scan import Agg, running
+from ..operators.scan import Agg, block_width, running
 from ..operators.sketches import heavy_hitters
 from ..sources.tables import read_table
 
@@ -30,7 +30,8 @@ def line_count_r_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
     counted with the blocked scan, so it does not pin one task.
     """
     rows = _prefixed(spark, base_dir).select("msg_id", "text")
-    return running(rows, ["text"], ["msg_id"], [Agg("running_count", "sum", F.lit(1).cast("bigint"))])
+    width = block_width(read_table(spark, base_dir, "messages"), "msg_id")
+    return running(rows, ["text"], ["msg_id"], [Agg("running_count", "sum", F.lit(1).cast("bigint"))], width=width)
 
 
 LINE_COUNT_R_PREFIX_SQL = """

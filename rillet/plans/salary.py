@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import band
 from ..operators.joins import exclude, exclude_as_of
 from ..operators.records import drop_copies, latest_per_key
-from ..operators.scan import Agg, row_number, running
+from ..operators.scan import Agg, block_width, row_number, running
 from ..operators.sessions import Partial, gap_sessions
 from ..operators.windows import micros, sliding, to_timestamp_us, tumbling
 from ..sources.tables import read_table
@@ -26,6 +26,11 @@ def salary_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return drop_copies(read_table(spark, base_dir, "salary_feed"), "seq")
 
 
+def seq_width(spark: SparkSession, base_dir: str) -> int:
+    """Block width of ``seq`` for the ordered scans, measured on the raw feed."""
+    return block_width(read_table(spark, base_dir, "salary_feed"), "seq")
+
+
 def banded_salaries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrivals with age and salary present, labelled with their age band."""
     feed = salary_arrivals(spark, base_dir).filter(F.col("age").isNotNull() & F.col("salary").isNotNull())
@@ -38,7 +43,8 @@ def band_salary_running_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running average salary of each age band after every arrival, in ``seq`` order."""
     rows = banded_salaries(spark, base_dir).select("seq", "band", "salary")
     scanned = running(rows, ["band"], ["seq"],
-                      [Agg("_sum", "sum", F.col("salary").cast("bigint")), Agg("_n", "sum", F.lit(1).cast("bigint"))])
+                      [Agg("_sum", "sum", F.col("salary").cast("bigint")), Agg("_n", "sum", F.lit(1).cast("bigint"))],
+                      width=seq_width(spark, base_dir))
     return scanned.select("seq", "band", (F.col("_sum").cast("double") / F.col("_n")).alias("running_avg"))
 
 
@@ -88,7 +94,7 @@ def band_every_5th_cumulative_avg(spark: SparkSession, base_dir: str, n: int = 5
     rows = banded_salaries(spark, base_dir).select("seq", "band", "salary")
     scanned = running(rows, ["band"], ["seq"],
                       [Agg("row_count", "sum", F.lit(1).cast("bigint")),
-                       Agg("_sum", "sum", F.col("salary").cast("bigint"))])
+                       Agg("_sum", "sum", F.col("salary").cast("bigint"))], width=seq_width(spark, base_dir))
     return (scanned.filter(F.col("row_count") % n == 0)
             .select("band", "row_count", (F.col("_sum").cast("double") / F.col("row_count")).alias("avg_salary"),
                     F.col("seq").alias("last_seq")))
@@ -212,7 +218,7 @@ def gender_salary_running_stats(spark: SparkSession, base_dir: str) -> DataFrame
         Agg("max_salary", "max", salary),
         Agg("_min_by", "min", F.struct(salary.alias("s"), F.col("seq").alias("o"), F.col("age").alias("a"))),
         Agg("_max_by", "max", F.struct(salary.alias("s"), (-F.col("seq")).alias("o"), F.col("age").alias("a"))),
-    ])
+    ], width=seq_width(spark, base_dir))
     return scanned.select(
         "seq", "gender", F.col("_first.v").alias("first_age"), "sum_salary", "min_salary", "max_salary",
         F.col("_min_by.o").alias("min_by_seq"), F.col("_min_by.a").alias("min_by_age"),
@@ -270,7 +276,7 @@ def gender_band_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("seq", "gender", band("age").alias("band")))
     scanned = running(rows, ["gender"], ["seq"],
                       [Agg(f"_n_{b}", "sum", F.when(F.col("band") == b, 1).otherwise(0).cast("bigint"))
-                       for b in BANDS])
+                       for b in BANDS], width=seq_width(spark, base_dir))
     entries = F.array(*[F.struct(F.lit(b).alias("key"), F.col(f"_n_{b}").alias("value")) for b in BANDS])
     band_count = F.coalesce(*[F.when(F.col("band") == b, F.col(f"_n_{b}")) for b in BANDS])
     return scanned.select(
@@ -355,7 +361,7 @@ def salary_exclude_number_by_gender(spark: SparkSession, base_dir: str) -> DataF
     feed = _feed_fields(salary_arrivals(spark, base_dir))
     faults = read_table(spark, base_dir, "salary_faults")
     kept = exclude(feed, faults, ["emp_id"]).select("seq", "emp_id", "gender", "age", "salary")
-    return row_number(kept, ["gender"], ["seq"], "n")
+    return row_number(kept, ["gender"], ["seq"], "n", width=seq_width(spark, base_dir))
 
 
 SALARY_EXCLUDE_NUMBER_BY_GENDER_SQL = """
@@ -383,7 +389,7 @@ WHERE NOT EXISTS (SELECT 1 FROM salary_faults l WHERE l.emp_id = f.emp_id AND l.
 def salary_exclude_as_of_number_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
     """As-of exclusion, then survivors numbered per gender in arrival order."""
     kept = _feed_fields(salary_exclude_as_of(spark, base_dir))
-    return row_number(kept, ["gender"], ["seq"], "n")
+    return row_number(kept, ["gender"], ["seq"], "n", width=seq_width(spark, base_dir))
 
 
 SALARY_EXCLUDE_AS_OF_NUMBER_BY_GENDER_SQL = """

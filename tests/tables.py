@@ -31,13 +31,13 @@ def at(seconds: float) -> dt.datetime:
     return EPOCH + dt.timedelta(seconds=seconds)
 
 
-def write_table(folder: str, name: str, rows: list[tuple]) -> None:
+def write_table(folder: str, name: str, rows: list[tuple], file_name: str | None = None) -> None:
     fields = [f.strip().split(" ") for f in SCHEMAS[name].split(",")]
     schema = pa.schema([(n, _TYPES[t]) for n, t in fields])
     columns = list(zip(*rows)) if rows else [[] for _ in fields]
     table = pa.table({n: pa.array(list(c), type=schema.field(n).type) for (n, _), c in zip(fields, columns)},
                      schema=schema)
-    pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
+    pq.write_table(table, os.path.join(folder, file_name or f"{name}.parquet"))
 
 
 def empty_tables(folder: str, names) -> None:
