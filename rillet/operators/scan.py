@@ -106,18 +106,21 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Sequ
     return out.filter(F.col(carry) == 1).drop(carry)
 
 
-def block_width(df: DataFrame, column: str, target_rows: int = TARGET_BLOCK_ROWS) -> int:
-    """Order units per block so that a block holds about ``target_rows`` rows.
+def scan_layout(df: DataFrame, column: str, target_rows: int | None = None) -> dict[str, int]:
+    """``width`` and ``levels`` for :func:`running` so that a block holds about ``target_rows`` rows.
 
     Measured with one aggregate over ``column`` (min, max and count; three
     numbers reach the driver). Pass the raw table rather than a derived
-    DataFrame so the measurement is a pruned scan of one column. Any width
-    gives the same results; the width only sets how work is spread.
+    DataFrame so the measurement is a pruned scan of one column. A table that
+    fits in one block needs no blocking and gets a plain window (``levels=0``).
+    Any layout gives the same results; it only sets how work is spread.
     """
+    target = target_rows or TARGET_BLOCK_ROWS
     lo, hi, n = df.select(F.min(column), F.max(column), F.count(F.lit(1))).first()
     if lo is None or not n:
-        return DEFAULT_BLOCK_WIDTH
-    return max(1, -(-(int(hi) - int(lo) + 1) * target_rows // int(n)))
+        return {"width": DEFAULT_BLOCK_WIDTH, "levels": 0}
+    width = max(1, -(-(int(hi) - int(lo) + 1) * target // int(n)))
+    return {"width": width, "levels": 0 if n <= target else DEFAULT_LEVELS}
 
 
 def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "n",

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ..operators.batches import count_batches, ordered_values
 from ..operators.records import latest_per_key
-from ..operators.scan import Agg, block_width, running
+from ..operators.scan import Agg, scan_layout, running
 from ..operators.sessions import Partial, gap_sessions
 from ..operators.windows import micros, to_timestamp_us, tumbling
+from ..session import cut_lineage
 from ..sources.tables import read_table
 
 SECOND_US = 1_000_000
@@ -25,9 +26,9 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "keyed_values")
 
 
-def reading_width(spark: SparkSession, base_dir: str) -> int:
-    """Block width of ``reading_id`` for the ordered scans, measured on the raw table."""
-    return block_width(readings(spark, base_dir), "reading_id")
+def reading_layout(spark: SparkSession, base_dir: str) -> dict[str, int]:
+    """Block layout of ``reading_id`` for the ordered scans, measured on the raw table."""
+    return scan_layout(readings(spark, base_dir), "reading_id")
 
 
 # --- running totals -----------------------------------------------------------
@@ -37,7 +38,7 @@ def key_running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = readings(spark, base_dir).select("reading_id", "key_id", "value")
     scanned = running(rows, ["key_id"], ["reading_id"],
                       [Agg("running_count", "sum", F.lit(1).cast("bigint")), Agg("_sum", "sum", F.col("value"))],
-                      width=reading_width(spark, base_dir))
+                      **reading_layout(spark, base_dir))
     return scanned.select("reading_id", "key_id", "running_count",
                           F.coalesce(F.col("_sum"), F.lit(0).cast("bigint")).alias("running_sum"))
 
@@ -54,18 +55,21 @@ def key_running_sum_idle_reset(spark: SparkSession, base_dir: str, idle_us: int
 
     A reading opens a segment when it is more than the idle time after the
     previous reading of its key in arrival order. Three blocked scans: the
-    previous reading's time, the segment number, then the total per segment.
+    previous reading's time, the segment number, then the total per segment;
+    each scan reads its input twice, so the lineage is cut between them.
     """
     rows = readings(spark, base_dir).select("reading_id", "key_id", "value", micros("sent_at").alias("_t"))
-    width = reading_width(spark, base_dir)
+    layout = reading_layout(spark, base_dir)
     with_prev = running(rows, ["key_id"], ["reading_id"],
                         [Agg("_prev", "max", F.struct(F.col("reading_id").alias("o"), F.col("_t").alias("t")))],
-                        exclusive=True, width=width)
+                        exclusive=True, **layout)
     opens = F.col("_prev").isNull() | (F.col("_t") > F.col("_prev.t") + F.lit(idle_us))
-    segmented = running(with_prev.withColumn("_opens", F.when(opens, 1).otherwise(0).cast("bigint")),
-                        ["key_id"], ["reading_id"], [Agg("segment_no", "sum", F.col("_opens"))], width=width)
+    flagged = cut_lineage(with_prev.select("reading_id", "key_id", "value",
+                                           F.when(opens, 1).otherwise(0).cast("bigint").alias("_opens")))
+    segmented = cut_lineage(running(flagged, ["key_id"], ["reading_id"], [Agg("segment_no", "sum", F.col("_opens"))],
+                                    **layout).drop("_opens"))
     totals = running(segmented, ["key_id", "segment_no"], ["reading_id"], [Agg("_sum", "sum", F.col("value"))],
-                     width=width)
+                     **layout)
     return totals.select("reading_id", "key_id", "segment_no",
                          F.coalesce(F.col("_sum"), F.lit(0).cast("bigint")).alias("running_sum"))
 
@@ -155,7 +159,7 @@ def key_batch10_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     out = count_batches(readings(spark, base_dir), ["key_id"], ["reading_id"], BATCH_SIZE,
                         [F.sum("value").alias("sum_value"), F.min("reading_id").alias("first_reading_id"),
                          F.max("reading_id").alias("last_reading_id")],
-                        width=reading_width(spark, base_dir))
+                        **reading_layout(spark, base_dir))
     return out.select("key_id", "batch_no", "sum_value", "first_reading_id", "last_reading_id")
 
 
@@ -176,7 +180,7 @@ def key_batch10_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     out = count_batches(readings(spark, base_dir), ["key_id"], ["reading_id"], BATCH_SIZE,
                         [F.sum("value").alias("sum_value"), F.min("value").alias("min_value"),
                          F.max("value").alias("max_value"), F.count("value").alias("value_count")],
-                        width=reading_width(spark, base_dir))
+                        **reading_layout(spark, base_dir))
     return out.select("key_id", "batch_no", "sum_value", "min_value", "max_value", "value_count")
 
 
@@ -191,7 +195,7 @@ def key_batch20_value_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key, each complete batch of twenty readings as a list in arrival order, with its sum."""
     out = count_batches(readings(spark, base_dir), ["key_id"], ["reading_id"], LIST_BATCH_SIZE,
                         [ordered_values("reading_id", F.col("value")).alias("readings"),
-                         F.sum("value").alias("sum_value")], width=reading_width(spark, base_dir))
+                         F.sum("value").alias("sum_value")], **reading_layout(spark, base_dir))
     return out.select("key_id", "batch_no", "readings", "sum_value")
 
 
@@ -206,7 +210,7 @@ def key_batch10_open_tail(spark: SparkSession, base_dir: str) -> DataFrame:
     out = count_batches(readings(spark, base_dir), ["key_id"], ["reading_id"], BATCH_SIZE,
                         [F.sum("value").alias("pending_sum"),
                          F.min("reading_id").alias("first_pending_reading_id")], complete=False,
-                        width=reading_width(spark, base_dir))
+                        **reading_layout(spark, base_dir))
     return out.select("key_id", "pending_count", "pending_sum", "first_pending_reading_id")
 
 
@@ -223,7 +227,7 @@ def key_batch10_sum_restartable(spark: SparkSession, base_dir: str) -> DataFrame
     """
     out = count_batches(readings(spark, base_dir), ["key_id"], ["reading_id"], BATCH_SIZE,
                         [F.sum("value").alias("sum_value"), F.max("reading_id").alias("last_reading_id")],
-                        width=reading_width(spark, base_dir))
+                        **reading_layout(spark, base_dir))
     return out.select("key_id", "batch_no", "sum_value", "last_reading_id")
 
 

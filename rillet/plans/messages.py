@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.records import drop_copies
-from ..operators.scan import Agg, block_width, running
+from ..operators.scan import Agg, scan_layout, running
 from ..operators.sketches import heavy_hitters
 from ..sources.tables import read_table
 
@@ -15,8 +15,9 @@ MIN_RELAY_CHARS = 5
 
 
 def message_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages once each (copies share ``msg_id``), null text dropped."""
-    return drop_copies(read_table(spark, base_dir, "messages"), "msg_id").filter(F.col("text").isNotNull())
+    """``msg_id`` and ``text`` of each message once (copies share ``msg_id``), null text dropped."""
+    lines = read_table(spark, base_dir, "messages").select("msg_id", "text")
+    return drop_copies(lines, "msg_id").filter(F.col("text").isNotNull())
 
 
 def _prefixed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,8 +31,8 @@ def line_count_r_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
     counted with the blocked scan, so it does not pin one task.
     """
     rows = _prefixed(spark, base_dir).select("msg_id", "text")
-    width = block_width(read_table(spark, base_dir, "messages"), "msg_id")
-    return running(rows, ["text"], ["msg_id"], [Agg("running_count", "sum", F.lit(1).cast("bigint"))], width=width)
+    layout = scan_layout(read_table(spark, base_dir, "messages"), "msg_id")
+    return running(rows, ["text"], ["msg_id"], [Agg("running_count", "sum", F.lit(1).cast("bigint"))], **layout)
 
 
 LINE_COUNT_R_PREFIX_SQL = """

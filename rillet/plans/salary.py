@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import band
 from ..operators.joins import exclude, exclude_as_of
 from ..operators.records import drop_copies, latest_per_key
-from ..operators.scan import Agg, block_width, row_number, running
+from ..operators.scan import Agg, scan_layout, row_number, running
 from ..operators.sessions import Partial, gap_sessions
 from ..operators.windows import micros, sliding, to_timestamp_us, tumbling
 from ..sources.tables import read_table
@@ -21,19 +21,26 @@ SECOND_US = 1_000_000
 BANDS = ("child", "adult", "middle", "old")
 
 
-def salary_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The salary feed with each arrival once."""
-    return drop_copies(read_table(spark, base_dir, "salary_feed"), "seq")
+def salary_arrivals(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The salary feed with each arrival once, limited to ``columns`` (``seq`` always kept).
+
+    Rows sharing ``seq`` are copies, so removing copies after the projection is
+    exact and shuffles only the columns a job reads.
+    """
+    feed = read_table(spark, base_dir, "salary_feed")
+    if columns:
+        feed = feed.select("seq", *[c for c in columns if c != "seq"])
+    return drop_copies(feed, "seq")
 
 
-def seq_width(spark: SparkSession, base_dir: str) -> int:
-    """Block width of ``seq`` for the ordered scans, measured on the raw feed."""
-    return block_width(read_table(spark, base_dir, "salary_feed"), "seq")
+def seq_layout(spark: SparkSession, base_dir: str) -> dict[str, int]:
+    """Block layout of ``seq`` for the ordered scans, measured on the raw feed."""
+    return scan_layout(read_table(spark, base_dir, "salary_feed"), "seq")
 
 
-def banded_salaries(spark: SparkSession, base_dir: str) -> DataFrame:
+def banded_salaries(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Arrivals with age and salary present, labelled with their age band."""
-    feed = salary_arrivals(spark, base_dir).filter(F.col("age").isNotNull() & F.col("salary").isNotNull())
+    feed = salary_arrivals(spark, base_dir, ("age", "salary", *extra)).filter(F.col("age").isNotNull() & F.col("salary").isNotNull())
     return feed.withColumn("band", band("age"))
 
 
@@ -44,7 +51,7 @@ def band_salary_running_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = banded_salaries(spark, base_dir).select("seq", "band", "salary")
     scanned = running(rows, ["band"], ["seq"],
                       [Agg("_sum", "sum", F.col("salary").cast("bigint")), Agg("_n", "sum", F.lit(1).cast("bigint"))],
-                      width=seq_width(spark, base_dir))
+                      **seq_layout(spark, base_dir))
     return scanned.select("seq", "band", (F.col("_sum").cast("double") / F.col("_n")).alias("running_avg"))
 
 
@@ -94,7 +101,7 @@ def band_every_5th_cumulative_avg(spark: SparkSession, base_dir: str, n: int = 5
     rows = banded_salaries(spark, base_dir).select("seq", "band", "salary")
     scanned = running(rows, ["band"], ["seq"],
                       [Agg("row_count", "sum", F.lit(1).cast("bigint")),
-                       Agg("_sum", "sum", F.col("salary").cast("bigint"))], width=seq_width(spark, base_dir))
+                       Agg("_sum", "sum", F.col("salary").cast("bigint"))], **seq_layout(spark, base_dir))
     return (scanned.filter(F.col("row_count") % n == 0)
             .select("band", "row_count", (F.col("_sum").cast("double") / F.col("row_count")).alias("avg_salary"),
                     F.col("seq").alias("last_seq")))
@@ -125,7 +132,7 @@ def _window_output(df: DataFrame) -> DataFrame:
 
 def band_arrival_tumbling_2s(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average salary and count per band in 2-second windows of replayed arrival time."""
-    rows = banded_salaries(spark, base_dir)
+    rows = banded_salaries(spark, base_dir, ("arrived_at",))
     return _window_output(tumbling(rows, ["band"], micros("arrived_at"), 2 * SECOND_US, _window_stats()))
 
 
@@ -142,7 +149,7 @@ FROM w GROUP BY band, ws
 
 def band_arrival_sliding_2s_1s(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average salary and count per band in 2-second windows sliding every second."""
-    rows = banded_salaries(spark, base_dir)
+    rows = banded_salaries(spark, base_dir, ("arrived_at",))
     return _window_output(sliding(rows, ["band"], micros("arrived_at"), 2 * SECOND_US, SECOND_US,
                                   _window_stats()))
 
@@ -161,7 +168,7 @@ FROM w GROUP BY band, ws
 
 def band_arrival_session_1s(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average salary and count per band and arrival session; a 1-second silence closes a session."""
-    rows = banded_salaries(spark, base_dir)
+    rows = banded_salaries(spark, base_dir, ("arrived_at",))
     t = micros("arrived_at")
     sessions = gap_sessions(rows, ["band"], t, t + F.lit(SECOND_US), SECOND_US,
                             [Partial("_sum", "sum", F.col("salary").cast("bigint")),
@@ -198,9 +205,8 @@ def band_wallclock_tumbling_2s(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- per-gender running statistics -----------------------------------------
 
 def _gender_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (salary_arrivals(spark, base_dir)
-            .filter(F.col("gender").isNotNull() & F.col("salary").isNotNull())
-            .select("seq", "gender", "age", "salary"))
+    return (salary_arrivals(spark, base_dir, ("gender", "age", "salary"))
+            .filter(F.col("gender").isNotNull() & F.col("salary").isNotNull()))
 
 
 def gender_salary_running_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,7 +224,7 @@ def gender_salary_running_stats(spark: SparkSession, base_dir: str) -> DataFrame
         Agg("max_salary", "max", salary),
         Agg("_min_by", "min", F.struct(salary.alias("s"), F.col("seq").alias("o"), F.col("age").alias("a"))),
         Agg("_max_by", "max", F.struct(salary.alias("s"), (-F.col("seq")).alias("o"), F.col("age").alias("a"))),
-    ], width=seq_width(spark, base_dir))
+    ], **seq_layout(spark, base_dir))
     return scanned.select(
         "seq", "gender", F.col("_first.v").alias("first_age"), "sum_salary", "min_salary", "max_salary",
         F.col("_min_by.o").alias("min_by_seq"), F.col("_min_by.a").alias("min_by_age"),
@@ -271,12 +277,12 @@ FROM f GROUP BY gender
 
 def gender_band_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per gender, the running count of each age band after every arrival, as a map."""
-    rows = (salary_arrivals(spark, base_dir)
+    rows = (salary_arrivals(spark, base_dir, ("gender", "age"))
             .filter(F.col("gender").isNotNull() & F.col("age").isNotNull())
             .select("seq", "gender", band("age").alias("band")))
     scanned = running(rows, ["gender"], ["seq"],
                       [Agg(f"_n_{b}", "sum", F.when(F.col("band") == b, 1).otherwise(0).cast("bigint"))
-                       for b in BANDS], width=seq_width(spark, base_dir))
+                       for b in BANDS], **seq_layout(spark, base_dir))
     entries = F.array(*[F.struct(F.lit(b).alias("key"), F.col(f"_n_{b}").alias("value")) for b in BANDS])
     band_count = F.coalesce(*[F.when(F.col("band") == b, F.col(f"_n_{b}")) for b in BANDS])
     return scanned.select(
@@ -334,7 +340,7 @@ def quarantine_reason() -> "F.Column":
 
 def salary_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrivals that salary jobs cannot use as stated, with the first reason found."""
-    feed = salary_arrivals(spark, base_dir)
+    feed = salary_arrivals(spark, base_dir, ("emp_id", "gender", "age", "salary"))
     return (feed.select("seq", "emp_id", quarantine_reason().alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
@@ -358,10 +364,10 @@ def _feed_fields(df: DataFrame) -> DataFrame:
 
 def salary_exclude_number_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drop records of listed employees, then number survivors per gender in arrival order."""
-    feed = _feed_fields(salary_arrivals(spark, base_dir))
+    feed = salary_arrivals(spark, base_dir, ("emp_id", "gender", "age", "salary"))
     faults = read_table(spark, base_dir, "salary_faults")
     kept = exclude(feed, faults, ["emp_id"]).select("seq", "emp_id", "gender", "age", "salary")
-    return row_number(kept, ["gender"], ["seq"], "n", width=seq_width(spark, base_dir))
+    return row_number(kept, ["gender"], ["seq"], "n", **seq_layout(spark, base_dir))
 
 
 SALARY_EXCLUDE_NUMBER_BY_GENDER_SQL = """
@@ -389,7 +395,7 @@ WHERE NOT EXISTS (SELECT 1 FROM salary_faults l WHERE l.emp_id = f.emp_id AND l.
 def salary_exclude_as_of_number_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
     """As-of exclusion, then survivors numbered per gender in arrival order."""
     kept = _feed_fields(salary_exclude_as_of(spark, base_dir))
-    return row_number(kept, ["gender"], ["seq"], "n", width=seq_width(spark, base_dir))
+    return row_number(kept, ["gender"], ["seq"], "n", **seq_layout(spark, base_dir))
 
 
 SALARY_EXCLUDE_AS_OF_NUMBER_BY_GENDER_SQL = """
@@ -402,7 +408,7 @@ SELECT seq, emp_id, gender, age, salary, ROW_NUMBER() OVER (PARTITION BY gender
 
 def salary_excluded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit of records removed by the exclusion list, with the listing that removed them."""
-    feed = salary_arrivals(spark, base_dir).select("seq", "emp_id", "gender", "salary")
+    feed = salary_arrivals(spark, base_dir, ("emp_id", "gender", "salary"))
     faults = read_table(spark, base_dir, "salary_faults")
     listings = faults.groupBy("emp_id").agg(F.min("fault_id").alias("first_fault_id"),
                                             F.count(F.lit(1)).alias("listings"))

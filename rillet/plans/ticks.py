@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.batches import count_batches
 from ..operators.records import drop_copies
-from ..operators.scan import Agg, block_width, row_number, running
+from ..operators.scan import Agg, scan_layout, row_number, running
 from ..operators.sessions import Partial, gap_sessions, gaps_between
 from ..operators.windows import sliding_starts, to_timestamp_ms, window_start, with_max_seen
 from ..sources.tables import read_table
@@ -31,9 +31,9 @@ def tick_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return drop_copies(read_table(spark, base_dir, "ticks"), "tick_id")
 
 
-def tick_width(spark: SparkSession, base_dir: str) -> int:
-    """Block width of ``tick_id`` for the ordered scans, measured on the raw feed."""
-    return block_width(read_table(spark, base_dir, "ticks"), "tick_id")
+def tick_layout(spark: SparkSession, base_dir: str) -> dict[str, int]:
+    """Block layout of ``tick_id`` for the ordered scans, measured on the raw feed."""
+    return scan_layout(read_table(spark, base_dir, "ticks"), "tick_id")
 
 
 def _is_data_value() -> F.Column:
@@ -53,7 +53,7 @@ def tick_feed_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_table(spark, base_dir, "ticks")
     total = raw.select(F.count(F.lit(1))).scalar()
     seen = with_max_seen(tick_arrivals(spark, base_dir), ["tick_id"], F.col("epoch_ms"),
-                         width=tick_width(spark, base_dir))
+                         **tick_layout(spark, base_dir))
     data = F.col("kind") == "data"
 
     def count_if(cond):
@@ -88,7 +88,7 @@ FROM s
 def tick_late_flags(spark: SparkSession, base_dir: str, delay_ms: int = LATE_DELAY_MS) -> DataFrame:
     """Flag ticks behind a watermark trailing the largest event time seen so far by ``delay_ms``."""
     seen = with_max_seen(tick_arrivals(spark, base_dir), ["tick_id"], F.col("epoch_ms"),
-                         width=tick_width(spark, base_dir))
+                         **tick_layout(spark, base_dir))
     watermark = F.col("max_seen") - F.lit(delay_ms)
     return seen.select("tick_id", "epoch_ms", watermark.alias("watermark_ms"),
                        F.coalesce(F.col("epoch_ms") < watermark, F.lit(False)).alias("is_late"))
@@ -106,7 +106,7 @@ def tick_late_by_heartbeat(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flag data ticks behind a watermark that only heartbeat marker rows advance."""
     marks = F.when(F.col("kind") == "heartbeat", F.col("epoch_ms"))
     seen = with_max_seen(tick_arrivals(spark, base_dir), ["tick_id"], marks, name="watermark_ms",
-                         width=tick_width(spark, base_dir))
+                         **tick_layout(spark, base_dir))
     return (seen.filter(F.col("kind") == "data")
             .select("tick_id", "epoch_ms", "watermark_ms",
                     F.coalesce(F.col("epoch_ms") < F.col("watermark_ms"), F.lit(False)).alias("is_late")))
@@ -124,7 +124,7 @@ SELECT tick_id, epoch_ms, wm AS watermark_ms, COALESCE(epoch_ms < wm, false) AS
 
 def _seen(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_max_seen(tick_arrivals(spark, base_dir), ["tick_id"], F.col("epoch_ms"),
-                         width=tick_width(spark, base_dir))
+                         **tick_layout(spark, base_dir))
 
 
 def _window_sums(df: DataFrame, size: int) -> DataFrame:
@@ -296,7 +296,7 @@ def tick_window_value_list(spark: SparkSession, base_dir: str) -> DataFrame:
     the rows of a window into one line.
     """
     rows = _window_rows(spark, base_dir)
-    numbered = row_number(rows, ["window_start"], ["tick_id"], "position", width=tick_width(spark, base_dir))
+    numbered = row_number(rows, ["window_start"], ["tick_id"], "position", **tick_layout(spark, base_dir))
     return numbered.select(*_window_bounds(numbered), "position", "tick_id", "value")
 
 
@@ -353,7 +353,7 @@ def tick_window_count_3_purge(spark: SparkSession, base_dir: str, n: int = FIRE_
     rows = _window_rows(spark, base_dir)
     fired = count_batches(rows, ["window_start"], ["tick_id"], n,
                           [F.sum(F.col("value").cast("bigint")).alias("sum_value"),
-                           F.max("tick_id").alias("last_tick_id")], width=tick_width(spark, base_dir))
+                           F.max("tick_id").alias("last_tick_id")], **tick_layout(spark, base_dir))
     return fired.select(*_window_bounds(fired), F.col("batch_no").alias("fire_no"), "sum_value", "last_tick_id")
 
 

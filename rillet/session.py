@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock semantics for timestamps,
 # adaptive execution for skew and partition coalescing, Arrow for pandas steps.
@@ -13,6 +13,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -51,6 +52,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used between chained ordered scans, each of which reads its input twice:
+    without a cut, every link doubles the recomputation of everything before
+    it. The copy lives in reliable storage, so it survives lost executors.
+    Without a configured ``spark.checkpoint.dir`` the plan is left as it is.
+    """
+    try:
+        ensure_checkpoint_dir(df.sparkSession)
+    except RuntimeError:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def join_path(root: str, *parts: str) -> str:
     """Join path segments without touching the file system (works for URIs too)."""
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]]) if parts else root
