@@ -32,8 +32,9 @@ def _keys_schema(df: DataFrame, keys: Sequence[str]) -> list[StructField]:
 
 # --- running statistics ---------------------------------------------------------
 
-def running_stats_schema(df: DataFrame, keys: Sequence[str], order: str, payload: Sequence[str]) -> StructType:
-    fields = _keys_schema(df, keys) + [StructField(order, _L)]
+def running_stats_schema(df: DataFrame, keys: Sequence[str], order: str, payload: Sequence[str],
+                         carry: Sequence[str] = ()) -> StructType:
+    fields = _keys_schema(df, keys) + [StructField(order, _L)] + [df.schema[c] for c in carry]
     fields += [StructField(n, _L) for n in ("running_count", "running_sum", "running_min", "running_max")]
     fields += [StructField(f"first_{p}", _L) for p in payload]
     for side in ("min_by", "max_by"):
@@ -73,9 +74,10 @@ def _extreme_rows(values: pd.Series, prev_best, better) -> np.ndarray:
     return take
 
 
-def running_stats_fold(keys: Sequence[str], order: str, value: str, payload: Sequence[str]):
+def running_stats_fold(keys: Sequence[str], order: str, value: str, payload: Sequence[str],
+                       carry: Sequence[str] = ()):
     """The per-key fold for :func:`running_stats_stream`."""
-    payload = list(payload)
+    payload, carry = list(payload), list(carry)
 
     def fold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
@@ -85,6 +87,8 @@ def running_stats_fold(keys: Sequence[str], order: str, value: str, payload: Seq
         prev_count = st["count"] if st else 0
         out = {k: [key[i]] * n for i, k in enumerate(keys)}
         out[order] = pdf[order].astype("int64").to_numpy()
+        for c in carry:
+            out[c] = pdf[c].to_numpy()
         out["running_count"] = prev_count + np.arange(1, n + 1)
         has = v.notna().cummax().to_numpy() | (bool(st["has_sum"]) if st else False)
         sums = (st["sum"] or 0 if st else 0) + v.fillna(0).cumsum().to_numpy()
@@ -126,16 +130,18 @@ def running_stats_fold(keys: Sequence[str], order: str, value: str, payload: Seq
 
 
 def running_stats_stream(df: DataFrame, keys: Sequence[str], order: str, value: str,
-                         payload: Sequence[str] = ()) -> DataFrame:
+                         payload: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Per key and per input row: running count, sum, min, max, first-row payload, min-by and max-by.
 
     ``df`` must be a streaming DataFrame; the result is written in append mode.
-    ``value``, ``order`` and ``payload`` columns must be integral.
+    ``value``, ``order`` and ``payload`` columns must be integral; ``carry``
+    columns of any type are passed through unchanged on each row. A null key is
+    a group of its own.
     """
-    cols = list(dict.fromkeys([*keys, order, value, *payload]))
+    cols = list(dict.fromkeys([*keys, order, value, *payload, *carry]))
     return (df.select(*cols).groupBy(*keys)
-            .applyInPandasWithState(running_stats_fold(keys, order, value, payload),
-                                    running_stats_schema(df, keys, order, payload),
+            .applyInPandasWithState(running_stats_fold(keys, order, value, payload, carry),
+                                    running_stats_schema(df, keys, order, payload, carry),
                                     _stats_state_schema(payload), "append", GroupStateTimeout.NoTimeout))
 
 
