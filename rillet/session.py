@@ -65,11 +65,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     except RuntimeError:
         return df
     return df.checkpoint(eager=True)
-
-
-def join_path(root: str, *parts: str) -> str:
-    """Join path segments without touching the file system (works for URIs too)."""
-    return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]]) if parts else root
-
-
-__all__ = ["build_session", "checkpoint_root", "ensure_checkpoint_dir", "join_path"]
