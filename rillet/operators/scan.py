@@ -68,7 +68,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Sequ
     ``floor(last / width)`` within equal values of the earlier order columns.
     ``exclusive`` aggregates the rows strictly before each row (null for the
     first row of a key) instead of up to and including it. ``levels=0`` is a
-    plain window, useful as a reference and for small inputs.
+    plain window, useful as a baseline for comparison and for small inputs.
     """
     keys, order, aggs = list(keys), list(order), list(aggs)
     if not order:

@@ -131,7 +131,7 @@ def landing_site_join_full(spark: SparkSession, base_dir: str) -> DataFrame:
     return equi_join(zones, codes, ["site_id"], "full").select("site_id", "timezone", "code")
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- expected-result SQL ----------------------------------------------------------
 
 _CLEAN_SQL = (r"string_split(regexp_replace(regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', ''), "
               r"',+$', ''), ',')")

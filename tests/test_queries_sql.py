@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals it on the small tables and on the odd tables."""
+"""Every job with expected-result SQL equals it on the small tables and on the odd tables."""
 
 import importlib
 import os

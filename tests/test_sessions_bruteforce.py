@@ -9,7 +9,7 @@ from rillet.operators.sessions import Partial, gap_sessions, gaps_between
 
 
 def _walk(rows, gap_of):
-    """Reference: per key, sort by (time, id) and extend the session while time <= reach."""
+    """Brute force: per key, sort by (time, id) and extend the session while time <= reach."""
     sessions = {}
     by_key = {}
     for key, t, v, i in rows:
