@@ -113,7 +113,10 @@ def scan_layout(df: DataFrame, column: str, target_rows: int | None = None) -> d
     numbers reach the driver). Pass the raw table rather than a derived
     DataFrame so the measurement is a pruned scan of one column. A table that
     fits in one block needs no blocking and gets a plain window (``levels=0``).
-    Any layout gives the same results; it only sets how work is spread.
+    Blocks are even spans of the order column, so they are balanced when the
+    order is a sequence number; for an order with very uneven density, pass a
+    dense row number as the order or a smaller ``width``. Any layout gives the
+    same results; it only sets how work is spread.
     """
     target = target_rows or TARGET_BLOCK_ROWS
     lo, hi, n = df.select(F.min(column), F.max(column), F.count(F.lit(1))).first()

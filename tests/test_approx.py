@@ -56,3 +56,13 @@ def test_misra_gries_against_brute_force(spark):
     for item, est in counts.items():
         assert exact[item] - n / 21 <= est <= exact[item]
     assert "hot" in {r.t for r in heavy_hitters(df, "t", 0.2, 0.05).collect()}
+
+
+def test_wallclock_windows_cover_every_row_once(spark, sf_small):
+    got = salary.band_wallclock_tumbling_2s(spark, sf_small).collect()
+    final = {r.band: r.row_count for r in salary.band_salary_final_avg(spark, sf_small).collect()}
+    per_band = {}
+    for r in got:
+        assert (r.window_end - r.window_start).total_seconds() == 2
+        per_band[r.band] = per_band.get(r.band, 0) + r.row_count
+    assert per_band == final

@@ -96,3 +96,19 @@ def test_relay_transform_matches_batch_job(spark, sf_small):
     assert kept.count() == want.count() == upper.count()
     got = kept.select("msg_id", F.upper("value").alias("text_upper"))
     assert got.exceptAll(want).count() == 0
+
+
+def test_wallclock_window_stream_in_update_mode(spark, sf_small, scratch_dir):
+    from rillet.streaming.jobs import band_wallclock_windows
+    feed = salary.salary_arrivals(spark, sf_small)
+    land_in_order(feed, "seq", f"{scratch_dir}/src", [700])
+    stream = spark.readStream.schema(SCHEMAS["salary_feed"]).option("maxFilesPerTrigger", "1").parquet(f"{scratch_dir}/src")
+    query = (band_wallclock_windows(stream).writeStream.format("memory").queryName("wallclock")
+             .outputMode("update").option("checkpointLocation", f"{scratch_dir}/ck").trigger(availableNow=True).start())
+    query.awaitTermination(600)
+    rows = spark.table("wallclock").collect()
+    latest = {}
+    for r in rows:
+        latest[(r.band, r.window_start)] = max(latest.get((r.band, r.window_start), 0), r.row_count)
+    total = sum(latest.values())
+    assert total == salary.banded_salaries(spark, sf_small).count()
