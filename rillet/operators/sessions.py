@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .scan import Agg, running
+from .scan import Agg, running, scan_layout
 
 _KIND = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -57,8 +57,10 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time: Column, reach: Column
                .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
                     F.max("_reach").alias("_reach"),
                     *[_KIND[p.kind](p.name).alias(p.name) for p in partials]))
-    # Two chained scans read the bucket table four times: write it once.
+    # Two chained scans read the bucket table four times: write it once, then
+    # size the scans from the written table (a cheap pass over one column).
     buckets = cut_lineage(buckets)
+    scan_opts = scan_opts or scan_layout(buckets, "_bucket")
     reach_before = running(buckets, keys, ["_bucket"], [Agg("_reach_before", "max", F.col("_reach"))],
                            exclusive=True, **scan_opts)
     flagged = reach_before.withColumn(
