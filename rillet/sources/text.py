@@ -42,3 +42,31 @@ def kafka_lines(spark: SparkSession, servers: str, topic: str, starting_offsets:
     """
     raw = spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting_offsets)).load()
     return raw.select(F.col("value").cast("string").alias("value"), "partition", "offset")
+
+
+def landed_file_lines(spark: SparkSession, path: str, relative_to: str | None = None, stream: bool = True,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of landed text files with their file name and 1-based line number.
+
+    Each file is read whole (``wholetext``), so line numbers come from the
+    file itself; a final newline ends the last line rather than starting an
+    empty one, and a carriage return before a newline stays on its line.
+    ``file_name`` is the file path, relative to ``relative_to`` when given. With
+    ``stream=True`` new files of the folder arrive as micro-batches.
+    """
+    reader = spark.readStream if stream else spark.read
+    reader = reader.format("text").option("wholetext", "true")
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(path).select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
+    name = F.col("file_path")
+    if relative_to:
+        prefix = relative_to.rstrip("/") + "/"
+        name = F.regexp_replace(name, "^(file:)?" + _regex_escape(prefix), "")
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
+    lines = files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def _regex_escape(text: str) -> str:
+    return "".join("\\" + c if c in r".^$*+?{}[]\|()" else c for c in text)
