@@ -450,12 +450,16 @@ def window_keep_last(df: DataFrame, ts: str, size: str, n: int, value: str, orde
 
 def window_keep_near(df: DataFrame, ts: str, size: str, value: str, threshold: float, order: str,
                      keys: Sequence[str] = ()) -> DataFrame:
-    """Per window, rows whose value is within ``threshold`` of the last row's value (a delta evictor)."""
+    """Per window, rows whose value is less than ``threshold`` from the last row's value (a delta evictor).
+
+    A difference of exactly ``threshold`` is evicted; the last row is always kept.
+    """
     rows = _with_window(df, ts, size)
     group = [*keys, "window_start"]
-    last = rows.groupBy(*group).agg(F.max(F.struct(order, value)).getField(value).alias("_last"))
-    near = rows.join(last, group).filter(F.abs(F.col(value) - F.col("_last")) <= threshold)
-    return near.groupBy(*group).agg(F.sum(value).alias("sum_value"), F.count(F.lit(1)).alias("kept_count"))
+    last = rows.groupBy(*group).agg(F.max_by(value, order).alias("last_value"))
+    near = rows.join(last, group).filter(F.abs(F.col(value) - F.col("last_value")) < threshold)
+    return near.groupBy(*group, "last_value").agg(F.sum(value).alias("sum_value"),
+                                                  F.count(F.lit(1)).alias("kept_count"))
 
 
 def window_keep_recent(df: DataFrame, ts: str, size: str, interval: str, value: str,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.batches import count_batches
+from ..operators.batches import count_batches, ordered_values
 from ..operators.records import drop_copies
 from ..operators.scan import Agg, scan_layout, row_number, running
 from ..operators.sessions import Partial, gap_sessions, gaps_between
@@ -289,26 +289,38 @@ def _window_bounds(df: DataFrame) -> list:
 
 
 def tick_window_value_list(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The values of each 5-second window in arrival order, one row per list position.
+    """The values of each 5-second window as one list in arrival (``tick_id``) order.
 
-    A window's list is unbounded, so it is kept in long form (``position``,
-    ``tick_id``, ``value``) and numbered with the blocked scan; a sink can fold
-    the rows of a window into one line.
+    A window's list grows with the feed's rate, not with the length of the
+    feed, so the list is built with a partial ``collect_list`` per task and
+    sorted once per window. ``tick_window_value_rows`` gives the same content
+    in long form for windows too dense to hold as one value.
     """
     rows = _window_rows(spark, base_dir)
-    numbered = row_number(rows, ["window_start"], ["tick_id"], "position", **tick_layout(spark, base_dir))
-    return numbered.select(*_window_bounds(numbered), "position", "tick_id", "value")
+    out = rows.groupBy("window_start").agg(ordered_values("tick_id", F.col("value")).alias("tick_values"))
+    return out.select(*_window_bounds(out), "tick_values")
 
 
 TICK_WINDOW_VALUE_LIST_SQL = """
 WITH d AS (SELECT DISTINCT * FROM ticks WHERE kind = 'data' AND value IS NOT NULL),
 w AS (SELECT *, epoch_ms - (((epoch_ms % 5000) + 5000) % 5000) AS ws FROM d)
 SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end,
-  ROW_NUMBER() OVER (PARTITION BY ws ORDER BY tick_id) AS position, tick_id, value
-FROM w
+  LIST(value ORDER BY tick_id) AS tick_values
+FROM w GROUP BY ws
 """
 
 
+def tick_window_value_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The values of each 5-second window in arrival order, one row per list position.
+
+    Numbered with the blocked scan, so a window of any density is spread over
+    many tasks; a sink can fold the rows of a window into one line.
+    """
+    rows = _window_rows(spark, base_dir)
+    numbered = row_number(rows, ["window_start"], ["tick_id"], "position", **tick_layout(spark, base_dir))
+    return numbered.select(*_window_bounds(numbered), "position", "tick_id", "value")
+
+
 def tick_window_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median tick value per 5-second window, from every row of the window.
 
@@ -354,14 +366,15 @@ def tick_window_count_3_purge(spark: SparkSession, base_dir: str, n: int = FIRE_
     fired = count_batches(rows, ["window_start"], ["tick_id"], n,
                           [F.sum(F.col("value").cast("bigint")).alias("sum_value"),
                            F.max("tick_id").alias("last_tick_id")], **tick_layout(spark, base_dir))
-    return fired.select(*_window_bounds(fired), F.col("batch_no").alias("fire_no"), "sum_value", "last_tick_id")
+    return fired.select(to_timestamp_ms(F.col("window_start")).alias("window_start"),
+                        F.col("batch_no").alias("fire_no"), "sum_value", "last_tick_id")
 
 
 TICK_WINDOW_COUNT_3_PURGE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM ticks WHERE kind = 'data' AND value IS NOT NULL),
 w AS (SELECT *, epoch_ms - (((epoch_ms % 5000) + 5000) % 5000) AS ws FROM d),
 b AS (SELECT *, (ROW_NUMBER() OVER (PARTITION BY ws ORDER BY tick_id) - 1) // 3 + 1 AS fire_no FROM w)
-SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end,
+SELECT make_timestamp(ws * 1000) AS window_start,
   fire_no, SUM(value) AS sum_value, MAX(tick_id) AS last_tick_id
 FROM b GROUP BY ws, fire_no HAVING COUNT(*) = 3
 """
@@ -380,9 +393,9 @@ def tick_window_last_5_sum(spark: SparkSession, base_dir: str, keep: int = KEEP_
     candidates = rows.withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= keep)
     final = Window.partitionBy("window_start").orderBy(F.col("tick_id").desc())
     kept = candidates.withColumn("_r", F.row_number().over(final)).filter(F.col("_r") <= keep)
-    out = kept.groupBy("window_start").agg(F.sum(F.col("value").cast("bigint")).alias("sum_value"),
-                                           F.count(F.lit(1)).alias("kept_count"))
-    return out.select(*_window_bounds(out), "sum_value", "kept_count")
+    out = kept.groupBy("window_start").agg(F.count(F.lit(1)).alias("kept_count"),
+                                           F.sum(F.col("value").cast("bigint")).alias("sum_value"))
+    return out.select(*_window_bounds(out), "kept_count", "sum_value")
 
 
 TICK_WINDOW_LAST_5_SUM_SQL = """
@@ -390,7 +403,7 @@ WITH d AS (SELECT DISTINCT * FROM ticks WHERE kind = 'data' AND value IS NOT NUL
 w AS (SELECT *, epoch_ms - (((epoch_ms % 5000) + 5000) % 5000) AS ws FROM d),
 r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY ws ORDER BY tick_id DESC) AS rn FROM w)
 SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end,
-  SUM(value) AS sum_value, COUNT(*) AS kept_count
+  COUNT(*) AS kept_count, SUM(value) AS sum_value
 FROM r WHERE rn <= 5 GROUP BY ws
 """
 
@@ -398,13 +411,17 @@ NEAR_THRESHOLD = 10
 
 
 def tick_window_near_last_sum(spark: SparkSession, base_dir: str, threshold: int = NEAR_THRESHOLD) -> DataFrame:
-    """Per window, the sum of ticks whose value is within ``threshold`` of the last-arrived value."""
+    """Per window, the sum of ticks whose value is less than ``threshold`` away from the last-arrived value.
+
+    The last-arrived value comes from one aggregate row per window, joined back
+    to the rows on the window; a difference of exactly ``threshold`` is evicted.
+    """
     rows = _window_rows(spark, base_dir)
-    last = rows.groupBy("window_start").agg(F.max(F.struct("tick_id", "value")).getField("value").alias("_last"))
-    near = rows.join(last, "window_start").filter(F.abs(F.col("value") - F.col("_last")) <= threshold)
-    out = near.groupBy("window_start").agg(F.sum(F.col("value").cast("bigint")).alias("sum_value"),
-                                           F.count(F.lit(1)).alias("kept_count"))
-    return out.select(*_window_bounds(out), "sum_value", "kept_count")
+    last = rows.groupBy("window_start").agg(F.max_by("value", "tick_id").alias("last_value"))
+    near = rows.join(last, "window_start").filter(F.abs(F.col("value") - F.col("last_value")) < threshold)
+    out = near.groupBy("window_start", "last_value").agg(F.count(F.lit(1)).alias("kept_count"),
+                                                         F.sum(F.col("value").cast("bigint")).alias("sum_value"))
+    return out.select(*_window_bounds(out), "last_value", "kept_count", "sum_value")
 
 
 TICK_WINDOW_NEAR_LAST_SUM_SQL = """
@@ -412,8 +429,8 @@ WITH d AS (SELECT DISTINCT * FROM ticks WHERE kind = 'data' AND value IS NOT NUL
 w AS (SELECT *, epoch_ms - (((epoch_ms % 5000) + 5000) % 5000) AS ws FROM d),
 l AS (SELECT ws, arg_max(value, tick_id) AS last_value FROM w GROUP BY ws)
 SELECT make_timestamp(w.ws * 1000) AS window_start, make_timestamp((w.ws + 5000) * 1000) AS window_end,
-  SUM(value) AS sum_value, COUNT(*) AS kept_count
-FROM w JOIN l ON w.ws = l.ws WHERE abs(value - last_value) <= 10 GROUP BY w.ws
+  last_value, COUNT(*) AS kept_count, SUM(value) AS sum_value
+FROM w JOIN l ON w.ws = l.ws WHERE abs(value - last_value) < 10 GROUP BY w.ws, last_value
 """
 
 RECENT_MS = 1_000
@@ -424,9 +441,9 @@ def tick_window_recent_sum(spark: SparkSession, base_dir: str, recent_ms: int =
     rows = _window_rows(spark, base_dir)
     newest = rows.groupBy("window_start").agg(F.max("epoch_ms").alias("_newest"))
     recent = rows.join(newest, "window_start").filter(F.col("epoch_ms") >= F.col("_newest") - recent_ms)
-    out = recent.groupBy("window_start").agg(F.sum(F.col("value").cast("bigint")).alias("sum_value"),
-                                             F.count(F.lit(1)).alias("kept_count"))
-    return out.select(*_window_bounds(out), "sum_value", "kept_count")
+    out = recent.groupBy("window_start").agg(F.count(F.lit(1)).alias("kept_count"),
+                                             F.sum(F.col("value").cast("bigint")).alias("sum_value"))
+    return out.select(*_window_bounds(out), "kept_count", "sum_value")
 
 
 TICK_WINDOW_RECENT_SUM_SQL = """
@@ -434,6 +451,6 @@ WITH d AS (SELECT DISTINCT * FROM ticks WHERE kind = 'data' AND value IS NOT NUL
 w AS (SELECT *, epoch_ms - (((epoch_ms % 5000) + 5000) % 5000) AS ws FROM d),
 n AS (SELECT ws, MAX(epoch_ms) AS newest FROM w GROUP BY ws)
 SELECT make_timestamp(w.ws * 1000) AS window_start, make_timestamp((w.ws + 5000) * 1000) AS window_end,
-  SUM(value) AS sum_value, COUNT(*) AS kept_count
+  COUNT(*) AS kept_count, SUM(value) AS sum_value
 FROM w JOIN n ON w.ws = n.ws WHERE epoch_ms >= newest - 1000 GROUP BY w.ws
 """

@@ -123,7 +123,11 @@ def test_lateness_and_evictors(spark):
     assert by_marker == {1: False, 2: False, 3: False, 4: False, 5: False}
     window = _ticks(spark, [(100 * i, v) for i, v in enumerate([5, 50, 7, 9, 30, 2, 11])])
     assert api.window_keep_last(window, "ts", "5 seconds", 5, "v", "o").first().sum_value == 59
-    assert api.window_keep_near(window, "ts", "5 seconds", "v", 10, "o").first().sum_value == 34
+    near = api.window_keep_near(window, "ts", "5 seconds", "v", 10, "o").first()
+    assert (near.last_value, near.sum_value) == (11, 34)
+    # 1 is exactly ten away from the last value 11 and is evicted.
+    edge = _ticks(spark, [(0, 1), (100, 11)])
+    assert api.window_keep_near(edge, "ts", "5 seconds", "v", 10, "o").first().sum_value == 11
     assert api.window_keep_recent(window, "ts", "5 seconds", "1 second", "v").first().kept_count == 7
     purged = api.window_every_n(window, "ts", "5 seconds", 3, "v", "o")
     assert sorted(r.sum_value for r in purged.collect()) == [41, 62]

@@ -78,13 +78,20 @@ def test_feed_gaps_and_quality_report(spark, scratch_dir):
 
 
 def test_window_folds(spark, scratch_dir):
-    values = [5, 50, 7, 9, 30, 2, 11]
+    # 1 lies exactly ten away from the last value 11, so the near-last fold evicts it.
+    values = [5, 50, 7, 9, 30, 2, 1, 11]
     _feed(scratch_dir, [(100 * i, v, "data") for i, v in enumerate(values)])
-    purge = sorted((r.fire_no, r.sum_value) for r in ticks.tick_window_count_3_purge(spark, scratch_dir).collect())
-    assert purge == [(1, 62), (2, 41)]
-    assert ticks.tick_window_last_5_sum(spark, scratch_dir).collect()[0].sum_value == 7 + 9 + 30 + 2 + 11
-    assert ticks.tick_window_near_last_sum(spark, scratch_dir).collect()[0].sum_value == 5 + 7 + 9 + 2 + 11
-    assert ticks.tick_window_recent_sum(spark, scratch_dir).collect()[0].sum_value == sum(values[-1 - 10:])
-    assert ticks.tick_window_median(spark, scratch_dir).collect()[0].median_value == 9.0
-    listed = [r.value for r in ticks.tick_window_value_list(spark, scratch_dir).orderBy("position").collect()]
+    purge = sorted((r.fire_no, r.sum_value, r.last_tick_id)
+                   for r in ticks.tick_window_count_3_purge(spark, scratch_dir).collect())
+    assert purge == [(1, 62, 3), (2, 41, 6)]
+    last5 = ticks.tick_window_last_5_sum(spark, scratch_dir).collect()[0]
+    assert (last5.kept_count, last5.sum_value) == (5, 9 + 30 + 2 + 1 + 11)
+    near = ticks.tick_window_near_last_sum(spark, scratch_dir).collect()[0]
+    assert (near.last_value, near.kept_count, near.sum_value) == (11, 5, 5 + 7 + 9 + 2 + 11)
+    recent = ticks.tick_window_recent_sum(spark, scratch_dir).collect()[0]
+    assert (recent.kept_count, recent.sum_value) == (len(values), sum(values))
+    median = ticks.tick_window_median(spark, scratch_dir).collect()[0]
+    assert (median.row_count, median.median_value) == (len(values), 8.0)
+    assert ticks.tick_window_value_list(spark, scratch_dir).collect()[0].tick_values == values
+    listed = [r.value for r in ticks.tick_window_value_rows(spark, scratch_dir).orderBy("position").collect()]
     assert listed == values
