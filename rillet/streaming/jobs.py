@@ -111,6 +111,23 @@ def watermarked_tumbling_sums(ticks: DataFrame, size: str = "5 seconds", delay:
                     "sum_value", "row_count"))
 
 
+def all_rows_window_sums(ticks: DataFrame, size: str = "5 seconds") -> DataFrame:
+    """Tumbling sums of data ticks where a late row still updates its window.
+
+    No watermark is set, so no window ever closes: run in update mode, and each
+    micro-batch emits the windows it changed with their new totals (for example
+    into :func:`rillet.sinks.upserts.stream_upserts_to`). Copies sharing a
+    ``tick_id`` count once; the state holds every window and every ``tick_id``
+    seen, spread over the shuffle partitions of the state store.
+    """
+    rows = tick_event_time(ticks).dropDuplicates(["tick_id"])
+    data = rows.filter((F.col("kind") == "data") & F.col("value").isNotNull())
+    return (data.groupBy(F.window("event_time", size).alias("w"))
+            .agg(F.sum(F.col("value").cast("bigint")).alias("sum_value"), F.count(F.lit(1)).alias("row_count"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "sum_value", "row_count"))
+
+
 def drop_redelivered(stream: DataFrame, key: str, time_col: str, delay: str) -> DataFrame:
     """Drop copies of a row that arrive within ``delay`` of event time after the original."""
     return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([key])

@@ -4,10 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from rillet.plans import keyed, messages, salary
-from rillet.sources.tables import SCHEMAS, stream_table
-from rillet.streaming.jobs import (exclude_as_of_stream, relay_batch, run_count_batch_job,
-                                   watermarked_tumbling_sums)
+from rillet.plans import keyed, messages, salary, ticks
+from rillet.sinks.upserts import read_upserts, stream_upserts_to
+from rillet.sources.tables import SCHEMAS, read_table, stream_table
+from rillet.streaming.jobs import (all_rows_window_sums, exclude_as_of_stream, relay_batch,
+                                   run_count_batch_job, watermarked_tumbling_sums)
 from rillet.streaming.state import running_stats_stream
 from tests.streams import land_in_order
 from tests.tables import at, write_table
@@ -112,3 +113,22 @@ def test_wallclock_window_stream_in_update_mode(spark, sf_small, scratch_dir):
         latest[(r.band, r.window_start)] = max(latest.get((r.band, r.window_start), 0), r.row_count)
     total = sum(latest.values())
     assert total == salary.banded_salaries(spark, sf_small).count()
+
+
+def test_all_rows_window_stream_upserts_late_windows(spark, sf_small, scratch_dir):
+    feed = read_table(spark, sf_small, "ticks")
+    land_in_order(feed, "tick_id", f"{scratch_dir}/src", [300, 301, 1200, 2000])
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    stream = stream_table(spark, f"{scratch_dir}/src", "ticks", max_files_per_trigger=1)
+    stream_upserts_to(all_rows_window_sums(stream), out, ck).awaitTermination(600)
+    versions = spark.read.parquet(out)
+    written = versions.count()
+    # Late rows reach windows that an earlier micro-batch already wrote.
+    assert written > versions.select("window_start").distinct().count()
+    want = ticks.tick_tumbling_sum_5s_all_rows(spark, sf_small)
+    got = read_upserts(spark, out, "window_start").select(*want.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # Starting again from the same checkpoint with no new files writes nothing more.
+    stream_upserts_to(all_rows_window_sums(stream), out, ck).awaitTermination(600)
+    assert spark.read.parquet(out).count() == written
