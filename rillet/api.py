@@ -11,8 +11,9 @@ Durations are strings such as ``"5 seconds"`` or ``"250 milliseconds"``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -424,6 +425,22 @@ def window_fold(df: DataFrame, ts: str, size: str, value: str, order: str, keys:
         *keys, "window_start", "position", order, value)
 
 
+def window_apply(df: DataFrame, ts: str, size: str, fn: Callable[[pd.DataFrame], pd.DataFrame],
+                 schema: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Run ``fn`` on every row of each window, with the window's bounds.
+
+    ``fn`` gets one window as a pandas DataFrame holding the input columns plus
+    ``window_start`` and ``window_end`` (the same in every row) and returns rows
+    of ``schema``. Windows run in parallel through Arrow batches, but each
+    window is one call in one task, so this suits windows of bounded size; for
+    folds that Spark can express, :func:`window_fold` and the evictors spread a
+    window over many tasks.
+    """
+    rows = _with_window(df, ts, size).withColumn(
+        "window_end", F.timestamp_micros(_us("window_start") + F.lit(duration_micros(size))))
+    return rows.groupBy(*keys, "window_start").applyInPandas(fn, schema)
+
+
 def window_every_n(df: DataFrame, ts: str, size: str, n: int, value: str, order: str, purge: bool = True,
                    keys: Sequence[str] = (), **layout) -> DataFrame:
     """Fire on every ``n``-th row of a window: the sum since the last firing (``purge``) or since the start."""

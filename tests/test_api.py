@@ -164,3 +164,22 @@ def test_stream_input_uses_the_stateful_form(spark, salaries, scratch_dir):
     query.awaitTermination(600)
     got = {r.seq: (int(r.age), int(r.salary)) for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
     assert got == _by_seq(api.running_min_by(salaries, ["gender"], "salary", "seq", ["age"]), "age", "salary")
+
+
+def test_window_apply_sees_whole_windows_with_bounds(spark):
+    pairs = [(100, 5), (4999, 50), (5000, 7), (9000, 1), (12000, 30), (5200, 2), (300, None)]
+    df = _ticks(spark, pairs)
+
+    def spread(pdf):
+        values = pdf["v"].dropna()
+        return pdf[["window_start", "window_end"]].head(1).assign(
+            rows=len(pdf), spread=float(values.max() - values.min()) if len(values) else None)
+
+    got = {(_ms(r.window_start), _ms(r.window_end)): (r.rows, r.spread) for r in api.window_apply(
+        df, "ts", "5 seconds", spread, "window_start timestamp, window_end timestamp, rows long, spread double").collect()}
+    want = {}
+    for t, v in pairs:
+        start = t - t % 5000
+        want.setdefault((start, start + 5000), []).append(v)
+    assert got == {w: (len(vs), float(max(x for x in vs if x is not None) - min(x for x in vs if x is not None)))
+                   for w, vs in want.items()}
