@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.render import delimited_text, list_text, tuple_text
 from ..operators.records import latest_per_key, upsert_latest
@@ -66,12 +67,30 @@ GENDER_STAT_LINES = {
 }
 
 
-def write_gender_stat_folders(stats: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write sum, min, max, min-by and max-by lines to ``path/stat=<name>/`` in one pass."""
+def gender_stat_lines(stats: DataFrame) -> DataFrame:
+    """Five ``(stat, line)`` rows per row of the per-gender running statistics."""
     options = F.array(*[F.struct(F.lit(name).alias("stat"), tuple_text("gender", age, salary).alias("line"))
                         for name, (age, salary) in GENDER_STAT_LINES.items()])
-    exploded = stats.select(F.explode(options).alias("o")).select("o.stat", "o.line")
-    write_routes(exploded, "stat", F.col("line"), path, mode)
+    return stats.select(F.explode(options).alias("o")).select("o.stat", "o.line")
+
+
+def write_gender_stat_folders(stats: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write sum, min, max, min-by and max-by lines to ``path/stat=<name>/`` in one pass."""
+    write_routes(gender_stat_lines(stats), "stat", F.col("line"), path, mode)
+
+
+def stream_gender_stat_folders(stats: DataFrame, path: str, checkpoint: str, *,
+                               trigger: dict | None = None) -> StreamingQuery:
+    """The streaming form: append each statistic's lines to ``path/stat=<name>/`` as rows arrive.
+
+    ``stats`` is a stream such as
+    :func:`rillet.streaming.feeds.gender_salary_stats_stream`; the file sink
+    commits each micro-batch once, so a restart never repeats lines.
+    """
+    lines = gender_stat_lines(stats).select("stat", F.col("line").alias("value"))
+    return (lines.writeStream.format("text").partitionBy("stat").option("path", path)
+            .option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def write_route_folders(routed: DataFrame, path: str, line: Column | None = None, mode: str = "overwrite") -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from rillet.plans import marks, messages, salary
+from rillet.plans.outputs import stream_gender_stat_folders, write_gender_stat_folders
 from rillet.sources.tables import SCHEMAS, read_table
 from rillet.streaming.feeds import (band_running_avg_stream, exclude_and_number_stream,
                                     gender_salary_stats_stream, prefix_line_counts_stream,
@@ -69,3 +70,16 @@ def test_exclude_and_number_stream(spark, sf_small, scratch_dir):
     want = salary.salary_exclude_number_by_gender(spark, sf_small)
     _same(spark, scratch_dir, want, ["seq", "emp_id", "gender", "age", "salary", "n"])
     assert spark.read.parquet(f"{scratch_dir}/out").filter(F.col("gender").isNull()).count() > 0
+
+
+def test_gender_stat_folders_from_a_stream(spark, sf_small, scratch_dir):
+    feed = read_table(spark, sf_small, "salary_feed")
+    stream = _replay(spark, feed, "seq", scratch_dir, [2, 600, 1400], SCHEMAS["salary_feed"])
+    stream_gender_stat_folders(gender_salary_stats_stream(stream), f"{scratch_dir}/stream",
+                               f"{scratch_dir}/ck").awaitTermination(600)
+    write_gender_stat_folders(salary.gender_salary_running_stats(spark, sf_small), f"{scratch_dir}/batch")
+    for stat in ("sum", "min", "max", "minby", "maxby"):
+        got = spark.read.text(f"{scratch_dir}/stream/stat={stat}")
+        want = spark.read.text(f"{scratch_dir}/batch/stat={stat}")
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0
