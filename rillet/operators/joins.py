@@ -32,6 +32,32 @@ def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) ->
     return left.join(right, list(on), how)
 
 
+def join_one_to_many(one: DataFrame, many: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Equi-join of a side with few rows per key (``one``) and a side that may hold a hot key.
+
+    Adaptive execution splits a skewed partition only on a side that is not
+    kept whole when unmatched (both sides of an inner join, the preserved side
+    of a one-sided outer join, neither side of a full outer join). Outer joins
+    that keep the unmatched rows of ``one`` are therefore planned as an inner
+    join, or a join preserving ``many``, plus the rows of ``one`` whose key is
+    absent from ``many``'s distinct keys; every shuffle of ``many`` can then be
+    split. ``how`` is ``inner``, ``left`` (keep every ``one`` row), ``right``
+    (keep every ``many`` row) or ``full``; the result has the columns of a join
+    by names with ``one`` on the left.
+    """
+    on = list(on)
+    columns = [*on, *[c for c in one.columns if c not in on], *[c for c in many.columns if c not in on]]
+    if how == "inner":
+        return one.join(many, on, "inner").select(*columns)
+    if how == "right":
+        return many.join(one, on, "left").select(*columns)
+    if how not in ("left", "full"):
+        raise ValueError(f"unsupported join type {how!r}")
+    matched = one.join(many, on, "inner") if how == "left" else many.join(one, on, "left")
+    unmatched = one.join(many.select(*on).distinct(), on, "left_anti")
+    return matched.select(*columns).unionByName(unmatched, allowMissingColumns=True).select(*columns)
+
+
 def exclude(df: DataFrame, blocked: DataFrame, on: Sequence[str], *,
             max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``df`` whose ``on`` values are not listed in ``blocked``."""

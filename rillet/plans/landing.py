@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import band, route
 from ..functions.parse import parse_fields
-from ..operators.joins import equi_join
+from ..operators.joins import join_one_to_many
 from ..operators.scan import Agg, running
 from ..sources.tables import read_table
 
@@ -128,7 +128,7 @@ def landing_site_join_full(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full outer join of good landed zone lines with good landed code lines on ``site_id``."""
     zones = _good(spark, base_dir, "zones").select("site_id", "timezone")
     codes = _good(spark, base_dir, "codes").select("site_id", "code")
-    return equi_join(zones, codes, ["site_id"], "full").select("site_id", "timezone", "code")
+    return join_one_to_many(zones, codes, ["site_id"], "full").select("site_id", "timezone", "code")
 
 
 # --- expected-result SQL ----------------------------------------------------------

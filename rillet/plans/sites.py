@@ -1,11 +1,17 @@
-"""Jobs joining site time zones with site access codes on ``site_id``."""
+"""Jobs joining site time zones with site access codes on ``site_id``.
+
+A site has one zone row but may have many code rows, and one site may hold a
+large share of all codes, so the joins are planned with
+:func:`rillet.operators.joins.join_one_to_many`: the code rows are never held
+whole in one task, even for outer joins that keep unmatched zones.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import equi_join
+from ..operators.joins import join_one_to_many
 from ..sources.tables import read_table
 
 _OUT = ["site_id", "timezone", "code"]
@@ -18,25 +24,25 @@ def _sides(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 def site_zone_code_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every matching (zone row, code row) pair."""
     zones, codes = _sides(spark, base_dir)
-    return equi_join(zones, codes, ["site_id"], "inner").select(*_OUT)
+    return join_one_to_many(zones, codes, ["site_id"], "inner").select(*_OUT)
 
 
 def site_zone_code_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every zone row with each matching code, or a null code."""
     zones, codes = _sides(spark, base_dir)
-    return equi_join(zones, codes, ["site_id"], "left").select(*_OUT)
+    return join_one_to_many(zones, codes, ["site_id"], "left").select(*_OUT)
 
 
 def site_zone_code_right(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every code row with its site's zone, or a null zone."""
     zones, codes = _sides(spark, base_dir)
-    return equi_join(zones, codes, ["site_id"], "right").select(*_OUT)
+    return join_one_to_many(zones, codes, ["site_id"], "right").select(*_OUT)
 
 
 def site_zone_code_full(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full outer join; ``site_id`` comes from whichever side is present."""
     zones, codes = _sides(spark, base_dir)
-    return equi_join(zones, codes, ["site_id"], "full").select(*_OUT)
+    return join_one_to_many(zones, codes, ["site_id"], "full").select(*_OUT)
 
 
 SITE_ZONE_CODE_INNER_SQL = "SELECT z.site_id, z.timezone, c.code FROM zone_sites z JOIN site_codes c ON z.site_id = c.site_id"
