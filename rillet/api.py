@@ -22,9 +22,8 @@ from .functions import labels, parse
 from .operators import batches as _batches
 from .operators import joins as _joins
 from .operators.scan import Agg, row_number, running
-from .operators.sessions import Partial, gap_sessions
+from .operators.sessions import Partial, gap_sessions, idle_reset_sum
 from .functions.render import tuple_text
-from .session import cut_lineage
 from .sinks import text as _sinks
 from .sources import text as _sources
 from .streaming import jobs as _jobs
@@ -491,15 +490,11 @@ def window_keep_recent(df: DataFrame, ts: str, size: str, interval: str, value:
 
 def running_sum_ttl(df: DataFrame, keys: Sequence[str], value: str, ts: str, ttl: str, order: str,
                     **layout) -> DataFrame:
-    """A running total per key that restarts after ``ttl`` without rows of that key."""
-    keys = list(keys)
-    prev = running(df, keys, [order], [Agg("_prev", "max", F.struct(F.col(order).alias("o"), _us(ts).alias("t")))],
-                   exclusive=True, **layout)
-    opens = F.col("_prev").isNull() | (_us(ts) > F.col("_prev.t") + F.lit(duration_micros(ttl)))
-    flagged = cut_lineage(prev.withColumn("_opens", F.when(opens, 1).otherwise(0).cast("bigint")).drop("_prev"))
-    segmented = cut_lineage(running(flagged, keys, [order], [Agg("segment_no", "sum", F.col("_opens"))],
-                                    **layout).drop("_opens"))
-    return running(segmented, [*keys, "segment_no"], [order], [Agg("running_sum", "sum", F.col(value))], **layout)
+    """A running total per key that restarts after ``ttl`` without rows of that key (nulls count as 0).
+
+    Adds ``segment_no`` (1 for a key's first segment) and ``running_sum``.
+    """
+    return idle_reset_sum(df, keys, order, _us(ts), value, duration_micros(ttl), **layout)
 
 
 def running_count_by(df: DataFrame, keys: Sequence[str], subkey: str, order: str, subkeys: Sequence[str],

@@ -87,3 +87,34 @@ def gaps_between(df: DataFrame, keys: Sequence[str], time: Column, gap: int,
                      exclusive=True, **scan_opts)
     return (before.filter(F.col("_first") - F.col("gap_start") > gap)
             .select(*keys, "gap_start", F.col("_first").alias("gap_end")))
+
+
+def idle_reset_sum(rows: DataFrame, keys: Sequence[str], order: str, t_us: Column, value: str, idle_us: int,
+                   **layout) -> DataFrame:
+    """``rows`` with ``segment_no`` and ``running_sum``, a total of ``value`` that restarts after idleness.
+
+    In ``order`` within each key, a row opens a new segment when its time
+    ``t_us`` (microseconds) is more than ``idle_us`` after the previous row's.
+    ``running_sum`` adds ``value`` (nulls as 0) over the segment so far. Two
+    blocked scans give the previous time, then the segment number with the
+    key's running total; the total a segment started from is subtracted through
+    an equi-join on one row per segment, which adaptive execution can broadcast
+    or split when one segment is hot. The lineage is cut after each scan, since
+    each reads its input twice.
+    """
+    keys = list(keys)
+    timed = rows.withColumn("_t", t_us)
+    with_prev = running(timed, keys, [order],
+                        [Agg("_prev", "max", F.struct(F.col(order).alias("o"), F.col("_t").alias("t")))],
+                        exclusive=True, **layout)
+    opens = F.col("_prev").isNull() | (F.col("_t") > F.col("_prev.t") + F.lit(idle_us))
+    flagged = cut_lineage(with_prev.withColumn("_v", F.coalesce(F.col(value), F.lit(0)))
+                          .withColumn("_opens", F.when(opens, 1).otherwise(0).cast("bigint")).drop("_prev", "_t"))
+    totals = cut_lineage(running(flagged, keys, [order],
+                                 [Agg("segment_no", "sum", F.col("_opens")), Agg("_total", "sum", F.col("_v"))],
+                                 **layout))
+    starts = totals.filter(F.col("_opens") == 1).select(*keys, "segment_no",
+                                                       (F.col("_total") - F.col("_v")).alias("_before"))
+    return (totals.join(starts, [*keys, "segment_no"])
+            .withColumn("running_sum", F.col("_total") - F.col("_before"))
+            .drop("_v", "_opens", "_total", "_before"))

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from ..operators.batches import count_batches, ordered_values
 from ..operators.records import latest_per_key
 from ..operators.scan import Agg, scan_layout, running
-from ..operators.sessions import Partial, gap_sessions
+from ..operators.sessions import Partial, gap_sessions, idle_reset_sum
 from ..operators.windows import micros, to_timestamp_us, tumbling
-from ..session import cut_lineage
 from ..sources.tables import read_table
 
 SECOND_US = 1_000_000
@@ -54,24 +53,13 @@ def key_running_sum_idle_reset(spark: SparkSession, base_dir: str, idle_us: int
     """Per key, a running total that restarts after ``idle_us`` without readings.
 
     A reading opens a segment when it is more than the idle time after the
-    previous reading of its key in arrival order. Three blocked scans: the
-    previous reading's time, the segment number, then the total per segment;
-    each scan reads its input twice, so the lineage is cut between them.
+    previous reading of its key in arrival order (see
+    :func:`rillet.operators.sessions.idle_reset_sum`).
     """
-    rows = readings(spark, base_dir).select("reading_id", "key_id", "value", micros("sent_at").alias("_t"))
-    layout = reading_layout(spark, base_dir)
-    with_prev = running(rows, ["key_id"], ["reading_id"],
-                        [Agg("_prev", "max", F.struct(F.col("reading_id").alias("o"), F.col("_t").alias("t")))],
-                        exclusive=True, **layout)
-    opens = F.col("_prev").isNull() | (F.col("_t") > F.col("_prev.t") + F.lit(idle_us))
-    flagged = cut_lineage(with_prev.select("reading_id", "key_id", "value",
-                                           F.when(opens, 1).otherwise(0).cast("bigint").alias("_opens")))
-    segmented = cut_lineage(running(flagged, ["key_id"], ["reading_id"], [Agg("segment_no", "sum", F.col("_opens"))],
-                                    **layout).drop("_opens"))
-    totals = running(segmented, ["key_id", "segment_no"], ["reading_id"], [Agg("_sum", "sum", F.col("value"))],
-                     **layout)
-    return totals.select("reading_id", "key_id", "segment_no",
-                         F.coalesce(F.col("_sum"), F.lit(0).cast("bigint")).alias("running_sum"))
+    rows = readings(spark, base_dir).select("reading_id", "key_id", "value", "sent_at")
+    totals = idle_reset_sum(rows, ["key_id"], "reading_id", micros("sent_at"), "value", idle_us,
+                            **reading_layout(spark, base_dir))
+    return totals.select("reading_id", "key_id", "segment_no", "running_sum")
 
 
 KEY_RUNNING_SUM_IDLE_RESET_SQL = """
