@@ -25,8 +25,10 @@ from .operators.scan import Agg, row_number, running
 from .operators.sessions import Partial, gap_sessions, idle_reset_sum
 from .functions.render import tuple_text
 from .sinks import text as _sinks
+from .sinks import upserts as _upserts
 from .sources import text as _sources
 from .streaming import jobs as _jobs
+from .streaming import late as _late
 from .streaming.state import count_batch_stream, running_stats_stream
 
 # --- durations -------------------------------------------------------------------
@@ -392,6 +394,34 @@ def flag_late(df: DataFrame, ts: str, delay: str, order: str, **layout) -> DataF
     return seen.withColumn("is_late", F.coalesce(late, F.lit(False))).drop("_seen")
 
 
+def late_side_table(stream: DataFrame, ts: str, delay: str, order: str, path: str, carry_path: str,
+                    checkpoint: str, key: str | None = None) -> StreamingQuery:
+    """Run ``stream``, writing every row with ``is_late`` as :func:`flag_late` sets it.
+
+    Late rows land under ``path/batch_id=<id>/is_late=true/`` while the stream
+    runs, instead of being dropped by a watermark; ``carry_path`` holds the
+    largest time seen per micro-batch and ``key`` drops redelivered copies.
+    """
+    timed = stream.withColumn("_t_us", _us(ts))
+    return _late.start_late_split(timed, path, carry_path, checkpoint, order=order, time_col="_t_us",
+                                  rule=_late.behind_watermark(duration_micros(delay)), key=key)
+
+
+def read_late_side_table(spark: SparkSession, path: str) -> DataFrame:
+    """Every row written by :func:`late_side_table`, with its boolean ``is_late``."""
+    return _late.read_late_split(spark, path)
+
+
+def upsert_stream(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Run an update-mode stream (such as windows that late rows still change) into an upserted table."""
+    return _upserts.stream_upserts_to(df, path, checkpoint)
+
+
+def read_upserted(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The current rows of a table written by :func:`upsert_stream`, one per ``key``."""
+    return _upserts.read_upserts(spark, path, key)
+
+
 def flag_late_by_marker(df: DataFrame, ts: str, marker: str, order: str, **layout) -> DataFrame:
     """``is_late``: the row is behind the largest time of earlier marker rows (only markers move it)."""
     seen = running(df, [], [order], [Agg("_mark", "max", F.when(F.col(marker), _us(ts)))], exclusive=True,

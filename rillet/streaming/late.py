@@ -28,14 +28,14 @@ BATCH_COLUMN = "batch_id"
 LateRule = Callable[[Column, Column], Column]
 
 
-def behind_watermark(delay_ms: int) -> LateRule:
-    """Late when the event time is more than ``delay_ms`` behind the largest seen."""
-    return lambda t, max_seen: t < max_seen - F.lit(delay_ms)
+def behind_watermark(delay: int) -> LateRule:
+    """Late when the event time is more than ``delay`` (in its own unit) behind the largest seen."""
+    return lambda t, max_seen: t < max_seen - F.lit(delay)
 
 
-def window_closed(size_ms: int) -> LateRule:
-    """Late when the row's tumbling window of ``size_ms`` ended at or before the largest time seen."""
-    return lambda t, max_seen: window_start(t, size_ms) + F.lit(size_ms) <= max_seen
+def window_closed(size: int) -> LateRule:
+    """Late when the row's tumbling window of ``size`` ended at or before the largest time seen."""
+    return lambda t, max_seen: window_start(t, size) + F.lit(size) <= max_seen
 
 
 def carried_max(spark: SparkSession, carry_path: str, batch_id: int) -> int | None:
@@ -48,11 +48,22 @@ def carried_max(spark: SparkSession, carry_path: str, batch_id: int) -> int | No
 
 
 def split_late(batch: DataFrame, order: str, time_col: str, rule: LateRule, carried: int | None) -> DataFrame:
-    """``batch`` with ``max_seen_ms`` (largest earlier time, carry included) and ``is_late``."""
+    """``batch`` with ``max_seen`` (largest earlier time, carry included) and ``is_late``.
+
+    ``time_col`` holds integer times; ``max_seen`` is in the same unit.
+    """
     seen = with_max_seen(batch, [order], F.col(time_col), name="_in_batch", **scan_layout(batch, order))
     max_seen = F.greatest(F.col("_in_batch"), F.lit(carried).cast("long"))
-    return (seen.withColumn("max_seen_ms", max_seen).drop("_in_batch")
-            .withColumn("is_late", F.coalesce(rule(F.col(time_col), F.col("max_seen_ms")), F.lit(False))))
+    return (seen.withColumn("max_seen", max_seen).drop("_in_batch")
+            .withColumn("is_late", F.coalesce(rule(F.col(time_col), F.col("max_seen")), F.lit(False))))
+
+
+def read_late_split(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written by :func:`start_late_split`, with ``is_late`` back as a boolean.
+
+    Partition discovery reads folder values such as ``is_late=true`` as text.
+    """
+    return spark.read.parquet(path).withColumn("is_late", F.col("is_late").cast("boolean"))
 
 
 def start_late_split(stream: DataFrame, path: str, carry_path: str, checkpoint: str, *, order: str,

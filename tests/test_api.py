@@ -183,3 +183,30 @@ def test_window_apply_sees_whole_windows_with_bounds(spark):
         want.setdefault((start, start + 5000), []).append(v)
     assert got == {w: (len(vs), float(max(x for x in vs if x is not None) - min(x for x in vs if x is not None)))
                    for w, vs in want.items()}
+
+
+def test_late_side_table_and_upserted_windows_from_a_stream(spark, scratch_dir):
+    from tests.streams import land_in_order
+
+    pairs = [(10000, 1), (7000, 5), (8500, 9), (4000, 20), (12000, 30), (9000, 2), (15500, 4), (11000, 8)]
+    rows = _ticks(spark, pairs)
+    land_in_order(rows.drop("ts"), "o", f"{scratch_dir}/src", [2, 3, 6])
+
+    def stream():
+        return spark.readStream.schema("o long, ms long, v long").option("maxFilesPerTrigger", "1").parquet(
+            f"{scratch_dir}/src")
+
+    api.late_side_table(api.with_event_time(stream(), "ms", name="ts"), "ts", "2 seconds", "o", f"{scratch_dir}/late", f"{scratch_dir}/carry",
+                        f"{scratch_dir}/ck1").awaitTermination(600)
+    got = {r.o: r.is_late for r in api.read_late_side_table(spark, f"{scratch_dir}/late").collect()}
+    want = {r.o: r.is_late for r in api.flag_late(rows, "ts", "2 seconds", "o").collect()}
+    assert got == want and any(want.values())
+
+    # No watermark: late rows still change their windows, and the table keeps the latest totals.
+    all_rows = stream().withColumn("ts", F.timestamp_millis("ms"))
+    windows = api.tumbling_event(all_rows, "ts", "5 seconds", [F.sum("v").alias("total")])
+    api.upsert_stream(windows, f"{scratch_dir}/win", f"{scratch_dir}/ck2").awaitTermination(600)
+    current = {_ms(r.window_start): r.total for r in api.read_upserted(spark, f"{scratch_dir}/win", "window_start").collect()}
+    batch = {_ms(r.window_start): r.total
+             for r in api.tumbling_event(rows, "ts", "5 seconds", [F.sum("v").alias("total")]).collect()}
+    assert current == batch

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rillet.plans import keyed, messages, salary, ticks
 from rillet.sinks.upserts import read_upserts, stream_upserts_to
-from rillet.streaming.late import behind_watermark, start_late_split, window_closed
+from rillet.streaming.late import behind_watermark, read_late_split, start_late_split, window_closed
 from rillet.sources.tables import SCHEMAS, read_table, stream_table
 from rillet.streaming.jobs import (all_rows_window_sums, exclude_as_of_stream, relay_batch,
                                    run_count_batch_job, watermarked_tumbling_sums)
@@ -143,12 +143,12 @@ def test_late_rows_go_to_a_side_table_as_the_batch_flags_them(spark, sf_small, s
         stream = stream_table(spark, f"{scratch_dir}/src", "ticks", max_files_per_trigger=1)
         start_late_split(stream, f"{scratch_dir}/{name}", f"{scratch_dir}/{name}_carry", f"{scratch_dir}/{name}_ck",
                          order="tick_id", time_col="epoch_ms", rule=rule, key="tick_id").awaitTermination(600)
-        return spark.read.parquet(f"{scratch_dir}/{name}")
+        return read_late_split(spark, f"{scratch_dir}/{name}")
 
     flagged = run(behind_watermark(ticks.LATE_DELAY_MS), "flags")
     assert flagged.select("batch_id").distinct().count() == 5
     want = ticks.tick_late_flags(spark, sf_small)
-    got = flagged.select("tick_id", "epoch_ms", (F.col("max_seen_ms") - 2000).alias("watermark_ms"), "is_late")
+    got = flagged.select("tick_id", "epoch_ms", (F.col("max_seen") - 2000).alias("watermark_ms"), "is_late")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
 
