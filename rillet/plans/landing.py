@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import band, route
 from ..functions.parse import parse_fields
 from ..operators.joins import join_one_to_many
-from ..operators.scan import Agg, running
+from ..operators.scan import TARGET_BLOCK_ROWS, Agg, running, scan_layout
 from ..sources.tables import read_table
 
 # Field layout of each kind of landed file: (name, type) by position.
@@ -101,6 +101,17 @@ def landing_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- jobs straight from landed lines -----------------------------------------
 
+def line_layout(spark: SparkSession, base_dir: str) -> dict[str, int]:
+    """Block layout for scans in line order.
+
+    Line numbers are dense within a file, so a block of ``TARGET_BLOCK_ROWS``
+    line numbers holds at most that many lines of one file; the measurement of
+    the landed table only decides whether blocking is needed at all.
+    """
+    levels = scan_layout(read_table(spark, base_dir, "landing_lines"), "line_no")["levels"]
+    return {"width": TARGET_BLOCK_ROWS, "levels": levels}
+
+
 def _good(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     return parse_kind(landed_lines(spark, base_dir, kind), kind).filter("good").drop("good")
 
@@ -119,7 +130,8 @@ def landing_salary_band_running_avg(spark: SparkSession, base_dir: str) -> DataF
     """
     rows = _good(spark, base_dir, "salary").select("file_name", "line_no", band("age").alias("band"), "salary")
     scanned = running(rows, ["band"], ["file_name", "line_no"],
-                      [Agg("_sum", "sum", F.col("salary").cast("bigint")), Agg("_n", "sum", F.lit(1).cast("bigint"))])
+                      [Agg("_sum", "sum", F.col("salary").cast("bigint")), Agg("_n", "sum", F.lit(1).cast("bigint"))],
+                      **line_layout(spark, base_dir))
     return scanned.select("file_name", "line_no", "band",
                           (F.col("_sum").cast("double") / F.col("_n")).alias("running_avg"))
 
