@@ -330,7 +330,9 @@ def tick_window_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     rows = _window_rows(spark, base_dir)
     hist = rows.groupBy("window_start", "value").agg(F.count(F.lit(1)).alias("_n"))
-    cum = running(hist, ["window_start"], ["value"], [Agg("_upto", "sum", F.col("_n"))])
+    # The histogram has at most as many rows as the feed: block it only when the feed needs blocking.
+    cum = running(hist, ["window_start"], ["value"], [Agg("_upto", "sum", F.col("_n"))],
+                  levels=tick_layout(spark, base_dir)["levels"])
     totals = hist.groupBy("window_start").agg(F.sum("_n").alias("row_count"))
     ranked = cum.join(totals, "window_start")
     lo = F.floor((F.col("row_count") + 1) / 2)
