@@ -39,7 +39,16 @@ def window_closed(size: int) -> LateRule:
 
 
 def carried_max(spark: SparkSession, carry_path: str, batch_id: int) -> int | None:
-    """Largest event time seen in micro-batches before ``batch_id`` (None before the first)."""
+    """Largest event time seen in micro-batches before ``batch_id`` (None before the first).
+
+    Each micro-batch's carry row already includes every earlier one, so the
+    previous micro-batch's row is read; only if it is missing are all earlier
+    rows read.
+    """
+    try:
+        return spark.read.parquet(f"{carry_path}/{BATCH_COLUMN}={batch_id - 1}").agg(F.max("max_seen")).first()[0]
+    except AnalysisException:
+        pass
     try:
         carry = spark.read.parquet(carry_path)
     except AnalysisException:
