@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from rillet.plans import keyed, messages, salary, ticks
-from rillet.sinks.upserts import read_upserts, stream_upserts_to
+from rillet.sinks.upserts import compact_upserts, read_upserts, stream_upserts_to
 from rillet.streaming.late import behind_watermark, read_late_split, start_late_split, window_closed
 from rillet.sources.tables import SCHEMAS, read_table, stream_table
 from rillet.streaming.jobs import (all_rows_window_sums, exclude_as_of_stream, relay_batch,
@@ -133,6 +133,10 @@ def test_all_rows_window_stream_upserts_late_windows(spark, sf_small, scratch_di
     # Starting again from the same checkpoint with no new files writes nothing more.
     stream_upserts_to(all_rows_window_sums(stream), out, ck).awaitTermination(600)
     assert spark.read.parquet(out).count() == written
+    compact_upserts(spark, out, "window_start", f"{scratch_dir}/compact", want.columns)
+    compacted = spark.read.parquet(f"{scratch_dir}/compact")
+    assert compacted.columns == want.columns
+    assert compacted.exceptAll(want).count() == 0 and want.exceptAll(compacted).count() == 0
 
 
 def test_late_rows_go_to_a_side_table_as_the_batch_flags_them(spark, sf_small, scratch_dir):
