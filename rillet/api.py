@@ -454,6 +454,17 @@ def window_fold(df: DataFrame, ts: str, size: str, value: str, order: str, keys:
         *keys, "window_start", "position", order, value)
 
 
+def window_value_list(df: DataFrame, ts: str, size: str, value: str, order: str,
+                      keys: Sequence[str] = ()) -> DataFrame:
+    """Each window's values as one list in ``order``, built with a map-side partial ``collect_list``.
+
+    A window's list must fit in one row; for windows of any density use
+    :func:`window_fold`, which returns the same content in long form.
+    """
+    rows = _with_window(df, ts, size)
+    return rows.groupBy(*keys, "window_start").agg(_batches.ordered_values(order, F.col(value)).alias("values"))
+
+
 def window_apply(df: DataFrame, ts: str, size: str, fn: Callable[[pd.DataFrame], pd.DataFrame],
                  schema: str, keys: Sequence[str] = ()) -> DataFrame:
     """Run ``fn`` on every row of each window, with the window's bounds.

@@ -131,6 +131,7 @@ def test_lateness_and_evictors(spark):
     assert api.window_keep_recent(window, "ts", "5 seconds", "1 second", "v").first().kept_count == 7
     purged = api.window_every_n(window, "ts", "5 seconds", 3, "v", "o")
     assert sorted(r.sum_value for r in purged.collect()) == [41, 62]
+    assert api.window_value_list(window, "ts", "5 seconds", "v", "o").first()["values"] == [5, 50, 7, 9, 30, 2, 11]
     folded = api.window_fold(window, "ts", "5 seconds", "v", "o").orderBy("position")
     assert [r.v for r in folded.collect()] == [5, 50, 7, 9, 30, 2, 11]
 
