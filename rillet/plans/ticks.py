@@ -321,6 +321,15 @@ def tick_window_value_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return numbered.select(*_window_bounds(numbered), "position", "tick_id", "value")
 
 
+TICK_WINDOW_VALUE_ROWS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ticks WHERE kind = 'data' AND value IS NOT NULL),
+w AS (SELECT *, epoch_ms - (((epoch_ms % 5000) + 5000) % 5000) AS ws FROM d)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end,
+  ROW_NUMBER() OVER (PARTITION BY ws ORDER BY tick_id) AS position, tick_id, value
+FROM w
+"""
+
+
 def tick_window_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median tick value per 5-second window, from every row of the window.
 
