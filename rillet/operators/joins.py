@@ -1,8 +1,9 @@
 """Equi-joins and exclusion lists.
 
 Broadcasting is used only behind a size check: a side is broadcast when it
-has at most ``max_broadcast_rows`` rows, which is checked with a bounded
-``limit(n + 1).count()``; larger sides fall back to a shuffled join that
+has at most ``max_broadcast_rows`` rows and its values take at most
+``max_broadcast_bytes`` as text, both checked in one bounded pass over at most
+``max_broadcast_rows + 1`` rows; larger sides fall back to a shuffled join that
 adaptive execution may still convert once real sizes are known.
 """
 
@@ -14,15 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows, reading at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` of values as text.
+
+    Reads at most ``max_rows + 1`` rows; the text length of every column is a
+    bound on the size of the broadcast table, whatever the column types.
+    """
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven small, else ``df`` unchanged."""
+    """``broadcast(df)`` when its row count and size are proven small, else ``df`` unchanged."""
     return F.broadcast(df) if max_rows > 0 and fits(df, max_rows) else df
 
 

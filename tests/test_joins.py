@@ -16,3 +16,13 @@ def test_one_to_many_join_equals_plain_join(spark, how):
     assert got.columns == want.columns == ["k", "zone", "code"]
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from rillet.operators.joins import fits
+
+    ids = spark.createDataFrame([(f"id-{i:04d}",) for i in range(100)], "emp_id string")
+    assert fits(ids, 100, 700)
+    assert not fits(ids, 99, 10_000)
+    assert not fits(ids, 100, 699)
+    assert fits(ids.limit(0), 0, 0)
