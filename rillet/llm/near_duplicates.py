@@ -147,14 +147,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     signed = cut_lineage(docs.select("doc_id", _signature("text").alias("s")).select("doc_id", "s.*"))
-    classes = signed.filter("n > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("rep"))
+    # Written tables on the small side let a hot key's rows on the other side be split across tasks.
+    classes = cut_lineage(signed.filter("n > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("rep")))
     nodes = cut_lineage(signed.join(classes, "set_key").filter("doc_id = rep").select("rep", "registers"))
 
     width = 2 * hmh.ROWS
     keys = nodes.select("rep", F.posexplode(F.expr(
         f"transform(sequence(0, {hmh.BANDS - 1}), k -> xxhash64(k, substring(registers, k * {width} + 1, {width})))"))
         .alias("k", "band"))
-    shared = keys.groupBy("band").agg(F.count("*").alias("n"), F.min("rep").alias("hub")).filter("n > 1")
+    shared = cut_lineage(keys.groupBy("band").agg(F.count("*").alias("n"), F.min("rep").alias("hub")).filter("n > 1"))
     members = cut_lineage(keys.join(shared, "band").select("band", "k", "rep", "hub"))
 
     stars = members.filter("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
