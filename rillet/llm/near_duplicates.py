@@ -4,9 +4,9 @@
 2. Classes that agree on a whole band of registers share a bucket. Every member
    is compared with its bucket's smallest one; confirmed links are contracted to
    components.
-3. Members of one bucket that are still in different components are compared by
-   their registers in blocks, so no link between different texts is lost; only
-   pairs whose estimate comes near the threshold are written and confirmed.
+3. Members of one bucket that are still in different components are compared in
+   blocks of bounded size, so no link between different texts is lost; a block
+   writes only links that join components.
 
 A link between sets as similar as the threshold shares no band with a
 probability of about ``(1 - 0.85**6)**42``, or 2e-9.
@@ -34,7 +34,7 @@ MIN_SIMILARITY_PERCENT = 85
 # Estimates have a standard error of about 0.03; pairs this far below the threshold are not confirmed.
 ESTIMATE_MARGIN = 0.12
 # Members of a bucket that one task compares with one another; larger buckets are cut into blocks.
-BLOCK_MEMBERS = 2048
+BLOCK_MEMBERS, BLOCK_SHINGLES = 2048, 1 << 22
 # Ids of candidate documents are broadcast up to this many (16 MB), and joined by a shuffle beyond.
 BROADCAST_IDS = 1 << 21
 
@@ -49,13 +49,17 @@ def _signature(texts: pa.Array) -> pa.Array:
         ["n", "set_key", "registers"])
 
 
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= MIN_SIMILARITY_PERCENT * (len(a) + len(b) - both)
+
+
 @F.arrow_udf(T.BooleanType())
 def _confirmed(left: pa.Array, right: pa.Array) -> pa.Array:
     out = []
     for i in range(0, len(left), 256):
         for a, b in zip(shingle_sets(left[i:i + 256], SHINGLE_WORDS), shingle_sets(right[i:i + 256], SHINGLE_WORDS)):
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * both >= MIN_SIMILARITY_PERCENT * (len(a) + len(b) - both))
+            out.append(_similar(a, b))
     return pa.array(out, pa.bool_())
 
 
@@ -79,60 +83,64 @@ def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return cut_lineage(joined.filter(_confirmed("text_a", "text_b")).select("a", "b"))
 
 
-def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs within each run of equal ``(band, i, j)`` that may be similar and are not yet connected.
+def _compare(rows: list[dict]) -> pa.RecordBatch:
+    """Links between members of one bucket block that are in different components.
 
-    Rows come sorted by block pair. A pair is written by the first band on which
-    it agrees, and not when it holds the bucket's smallest member, which has
-    been compared with all others already.
+    Registers choose the pairs worth comparing, in the first band on which they
+    agree; full shingle sets decide. Components are merged as links are found,
+    so a block of ``n`` members writes fewer than ``n`` links.
     """
-    def compare(rows: list[dict]) -> pa.RecordBatch:
-        first, second, cutoff = [], [], MIN_SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN
-        regs = np.frombuffer(b"".join(r["registers"] for r in rows), dtype=np.uint16).reshape(len(rows), -1)
-        ids, comps, chunks = (np.array([r[c] for r in rows]) for c in ("rep", "component", "chunk"))
-        band, i, j = rows[0]["k"], rows[0]["i"], rows[0]["j"]
-        for x in range(len(rows)):
-            if ids[x] == rows[x]["hub"]:
-                continue
-            others = np.flatnonzero((ids > ids[x]) & (comps != comps[x]) & ((i == j) | (chunks != chunks[x])))
-            if not len(others):
-                continue
-            equal = regs[others] == regs[x]
-            near = hmh.similarity(equal.mean(axis=1)) >= cutoff
-            leads = equal[near].reshape(-1, hmh.BANDS, hmh.ROWS).all(axis=2).argmax(axis=1) == band
-            found = ids[others[near]][leads]
-            first += [ids[x]] * len(found)
-            second += found.tolist()
-        return pa.record_batch([pa.array(first, pa.int64()), pa.array(second, pa.int64())], ["a", "b"])
-
+    sets = shingle_sets(pa.array([r["text"] for r in rows], pa.string()), SHINGLE_WORDS)
+    regs = np.stack([hmh.registers(s) for s in sets])
+    ids, comps, chunks = (np.array([r[c] for r in rows]) for c in ("rep", "component", "chunk"))
+    band, same_chunk = rows[0]["k"], rows[0]["i"] == rows[0]["j"]
+    first, second = [], []
+    for x in range(len(rows)):
+        others = np.flatnonzero((ids > ids[x]) & (comps != comps[x]) & (same_chunk | (chunks != chunks[x])))
+        equal = regs[others] == regs[x]
+        near = hmh.similarity(equal.mean(axis=1)) >= MIN_SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN
+        leads = equal[near].reshape(-1, hmh.BANDS, hmh.ROWS).all(axis=2).argmax(axis=1) == band
+        for y in others[near][leads]:
+            if comps[y] != comps[x] and _similar(sets[x], sets[y]):
+                first.append(ids[x])
+                second.append(ids[y])
+                comps[comps == comps[y]] = comps[x]
+    return pa.record_batch([pa.array(first, pa.int64()), pa.array(second, pa.int64())], ["a", "b"])
+
+
+def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`_compare` for every run of rows with equal ``(band, i, j)``."""
     rows: list[dict] = []
     for batch in batches:
         for row in batch.to_pylist():
             if rows and (row["band"], row["i"], row["j"]) != (rows[0]["band"], rows[0]["i"], rows[0]["j"]):
-                yield compare(rows)
+                yield _compare(rows)
                 rows = []
             rows.append(row)
     if rows:
-        yield compare(rows)
+        yield _compare(rows)
 
 
-def _unconnected_pairs(members: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs of bucket members in different components whose registers come near the threshold."""
+def _links_across(docs: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+    """Links between bucket members that ``links`` leave in different components."""
     found = components(links, "a", "b").select(F.col("node").alias("rep"), "component")
-    labelled = members.join(found, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-    labelled = cut_lineage(labelled)
-    open_buckets = (labelled.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("lo"),
-                                                 F.max("component").alias("hi"))
-                    .filter("n > 2 AND lo != hi")
-                    .select("band", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("chunks")))
-    rows = (labelled.join(open_buckets, "band")
-            .withColumn("chunk", F.pmod(F.xxhash64("rep"), F.col("chunks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-            .withColumn("i", F.least("chunk", "other")).withColumn("j", F.greatest("chunk", "other"))
-            .join(nodes.select("rep", "registers"), "rep")
-            .select("band", "k", "i", "j", "chunk", "rep", "hub", "component", "registers"))
-    return (rows.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
-            .mapInArrow(_near_pairs, "a bigint, b bigint").distinct())
+    labelled = cut_lineage(members.join(found, "rep", "left").withColumn("component", F.coalesce("component", "rep")))
+    # Two members have been compared already. Blocks are bounded in members and in shingles.
+    open_buckets = cut_lineage(
+        labelled.groupBy("band").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"),
+                                     F.min("component").alias("lo"), F.max("component").alias("hi"))
+        .filter("members > 2 AND lo != hi")
+        .select("band", F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES))
+                .cast("int").alias("chunks")))
+    rows = cut_lineage(labelled.join(open_buckets, "band"))
+    texts = _texts_of(docs, rows.select(F.col("rep").alias("a"), F.col("rep").alias("b")))
+    blocks = (rows.join(texts, F.col("rep") == F.col("doc_id"))
+              .withColumn("chunk", F.pmod(F.xxhash64("rep"), F.col("chunks")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+              .select("band", "k", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"),
+                      "chunk", "rep", "component", "text"))
+    return cut_lineage(blocks.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).repartition("band", "i", "j")
+                       .sortWithinPartitions("band", "i", "j").mapInArrow(_block_links, "a bigint, b bigint"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -149,21 +157,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     signed = cut_lineage(docs.select("doc_id", _signature("text").alias("s")).select("doc_id", "s.*"))
     # Written tables on the small side let a hot key's rows on the other side be split across tasks.
     classes = cut_lineage(signed.filter("n > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("rep")))
-    nodes = cut_lineage(signed.join(classes, "set_key").filter("doc_id = rep").select("rep", "registers"))
+    nodes = cut_lineage(signed.join(classes, "set_key").filter("doc_id = rep").select("rep", "n", "registers"))
 
     width = 2 * hmh.ROWS
-    keys = nodes.select("rep", F.posexplode(F.expr(
+    keys = nodes.select("rep", "n", F.posexplode(F.expr(
         f"transform(sequence(0, {hmh.BANDS - 1}), k -> xxhash64(k, substring(registers, k * {width} + 1, {width})))"))
         .alias("k", "band"))
-    shared = cut_lineage(keys.groupBy("band").agg(F.count("*").alias("n"), F.min("rep").alias("hub")).filter("n > 1"))
-    members = cut_lineage(keys.join(shared, "band").select("band", "k", "rep", "hub"))
+    shared = cut_lineage(keys.groupBy("band").agg(F.count("*").alias("members"), F.min("rep").alias("hub"))
+                         .filter("members > 1"))
+    members = cut_lineage(keys.join(shared, "band").select("band", "k", "rep", "n", "hub"))
 
     stars = members.filter("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
     likely = (stars.join(nodes.select(F.col("rep").alias("a"), F.col("registers").alias("ra")), "a")
               .join(nodes.select(F.col("rep").alias("b"), F.col("registers").alias("rb")), "b")
               .filter(_estimate("ra", "rb") >= MIN_SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN).select("a", "b"))
     links = _links(docs, cut_lineage(likely))
-    links = links.union(_links(docs, cut_lineage(_unconnected_pairs(members, nodes, links))))
+    links = links.union(_links_across(docs, members, links))
 
     found = components(links, "a", "b").select(F.col("node").alias("rep"), "component")
     named = classes.join(found, "rep", "left").select("set_key", F.coalesce("component", "rep").alias("component"))
