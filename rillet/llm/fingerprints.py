@@ -86,7 +86,7 @@ def fingerprint_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     # Every document hands its sketch and the start that is asked of it to the one before it.
     asked = linked.select(F.col("next.key").alias("key"), F.col("key").alias("to"),
                           F.floor(F.col("n_chars") / 3).cast("int").alias("asked"))
-    own = texts.withColumn("kept", sketch("text")).join(asked, "key")
+    own = texts.withColumn("kept", sketch("text")).join(maybe_broadcast(cut_lineage(asked)), "key")
     given = (own.select(F.col("to").alias("key"), F.expr("left(text, asked)").alias("start"), F.col("kept").alias("next_kept"))
              .dropDuplicates(["key"]))
     joined = own.drop("to", "asked").join(given, "key").withColumn("n_chars", F.length("text").cast("bigint"))
