@@ -27,7 +27,7 @@ GOOD_FROM = 0.3
 TRAIN_DOCUMENTS = 3000
 TRAIN_BYTES = 20_000
 FITTING_STEPS = 300
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 1 << 20
 
 _CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b"!", b"|",
             b"#$%&*@^~=+<>\\/{}[]_`", b".,;:?")

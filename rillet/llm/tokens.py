@@ -15,7 +15,7 @@ from array import array
 from functools import lru_cache
 
 # Chunks kept per Python worker; the table starts anew when it is full.
-MAX_CHUNKS = 400_000
+MAX_CHUNKS = 200_000
 _WHITE = "\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _WIDE_BLANKS = re.compile(f"[{_WHITE}] |[{_WHITE}]\n")
