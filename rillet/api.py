@@ -84,10 +84,10 @@ def write_delimited(df: DataFrame, cols: Sequence[str], path: str, sep: str = "
 
 
 def write_console(df: DataFrame, output_mode: str = "append"):
-    """Print rows: a console sink for streams, ``show`` for tables."""
+    """Print every row, from the tasks that hold them; a stream prints each micro-batch."""
     if df.isStreaming:
-        return df.writeStream.format("console").option("truncate", "false").outputMode(output_mode).start()
-    df.show(truncate=False)
+        return df.writeStream.foreachBatch(lambda batch, _: _sinks.print_rows(batch)).outputMode(output_mode).start()
+    _sinks.print_rows(df)
     return None
 
 
@@ -514,7 +514,9 @@ def window_keep_near(df: DataFrame, ts: str, size: str, value: str, threshold: f
     rows = _with_window(df, ts, size)
     group = [*keys, "window_start"]
     last = rows.groupBy(*group).agg(F.max_by(value, order).alias("last_value"))
-    near = rows.join(last, group).filter(F.abs(F.col(value) - F.col("last_value")) < threshold)
+    # A difference too large for the value's type is null, and no value that far away is near.
+    distance = F.try_subtract(F.greatest(value, "last_value"), F.least(value, "last_value"))
+    near = rows.join(last, group).filter(distance < threshold)
     return near.groupBy(*group, "last_value").agg(F.sum(value).alias("sum_value"),
                                                   F.count(F.lit(1)).alias("kept_count"))
 

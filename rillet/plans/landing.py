@@ -70,7 +70,9 @@ def landing_codes_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 def landing_ticks_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed event ticks from landed tick lines, with the event time as a timestamp."""
     parsed = parse_kind(landed_lines(spark, base_dir, "ticks"), "ticks")
-    return parsed.withColumn("event_time", F.timestamp_millis("epoch_ms"))
+    # Timestamps are 64-bit microseconds; a later or earlier millisecond has no event time.
+    fits = F.col("epoch_ms").between(-(2 ** 63 // 1000), 2 ** 63 // 1000 - 1)
+    return parsed.withColumn("event_time", F.when(fits, F.timestamp_millis("epoch_ms")))
 
 
 def landing_keyed_parse(spark: SparkSession, base_dir: str) -> DataFrame:

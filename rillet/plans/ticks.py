@@ -57,7 +57,7 @@ def tick_feed_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     data = F.col("kind") == "data"
 
     def count_if(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+        return F.count_if(cond)
 
     report = seen.agg(
         F.count(F.lit(1)).alias("distinct_ticks"),
@@ -353,7 +353,7 @@ def tick_window_median(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when((before < hi) & (F.col("_upto") >= hi), F.col("value")).alias("_hi"))
     med = picked.groupBy("window_start", "row_count").agg(F.max("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
     return med.select(*_window_bounds(med), "row_count",
-                      ((F.col("_lo") + F.col("_hi")) / 2.0).alias("median_value"))
+                      ((F.col("_lo").cast("double") + F.col("_hi")) / 2.0).alias("median_value"))
 
 
 TICK_WINDOW_MEDIAN_SQL = """
@@ -429,7 +429,7 @@ def tick_window_near_last_sum(spark: SparkSession, base_dir: str, threshold: int
     """
     rows = _window_rows(spark, base_dir)
     last = rows.groupBy("window_start").agg(F.max_by("value", "tick_id").alias("last_value"))
-    near = rows.join(last, "window_start").filter(F.abs(F.col("value") - F.col("last_value")) < threshold)
+    near = rows.join(last, "window_start").filter(F.abs(F.col("value").cast("bigint") - F.col("last_value")) < threshold)
     out = near.groupBy("window_start", "last_value").agg(F.count(F.lit(1)).alias("kept_count"),
                                                          F.sum(F.col("value").cast("bigint")).alias("sum_value"))
     return out.select(*_window_bounds(out), "last_value", "kept_count", "sum_value")

@@ -33,14 +33,14 @@ def build_session(master: str | None = None, app_name: str = "rillet",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; this never invents a
-    machine-local fallback, because executors elsewhere could not read it.
+    The cluster names it in ``spark.checkpoint.dir``. Where that is unset, a folder
+    in the warehouse serves, which all executors share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     return root
 
 
@@ -58,10 +58,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used between chained ordered scans, each of which reads its input twice:
     without a cut, every link doubles the recomputation of everything before
     it. The copy lives in reliable storage, so it survives lost executors.
-    Without a configured ``spark.checkpoint.dir`` the plan is left as it is.
     """
-    try:
-        ensure_checkpoint_dir(df.sparkSession)
-    except RuntimeError:
-        return df
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -65,3 +65,12 @@ def stream_table_to(df: DataFrame, path: str, checkpoint: str, *, trigger: dict
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def print_rows(df: DataFrame) -> None:
+    """Print every row's values, separated by tabs, from the tasks that hold them."""
+    def show(rows) -> None:
+        for row in rows:
+            print(*row, sep="\t", flush=True)
+
+    df.foreachPartition(show)

@@ -1,9 +1,8 @@
 """Streaming forms of the feed jobs: the same results as the batch jobs, built
 incrementally from micro-batches with keyed state.
 
-Redelivered copies are dropped within a watermark on the arrival clock, so the
-deduplication state stays bounded; copies arriving later than that bound would
-count twice. Rows of one key must arrive in ascending order of the order column.
+Redelivered copies are dropped whenever they arrive, and late originals are kept;
+the deduplication state holds every sequence number. Rows of one key must arrive in ascending order of the order column.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ COPY_DELAY = "10 minutes"
 
 
 def _once(stream: DataFrame, key: str, clock: str, delay: str) -> DataFrame:
-    return stream.withWatermark(clock, delay).dropDuplicatesWithinWatermark([key])
+    return stream.dropDuplicates([key])
 
 
 def band_running_avg_stream(feed: DataFrame, delay: str = COPY_DELAY) -> DataFrame:

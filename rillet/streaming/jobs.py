@@ -23,6 +23,7 @@ from pyspark.errors import StreamingQueryException
 
 from ..functions.labels import band
 from ..functions.render import tuple_text
+from ..sinks.text import print_rows
 from ..sources.tables import stream_table
 from .state import count_batch_stream
 
@@ -35,11 +36,11 @@ def run_with_retries(start: Callable[[], StreamingQuery], attempts: int = MAX_AT
     """Start a query and wait for it; on failure start it again from its checkpoint.
 
     ``start`` must build the query with the same checkpoint location each time,
-    so a retry resumes from the last committed micro-batch. Gives up after
-    ``attempts`` failed runs and re-raises the last error.
+    so a retry resumes from the last committed micro-batch. Gives up when
+    ``attempts`` restarts have failed too and re-raises the last error.
     """
     last: Exception | None = None
-    for _ in range(attempts):
+    for _ in range(attempts + 1):
         query = start()
         try:
             finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
@@ -129,8 +130,12 @@ def all_rows_window_sums(ticks: DataFrame, size: str = "5 seconds") -> DataFrame
 
 
 def drop_redelivered(stream: DataFrame, key: str, time_col: str, delay: str) -> DataFrame:
-    """Drop copies of a row that arrive within ``delay`` of event time after the original."""
-    return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([key])
+    """Drop copies of a row, whenever they arrive; later steps see a watermark of ``delay``.
+
+    Copies are removed before the watermark is set, so no late original is lost;
+    the state keeps every ``key``.
+    """
+    return stream.dropDuplicates([key]).withWatermark(time_col, delay)
 
 
 # --- processing-time windows -----------------------------------------------------
@@ -222,7 +227,7 @@ def start_relay(spark: SparkSession, servers: str, in_topic: str, out_topic: str
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         kept, upper = relay_batch(batch, min_chars)
-        kept.show(truncate=False)
+        print_rows(kept)
         upper.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", out_topic).save()
 
     return (values.writeStream.foreachBatch(publish)
