@@ -27,7 +27,7 @@ def band_running_avg_stream(feed: DataFrame, delay: str = COPY_DELAY) -> DataFra
             .filter(F.col("age").isNotNull() & F.col("salary").isNotNull())
             .select("seq", band("age").alias("band"), "salary"))
     stats = running_stats_stream(rows, ["band"], "seq", "salary")
-    return stats.select("seq", "band", (F.col("running_sum").cast("double") / F.col("running_count"))
+    return stats.select("seq", "band", (F.col("running_sum").cast("double") / F.col("value_count"))
                         .alias("running_avg"))
 
 

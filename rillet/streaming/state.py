@@ -19,112 +19,101 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (ArrayType, BooleanType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import ArrayType, IntegralType, LongType, StructField, StructType
 
 _L = LongType()
+_LONGS = np.iinfo(np.int64)
 
 
-def _keys_schema(df: DataFrame, keys: Sequence[str]) -> list[StructField]:
-    return [df.schema[k] for k in keys]
+# --- exact integers in pandas -----------------------------------------------------
+
+def _known(column: str) -> str:
+    return f"_{column}_known"
+
+
+def _exact(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``keys`` and ``columns``, with integers sent as zero-filled values and a flag.
+
+    pandas reads an integer column that holds nulls as doubles, which round
+    beyond 2 ** 53; without nulls the integers stay integers.
+    """
+    columns = [c for c in dict.fromkeys(columns) if c not in keys]
+    whole = [c for c in columns if isinstance(df.schema[c].dataType, IntegralType)]
+    return df.select(*keys, *[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in whole else F.col(c) for c in columns],
+                     *[F.col(c).isNotNull().alias(_known(c)) for c in whole])
+
+
+def _integers(rows: pd.DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Values of an integer column (0 where null) and which of them are known."""
+    return rows[column].to_numpy(dtype="int64"), rows[_known(column)].to_numpy(dtype="bool")
+
+
+def _nullable(values: np.ndarray, known: np.ndarray) -> pd.arrays.IntegerArray:
+    return pd.arrays.IntegerArray(np.array(values, dtype="int64"), ~np.asarray(known, dtype="bool"))
+
+
+def _running_sums(values: np.ndarray) -> np.ndarray:
+    """Cumulative sums along the last axis; a sum past 64 bits is an error, as in batch jobs."""
+    sums = np.cumsum(values, axis=-1)
+    before, added, after = sums[..., :-1], values[..., 1:], sums[..., 1:]
+    if (((before ^ after) & (added ^ after)) < 0).any():
+        raise OverflowError("a running sum exceeds 64 bits")
+    return sums
 
 
 # --- running statistics ---------------------------------------------------------
 
-def running_stats_schema(df: DataFrame, keys: Sequence[str], order: str, payload: Sequence[str],
-                         carry: Sequence[str] = ()) -> StructType:
-    fields = _keys_schema(df, keys) + [StructField(order, _L)] + [df.schema[c] for c in carry]
-    fields += [StructField(n, _L) for n in ("running_count", "running_sum", "running_min", "running_max")]
-    fields += [StructField(f"first_{p}", _L) for p in payload]
-    for side in ("min_by", "max_by"):
-        fields += [StructField(f"{side}_{order}", _L), StructField(f"{side}_value", _L)]
-        fields += [StructField(f"{side}_{p}", _L) for p in payload]
-    return StructType(fields)
-
-
-def _stats_state_schema(payload: Sequence[str]) -> StructType:
-    fields = [StructField(n, _L) for n in ("count", "sum", "min", "max", "first_order")]
-    fields += [StructField(f"first_{p}", _L) for p in payload]
-    for side in ("min_by", "max_by"):
-        fields += [StructField(f"{side}_order", _L), StructField(f"{side}_value", _L)]
-        fields += [StructField(f"{side}_{p}", _L) for p in payload]
-    fields.append(StructField("has_sum", BooleanType()))
-    return StructType(fields)
-
-
-def _extreme_rows(values: pd.Series, prev_best, better) -> np.ndarray:
-    """Index (position) of the earliest row holding the running extreme, or -1 for the carried one."""
-    arr = values.to_numpy(dtype="float64", na_value=np.nan)
-    best_before = np.empty_like(arr)
-    best = np.nan if prev_best is None else float(prev_best)
-    take = np.full(len(arr), -1, dtype=np.int64)
-    # The extreme only moves on a strictly better value, so ties keep the earlier row.
-    running = pd.Series(arr).cummin() if better == "lt" else pd.Series(arr).cummax()
-    shifted = running.shift(1).to_numpy()
-    if np.isnan(best):
-        best_before[:] = shifted
-    else:
-        best_before[:] = np.where(np.isnan(shifted), best,
-                                  np.fmin(shifted, best) if better == "lt" else np.fmax(shifted, best))
-    valid = ~np.isnan(arr)
-    improves = valid & (np.isnan(best_before) | ((arr < best_before) if better == "lt" else (arr > best_before)))
-    positions = np.where(improves, np.arange(len(arr)), -1)
-    take[:] = np.maximum.accumulate(positions) if len(positions) else positions
-    return take
+def _statistics(order: str, payload: Sequence[str]) -> list[str]:
+    """Names of the statistics, which are both a row's output and a key's state."""
+    return ["running_count", "value_count", "running_sum", "running_min", "running_max",
+            *[f"first_{p}" for p in payload],
+            *[f"{side}_by_{c}" for side in ("min", "max") for c in (order, "value", *payload)]]
 
 
 def running_stats_fold(keys: Sequence[str], order: str, value: str, payload: Sequence[str],
                        carry: Sequence[str] = ()):
     """The per-key fold for :func:`running_stats_stream`."""
-    payload, carry = list(payload), list(carry)
+    names = _statistics(order, payload)
 
     def fold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
-        n = len(pdf)
-        st = dict(zip(_stats_state_schema(payload).fieldNames(), state.get)) if state.exists else None
-        v = pd.to_numeric(pdf[value]).astype("float64")
-        prev_count = st["count"] if st else 0
+        rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable", ignore_index=True)
+        n = len(rows)
+        held = dict(zip(names, state.get)) if state.exists else {}
+        values, known = _integers(rows, value)
+
+        def constant(x: int | None) -> pd.arrays.IntegerArray:
+            return _nullable(np.full(n, x or 0), np.full(n, x is not None))
+
         out = {k: [key[i]] * n for i, k in enumerate(keys)}
-        out[order] = pdf[order].astype("int64").to_numpy()
+        out[order] = rows[order]
         for c in carry:
-            out[c] = pdf[c].to_numpy()
-        out["running_count"] = prev_count + np.arange(1, n + 1)
-        has = v.notna().cummax().to_numpy() | (bool(st["has_sum"]) if st else False)
-        sums = (st["sum"] or 0 if st else 0) + v.fillna(0).cumsum().to_numpy()
-        out["running_sum"] = pd.array(np.where(has, sums, np.nan)).astype("Int64")
-        for name, fn, prev in (("running_min", np.fmin, st["min"] if st else None),
-                               ("running_max", np.fmax, st["max"] if st else None)):
-            cum = (v.cummin() if name == "running_min" else v.cummax()).to_numpy()
-            both = cum if prev is None else fn(cum, float(prev))
-            out[name] = pd.array(both).astype("Int64")
+            out[c] = _nullable(*_integers(rows, c)) if _known(c) in rows else rows[c]
+        out["running_count"] = held.get("running_count", 0) + np.arange(1, n + 1)
+        out["value_count"] = held.get("value_count", 0) + known.cumsum()
+        any_value = out["value_count"] > 0
+        sums = _running_sums(np.concatenate([[held.get("running_sum") or 0], values]))[1:]
+        out["running_sum"] = _nullable(sums, any_value)
         for p in payload:
-            first = st[f"first_{p}"] if st else (None if pd.isna(pdf[p].iloc[0]) else int(pdf[p].iloc[0]))
-            out[f"first_{p}"] = [first] * n
-        for side, better in (("min_by", "lt"), ("max_by", "gt")):
-            take = _extreme_rows(v, st[f"{side}_value"] if st else None, better)
-            cols = [(f"{side}_{order}", order, "order"), (f"{side}_value", value, "value")]
-            cols += [(f"{side}_{p}", p, p) for p in payload]
-            for out_name, src, state_name in cols:
-                carried = st[f"{side}_{state_name}"] if st else None
-                picked = pd.to_numeric(pdf[src]).astype("float64").to_numpy()[np.maximum(take, 0)]
-                merged = np.where(take >= 0, picked, np.nan if carried is None else float(carried))
-                out[out_name] = pd.array(merged).astype("Int64")
-        result = pd.DataFrame(out)
-        last = result.iloc[-1]
-
-        def opt(x):
-            return None if pd.isna(x) else int(x)
-
-        new_state = [int(last["running_count"]), opt(last["running_sum"]), opt(last["running_min"]),
-                     opt(last["running_max"]), st["first_order"] if st else int(pdf[order].iloc[0])]
-        new_state += [opt(last[f"first_{p}"]) for p in payload]
-        for side in ("min_by", "max_by"):
-            new_state += [opt(last[f"{side}_{order}"]), opt(last[f"{side}_value"])]
-            new_state += [opt(last[f"{side}_{p}"]) for p in payload]
-        new_state.append(bool(has[-1]))
-        state.update(tuple(new_state))
-        yield result
+            first, present = _integers(rows, p)
+            out[f"first_{p}"] = constant(held[f"first_{p}"] if held else int(first[0]) if present[0] else None)
+        for side, extreme, worst in (("min", np.minimum, _LONGS.max), ("max", np.maximum, _LONGS.min)):
+            best = held.get(f"running_{side}")
+            reached = extreme.accumulate(
+                np.concatenate([[worst if best is None else best], np.where(known, values, worst)]))
+            out[f"running_{side}"] = _nullable(reached[1:], any_value)
+            # Only a strictly better value takes over, so ties keep the earlier row.
+            had_value = np.concatenate([[best is not None], any_value[:-1]])
+            better = known & (~had_value | (reached[1:] != reached[:-1]))
+            taken = np.maximum.accumulate(np.where(better, np.arange(n), -1))
+            for name, column in ((order, order), ("value", value), *[(p, p) for p in payload]):
+                picked, present = _integers(rows, column)
+                kept = held.get(f"{side}_by_{name}")
+                out[f"{side}_by_{name}"] = _nullable(np.where(taken >= 0, picked[taken], kept or 0),
+                                                     np.where(taken >= 0, present[taken], kept is not None))
+        state.update(tuple(None if pd.isna(out[name][-1]) else int(out[name][-1]) for name in names))
+        yield pd.DataFrame(out)
 
     return fold
 
@@ -136,68 +125,67 @@ def running_stats_stream(df: DataFrame, keys: Sequence[str], order: str, value:
     ``df`` must be a streaming DataFrame; the result is written in append mode.
     ``value``, ``order`` and ``payload`` columns must be integral; ``carry``
     columns of any type are passed through unchanged on each row. A null key is
-    a group of its own.
+    a group of its own. ``running_count`` counts rows and ``value_count`` those
+    with a value; the other statistics ignore null values and are null until a
+    key has its first value.
     """
-    cols = list(dict.fromkeys([*keys, order, value, *payload, *carry]))
-    return (df.select(*cols).groupBy(*keys)
-            .applyInPandasWithState(running_stats_fold(keys, order, value, payload, carry),
-                                    running_stats_schema(df, keys, order, payload, carry),
-                                    _stats_state_schema(payload), "append", GroupStateTimeout.NoTimeout))
+    stats = [StructField(name, _L) for name in _statistics(order, payload)]
+    output = [df.schema[k] for k in keys] + [StructField(order, _L)] + [df.schema[c] for c in carry] + stats
+    return (_exact(df, keys, [order, value, *payload, *carry]).groupBy(*keys)
+            .applyInPandasWithState(running_stats_fold(keys, order, value, payload, carry), StructType(output),
+                                    StructType(stats), "append", GroupStateTimeout.NoTimeout))
 
 
 # --- count batches ----------------------------------------------------------------
 
-def count_batch_schema(df: DataFrame, keys: Sequence[str]) -> StructType:
-    return StructType(_keys_schema(df, keys) + [
-        StructField("batch_no", _L), StructField("sum_value", _L), StructField("min_value", _L),
-        StructField("max_value", _L), StructField("value_count", _L), StructField("first_order", _L),
-        StructField("last_order", _L), StructField("readings", ArrayType(_L))])
-
-
-_BATCH_STATE = StructType([StructField("batch_no", _L), StructField("orders", ArrayType(_L)),
-                           StructField("values", ArrayType(_L)), StructField("flag", StringType())])
+_BATCH_FIELDS = [StructField("batch_no", _L), StructField("sum_value", _L), StructField("min_value", _L),
+                 StructField("max_value", _L), StructField("value_count", _L), StructField("first_order", _L),
+                 StructField("last_order", _L), StructField("readings", ArrayType(_L))]
+_PENDING = StructType([StructField("batch_no", _L), StructField("orders", ArrayType(_L)),
+                       StructField("values", ArrayType(_L))])
 
 
 def count_batch_fold(keys: Sequence[str], order: str, value: str, n: int):
     """The per-key fold for :func:`count_batch_stream`: pending rows plus new rows, cut every ``n``."""
 
     def fold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
-        done, pend_o, pend_v = 0, [], []
-        if state.exists:
-            done, pend_o, pend_v, _ = state.get
-        orders = np.concatenate([np.asarray(pend_o, dtype="int64"), pdf[order].to_numpy(dtype="int64")])
-        values = pd.concat([pd.Series(list(pend_v), dtype="Int64"), pd.to_numeric(pdf[value]).astype("Int64")],
-                           ignore_index=True)
+        rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
+        done, held_orders, held_values = state.get if state.exists else (0, [], [])
+        values, known = _integers(rows, value)
+        orders = np.concatenate([np.array(held_orders, dtype="int64"), rows[order].to_numpy(dtype="int64")])
+        values = np.concatenate([np.array([v or 0 for v in held_values], dtype="int64"), values])
+        known = np.concatenate([np.array([v is not None for v in held_values], dtype="bool"), known])
+        readings = np.where(known, values.astype(object), None)
         complete = len(orders) // n
-        names = [*keys, "batch_no", "sum_value", "min_value", "max_value", "value_count",
-                 "first_order", "last_order", "readings"]
-        out = {name: [] for name in names}
-        for b in range(complete):
-            vs = values.iloc[b * n:(b + 1) * n]
-            present = vs.dropna()
-            for i, k in enumerate(keys):
-                out[k].append(key[i])
-            out["batch_no"].append(done + b + 1)
-            out["sum_value"].append(int(present.sum()) if len(present) else None)
-            out["min_value"].append(int(present.min()) if len(present) else None)
-            out["max_value"].append(int(present.max()) if len(present) else None)
-            out["value_count"].append(len(present))
-            out["first_order"].append(int(orders[b * n]))
-            out["last_order"].append(int(orders[(b + 1) * n - 1]))
-            out["readings"].append([None if pd.isna(x) else int(x) for x in vs])
-        rest = slice(complete * n, None)
-        state.update((done + complete, orders[rest].tolist(),
-                      [None if pd.isna(x) else int(x) for x in values.iloc[rest]], "pending"))
-        frame = pd.DataFrame({name: pd.Series(col, dtype="object" if name == "readings" else "Int64")
-                              for name, col in out.items()})
-        yield frame
+        cut = complete * n
+        state.update((done + complete, orders[cut:].tolist(), readings[cut:].tolist()))
+        if not complete:
+            return
+        # One row of these arrays is one batch.
+        orders, values, known = (a[:cut].reshape(complete, n) for a in (orders, values, known))
+        any_value = known.any(axis=1)
+        yield pd.DataFrame({
+            **{k: [key[i]] * complete for i, k in enumerate(keys)},
+            "batch_no": done + np.arange(1, complete + 1),
+            "sum_value": _nullable(_running_sums(values)[:, -1], any_value),
+            "min_value": _nullable(np.where(known, values, _LONGS.max).min(axis=1), any_value),
+            "max_value": _nullable(np.where(known, values, _LONGS.min).max(axis=1), any_value),
+            "value_count": known.sum(axis=1),
+            "first_order": orders[:, 0],
+            "last_order": orders[:, -1],
+            "readings": readings[:cut].reshape(complete, n).tolist(),
+        })
 
     return fold
 
 
 def count_batch_stream(df: DataFrame, keys: Sequence[str], order: str, value: str, n: int) -> DataFrame:
-    """Per key, one row per completed batch of ``n`` rows in ``order``; pending rows stay in state."""
-    return (df.select(*keys, order, value).groupBy(*keys)
-            .applyInPandasWithState(count_batch_fold(keys, order, value, n), count_batch_schema(df, keys),
-                                    _BATCH_STATE, "append", GroupStateTimeout.NoTimeout))
+    """Per key, one row per completed batch of ``n`` rows in ``order``; pending rows stay in state.
+
+    ``order`` and ``value`` must be integral; keys may have any type. Null values
+    take a place in their batch and are ignored by its sum, minimum and maximum.
+    """
+    return (_exact(df, keys, [order, value]).groupBy(*keys)
+            .applyInPandasWithState(count_batch_fold(keys, order, value, n),
+                                    StructType([df.schema[k] for k in keys] + _BATCH_FIELDS),
+                                    _PENDING, "append", GroupStateTimeout.NoTimeout))
