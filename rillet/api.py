@@ -171,7 +171,7 @@ def _first_row(order: str, other: Sequence[str]) -> Agg:
 def _running_extreme(df, keys, value, order, other, kind, **layout):
     other = [c for c in (other or []) if c not in (value, order, *keys)]
     if df.isStreaming:
-        stats = running_stats_stream(df, keys, order, value, other)
+        stats = running_stats_stream(df, keys, order, value, other, total=kind == "sum")
         return stats.select(*keys, order, F.col(f"running_{kind}").alias(value),
                             *[F.col(f"first_{c}").alias(c) for c in other])
     scanned = running(df, keys, [order], [Agg(f"_{kind}", kind, F.col(value).cast("bigint") if kind == "sum"
@@ -201,7 +201,7 @@ def _running_by(df, keys, value, order, other, side, **layout):
     keys = list(keys)
     other = [c for c in (other or []) if c not in (value, order, *keys)]
     if df.isStreaming:
-        stats = running_stats_stream(df, keys, order, value, other)
+        stats = running_stats_stream(df, keys, order, value, other, total=False)
         return stats.select(*keys, order, F.col(f"{side}_{order}").alias(f"{side}_{order}"),
                             F.col(f"{side}_value").alias(value), *[F.col(f"{side}_{c}").alias(c) for c in other])
     rank = F.col(order) if side == "min_by" else -F.col(order)
@@ -239,7 +239,7 @@ def running_avg(df: DataFrame, keys: Sequence[str], value: str, order: str, name
     """Per row: the key's average of ``value`` so far (nulls skipped), as a double."""
     if df.isStreaming:
         stats = running_stats_stream(df, list(keys), order, value)
-        return stats.select(*keys, order, (F.col("running_sum") / F.col("running_count")).alias(name))
+        return stats.select(*keys, order, (F.col("running_sum") / F.col("value_count")).alias(name))
     scanned = running(df, list(keys), [order], [Agg("_s", "sum", F.col(value).cast("bigint")),
                                                  Agg("_n", "sum", F.when(F.col(value).isNotNull(), 1)
                                                      .otherwise(0).cast("bigint"))], **layout)
@@ -249,7 +249,7 @@ def running_avg(df: DataFrame, keys: Sequence[str], value: str, order: str, name
 def running_count(df: DataFrame, keys: Sequence[str], order: str, name: str = "count", **layout) -> DataFrame:
     """Per row: the number of rows of its key so far (the whole row is often the key)."""
     if df.isStreaming:
-        stats = running_stats_stream(df, list(keys), order, order)
+        stats = running_stats_stream(df, list(keys), order)
         return stats.select(*keys, order, F.col("running_count").alias(name))
     return row_number(df, list(keys), [order], name, **layout)
 
@@ -257,7 +257,12 @@ def running_count(df: DataFrame, keys: Sequence[str], order: str, name: str = "c
 def number_survivors(df: DataFrame, blocked: DataFrame, on: Sequence[str], keys: Sequence[str], order: str,
                      name: str = "n", **layout) -> DataFrame:
     """Drop listed rows, then number the rest per key in ``order`` without gaps."""
-    return row_number(exclude(df, blocked, on), list(keys), [order], name, **layout)
+    kept = exclude(df, blocked, on)
+    if df.isStreaming:
+        others = [c for c in df.columns if c not in (order, *keys)]
+        stats = running_stats_stream(kept, list(keys), order, carry=others)
+        return stats.select(*df.columns, F.col("running_count").alias(name))
+    return row_number(kept, list(keys), [order], name, **layout)
 
 
 # --- time ---------------------------------------------------------------------------------
@@ -380,9 +385,13 @@ def count_batch_list(df: DataFrame, keys: Sequence[str], value: str, n: int, ord
 
 
 def run_checkpointed(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
-                     interval: str = "1 second", n: int = 10) -> StreamingQuery:
-    """The recoverable count-batch job: checkpoints every ``interval``, resumes where it stopped."""
-    return _jobs.start_count_batch_job(spark, source_dir, sink_dir, checkpoint, n=n, interval=interval)
+                     interval: str | None = "1 second", n: int = 10) -> StreamingQuery:
+    """Run the recoverable count-batch job until it ends, restarting it up to three times when it fails.
+
+    It checkpoints every ``interval`` and resumes where it stopped; with ``None``
+    it takes the files present and ends.
+    """
+    return _jobs.run_count_batch_job(spark, source_dir, sink_dir, checkpoint, n=n, interval=interval)
 
 
 # --- lateness, dynamic sessions and window evictors --------------------------------------------

@@ -7,6 +7,8 @@ row as late for a window when the window has ended at or before that time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from ..operators.records import drop_copies
 from ..operators.scan import Agg, scan_layout, row_number, running
 from ..operators.sessions import Partial, gap_sessions, gaps_between
 from ..operators.windows import sliding_starts, to_timestamp_ms, window_start, with_max_seen
-from ..sources.tables import read_table
+from ..session import checkpoint_root
+from ..sources.tables import read_table, replay_table
+from ..streaming.jobs import watermarked_tumbling_sums
 
 TUMBLE_MS = 5_000
 SLIDE_SIZE_MS = 4_000
@@ -465,3 +469,17 @@ SELECT make_timestamp(w.ws * 1000) AS window_start, make_timestamp((w.ws + 5000)
   COUNT(*) AS kept_count, SUM(value) AS sum_value
 FROM w JOIN n ON w.ws = n.ws WHERE epoch_ms >= newest - 1000 GROUP BY w.ws
 """
+
+
+def tick_tumbling_watermark_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """5-second tick sums as a stream writes them once the watermark has closed each window.
+
+    The table is read as a stream and the windows go to a new folder under
+    ``spark.checkpoint.dir``. Windows that end after the last event time stay open
+    and are missing from the result.
+    """
+    folder = f"{checkpoint_root(spark)}/tick-windows-{uuid.uuid4().hex}"
+    windows = watermarked_tumbling_sums(replay_table(spark, base_dir, "ticks"))
+    (windows.writeStream.format("parquet").option("path", f"{folder}/windows")
+     .option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(windows.schema).parquet(f"{folder}/windows")

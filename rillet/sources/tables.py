@@ -33,6 +33,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def replay_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one feed's table as a stream; what it holds at the start comes as one micro-batch.
+
+    The path is a glob because a stream takes no plain path of a table that is a single file.
+    """
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(base_dir, f"{{{name}}}"))
+
+
 def stream_table(spark: SparkSession, path: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of Parquet files of one feed as a stream of new files."""

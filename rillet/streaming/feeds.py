@@ -49,7 +49,7 @@ def prefix_line_counts_stream(messages: DataFrame, prefix: str = "R", delay: str
     """Running count of each whole line starting with ``prefix``, after every such line."""
     lines = (_once(messages, "msg_id", "sent_at", delay)
              .filter(F.col("text").isNotNull() & F.col("text").startswith(prefix)).select("msg_id", "text"))
-    counts = running_stats_stream(lines, ["text"], "msg_id", "msg_id")
+    counts = running_stats_stream(lines, ["text"], "msg_id")
     return counts.select("msg_id", "text", "running_count")
 
 
@@ -71,5 +71,5 @@ def exclude_and_number_stream(feed: DataFrame, blocked: DataFrame, delay: str =
     listed = maybe_broadcast(blocked.select("emp_id").distinct(), max_broadcast_rows)
     kept = _once(feed, "seq", "arrived_at", delay).join(listed, "emp_id", "left_anti")
     numbered = running_stats_stream(kept.select("seq", "emp_id", "gender", "age", "salary"), ["gender"], "seq",
-                                    "seq", carry=["emp_id", "age", "salary"])
+                                    carry=["emp_id", "age", "salary"])
     return numbered.select("seq", "emp_id", "gender", "age", "salary", F.col("running_count").alias("n"))

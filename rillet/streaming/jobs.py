@@ -99,14 +99,16 @@ def watermarked_tumbling_sums(ticks: DataFrame, size: str = "5 seconds", delay:
     """Tumbling sums of data ticks, emitted once per window when the watermark passes its end.
 
     The watermark trails the largest event time seen by ``delay`` and moves
-    between micro-batches; rows behind it are dropped as they come, and a
-    redelivered copy (same ``tick_id``) is dropped while its original is still
-    within the watermark. Use append mode; a window still open when the input
-    ends is not emitted.
+    between micro-batches; rows of windows that it has closed are dropped as they
+    come. Copies sharing a ``tick_id`` fall into the same window and are merged
+    there, so no row of an open window is lost and the state holds open windows
+    only. Use append mode; a window still open when the input ends is not emitted.
     """
-    rows = tick_event_time(ticks).withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["tick_id"])
-    data = rows.filter((F.col("kind") == "data") & F.col("value").isNotNull())
-    return (data.groupBy(F.window("event_time", size).alias("w"))
+    rows = tick_event_time(ticks).withWatermark("event_time", delay)
+    once = (rows.filter((F.col("kind") == "data") & F.col("value").isNotNull())
+            .groupBy(F.window("event_time", size).alias("tick_window"), "tick_id")
+            .agg(F.max("value").alias("value")))
+    return (once.groupBy(F.window("tick_window", size).alias("w"))
             .agg(F.sum(F.col("value").cast("bigint")).alias("sum_value"), F.count(F.lit(1)).alias("row_count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "sum_value", "row_count"))

@@ -72,8 +72,8 @@ def _statistics(order: str, payload: Sequence[str]) -> list[str]:
             *[f"{side}_by_{c}" for side in ("min", "max") for c in (order, "value", *payload)]]
 
 
-def running_stats_fold(keys: Sequence[str], order: str, value: str, payload: Sequence[str],
-                       carry: Sequence[str] = ()):
+def running_stats_fold(keys: Sequence[str], order: str, value: str | None, payload: Sequence[str],
+                       carry: Sequence[str] = (), total: bool = True):
     """The per-key fold for :func:`running_stats_stream`."""
     names = _statistics(order, payload)
 
@@ -81,7 +81,7 @@ def running_stats_fold(keys: Sequence[str], order: str, value: str, payload: Seq
         rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable", ignore_index=True)
         n = len(rows)
         held = dict(zip(names, state.get)) if state.exists else {}
-        values, known = _integers(rows, value)
+        values, known = _integers(rows, value) if value else (np.zeros(n, "int64"), np.zeros(n, "bool"))
 
         def constant(x: int | None) -> pd.arrays.IntegerArray:
             return _nullable(np.full(n, x or 0), np.full(n, x is not None))
@@ -93,8 +93,9 @@ def running_stats_fold(keys: Sequence[str], order: str, value: str, payload: Seq
         out["running_count"] = held.get("running_count", 0) + np.arange(1, n + 1)
         out["value_count"] = held.get("value_count", 0) + known.cumsum()
         any_value = out["value_count"] > 0
-        sums = _running_sums(np.concatenate([[held.get("running_sum") or 0], values]))[1:]
-        out["running_sum"] = _nullable(sums, any_value)
+        summed = values if total else np.zeros(n, "int64")
+        sums = _running_sums(np.concatenate([[held.get("running_sum") or 0], summed]))[1:]
+        out["running_sum"] = _nullable(sums, any_value & total)
         for p in payload:
             first, present = _integers(rows, p)
             out[f"first_{p}"] = constant(held[f"first_{p}"] if held else int(first[0]) if present[0] else None)
@@ -107,8 +108,8 @@ def running_stats_fold(keys: Sequence[str], order: str, value: str, payload: Seq
             had_value = np.concatenate([[best is not None], any_value[:-1]])
             better = known & (~had_value | (reached[1:] != reached[:-1]))
             taken = np.maximum.accumulate(np.where(better, np.arange(n), -1))
-            for name, column in ((order, order), ("value", value), *[(p, p) for p in payload]):
-                picked, present = _integers(rows, column)
+            for name in (order, "value", *payload):
+                picked, present = (values, known) if name == "value" else _integers(rows, name)
                 kept = held.get(f"{side}_by_{name}")
                 out[f"{side}_by_{name}"] = _nullable(np.where(taken >= 0, picked[taken], kept or 0),
                                                      np.where(taken >= 0, present[taken], kept is not None))
@@ -118,8 +119,8 @@ def running_stats_fold(keys: Sequence[str], order: str, value: str, payload: Seq
     return fold
 
 
-def running_stats_stream(df: DataFrame, keys: Sequence[str], order: str, value: str,
-                         payload: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+def running_stats_stream(df: DataFrame, keys: Sequence[str], order: str, value: str | None = None,
+                         payload: Sequence[str] = (), carry: Sequence[str] = (), total: bool = True) -> DataFrame:
     """Per key and per input row: running count, sum, min, max, first-row payload, min-by and max-by.
 
     ``df`` must be a streaming DataFrame; the result is written in append mode.
@@ -127,12 +128,13 @@ def running_stats_stream(df: DataFrame, keys: Sequence[str], order: str, value:
     columns of any type are passed through unchanged on each row. A null key is
     a group of its own. ``running_count`` counts rows and ``value_count`` those
     with a value; the other statistics ignore null values and are null until a
-    key has its first value.
+    key has its first value. Without ``value`` rows are only counted. A sum past
+    64 bits is an error; ``total=False`` leaves ``running_sum`` null instead.
     """
     stats = [StructField(name, _L) for name in _statistics(order, payload)]
     output = [df.schema[k] for k in keys] + [StructField(order, _L)] + [df.schema[c] for c in carry] + stats
-    return (_exact(df, keys, [order, value, *payload, *carry]).groupBy(*keys)
-            .applyInPandasWithState(running_stats_fold(keys, order, value, payload, carry), StructType(output),
+    return (_exact(df, keys, [order, *([value] if value else []), *payload, *carry]).groupBy(*keys)
+            .applyInPandasWithState(running_stats_fold(keys, order, value, payload, carry, total), StructType(output),
                                     StructType(stats), "append", GroupStateTimeout.NoTimeout))
 
 

@@ -9,7 +9,7 @@ from rillet.sinks.upserts import compact_upserts, read_upserts, stream_upserts_t
 from rillet.streaming.late import behind_watermark, read_late_split, start_late_split, window_closed
 from rillet.sources.tables import SCHEMAS, read_table, stream_table
 from rillet.streaming.jobs import (all_rows_window_sums, exclude_as_of_stream, relay_batch,
-                                   run_count_batch_job, watermarked_tumbling_sums)
+                                   run_count_batch_job, run_with_retries, watermarked_tumbling_sums)
 from rillet.streaming.state import running_stats_stream
 from tests.streams import land_in_order
 from tests.tables import at, write_table
@@ -160,3 +160,46 @@ def test_late_rows_go_to_a_side_table_as_the_batch_flags_them(spark, sf_small, s
     late_ids = {r.tick_id for r in closed.filter("is_late AND kind = 'data' AND value IS NOT NULL").collect()}
     assert late_ids == {r.tick_id for r in ticks.tick_tumbling_late_rows(spark, sf_small).collect()}
     assert late_ids
+
+
+def test_watermark_windows_of_a_table_are_whole(spark, sf_small):
+    """One micro-batch drops nothing, so every window closed by the last event time has its exact sum."""
+    got = ticks.tick_tumbling_watermark_append(spark, sf_small)
+    last = read_table(spark, sf_small, "ticks").select(F.max(F.timestamp_millis("epoch_ms"))).first()[0]
+    want = (ticks.tick_tumbling_sum_5s_all_rows(spark, sf_small).select(*got.columns)
+            .filter(F.col("window_end") <= F.lit(last)))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+
+
+def test_row_behind_the_watermark_counts_while_its_window_is_open(spark, scratch_dir):
+    src = f"{scratch_dir}/ticks"
+    os.makedirs(src)
+    # Tick 2 comes twice and behind the largest time seen, but the first window is still open.
+    for i, rows in enumerate([[(1, 4000, 1, "data")], [(2, 1000, 2, "data")], [(2, 1000, 2, "data"), (3, 3000, 4, "data")],
+                              [(4, 20000, 8, "data")]]):
+        write_table(src, "ticks", rows, file_name=f"part-{i}.parquet")
+        os.utime(f"{src}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    _run_available(watermarked_tumbling_sums(stream_table(spark, src, "ticks", max_files_per_trigger=1)),
+                   f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    assert [(r.sum_value, r.row_count) for r in spark.read.parquet(f"{scratch_dir}/out").collect()] == [(7, 3)]
+
+
+def test_failed_run_is_restarted_three_times_without_repeats(spark, scratch_dir):
+    land_in_order(spark.range(10), "id", f"{scratch_dir}/src", [4])
+    failures = []
+
+    def write(batch, batch_id):
+        if batch_id == 1 and len(failures) < 3:
+            failures.append(batch_id)
+            raise RuntimeError("made-up failure")
+        batch.write.mode("overwrite").parquet(f"{scratch_dir}/out/batch={batch_id}")
+
+    def start():
+        stream = spark.readStream.schema("id BIGINT").option("maxFilesPerTrigger", "1").parquet(f"{scratch_dir}/src")
+        return (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{scratch_dir}/ck")
+                .trigger(availableNow=True).start())
+
+    run_with_retries(start)
+    assert len(failures) == 3
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch_dir}/out").collect()) == list(range(10))

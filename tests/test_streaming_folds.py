@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from rillet.api import number_survivors
 from rillet.streaming.state import _running_sums, count_batch_stream, running_stats_stream
 from tests.streams import land_in_order
 
@@ -48,6 +49,17 @@ def test_running_stats_ignore_nulls_and_stay_exact(spark, scratch_dir):
     assert not got
 
 
+def test_survivors_are_numbered_on_a_stream(spark, scratch_dir):
+    blocked = spark.createDataFrame([("b",)], "name STRING")
+    got = sorted(tuple(r) for r in _run(spark, scratch_dir, lambda s: number_survivors(s, blocked, ["name"], ["name"], "id")))
+    seen, want = {}, []
+    for row in _rows():
+        if row[1] != "b":
+            seen[row[1]] = seen.get(row[1], 0) + 1
+            want.append((*row, seen[row[1]]))
+    assert got == want
+
+
 def test_count_batches_take_text_keys_and_nulls(spark, scratch_dir):
     got = {(r.name, r.batch_no): r for r in _run(spark, scratch_dir, lambda s: count_batch_stream(
         s, ["name"], "id", "value", 7))}
