@@ -2,7 +2,8 @@
 incrementally from micro-batches with keyed state.
 
 Redelivered copies are dropped whenever they arrive, and late originals are kept;
-the deduplication state holds every sequence number. Rows of one key must arrive in ascending order of the order column.
+the deduplication state holds every sequence number. Rows of one key must arrive
+in ascending order of the order column.
 """
 
 from __future__ import annotations
@@ -14,16 +15,9 @@ from ..functions.labels import band, route
 from ..operators.joins import DEFAULT_MAX_BROADCAST_ROWS, maybe_broadcast
 from .state import running_stats_stream
 
-COPY_DELAY = "10 minutes"
-
-
-def _once(stream: DataFrame, key: str, clock: str, delay: str) -> DataFrame:
-    return stream.dropDuplicates([key])
-
-
-def band_running_avg_stream(feed: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
+def band_running_avg_stream(feed: DataFrame) -> DataFrame:
     """``seq``, ``band`` and the band's running average salary after every arrival."""
-    rows = (_once(feed, "seq", "arrived_at", delay)
+    rows = (feed.dropDuplicates(["seq"])
             .filter(F.col("age").isNotNull() & F.col("salary").isNotNull())
             .select("seq", band("age").alias("band"), "salary"))
     stats = running_stats_stream(rows, ["band"], "seq", "salary")
@@ -31,9 +25,9 @@ def band_running_avg_stream(feed: DataFrame, delay: str = COPY_DELAY) -> DataFra
                         .alias("running_avg"))
 
 
-def gender_salary_stats_stream(feed: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
+def gender_salary_stats_stream(feed: DataFrame) -> DataFrame:
     """Per-gender running sum, min, max, min-by and max-by after every arrival."""
-    rows = (_once(feed, "seq", "arrived_at", delay)
+    rows = (feed.dropDuplicates(["seq"])
             .filter(F.col("gender").isNotNull() & F.col("salary").isNotNull())
             .select("seq", "gender", "age", "salary"))
     stats = running_stats_stream(rows, ["gender"], "seq", "salary", ["age"])
@@ -45,9 +39,9 @@ def gender_salary_stats_stream(feed: DataFrame, delay: str = COPY_DELAY) -> Data
         F.col("max_by_age").cast("int").alias("max_by_age"), F.col("max_by_value").cast("int").alias("max_by_salary"))
 
 
-def prefix_line_counts_stream(messages: DataFrame, prefix: str = "R", delay: str = COPY_DELAY) -> DataFrame:
+def prefix_line_counts_stream(messages: DataFrame, prefix: str = "R") -> DataFrame:
     """Running count of each whole line starting with ``prefix``, after every such line."""
-    lines = (_once(messages, "msg_id", "sent_at", delay)
+    lines = (messages.dropDuplicates(["msg_id"])
              .filter(F.col("text").isNotNull() & F.col("text").startswith(prefix)).select("msg_id", "text"))
     counts = running_stats_stream(lines, ["text"], "msg_id")
     return counts.select("msg_id", "text", "running_count")
@@ -64,12 +58,12 @@ def routed_marks_stream(marks: DataFrame) -> DataFrame:
     return entries.select("entry_id", "name", "roll_no", "marks", route("marks").alias("route"))
 
 
-def exclude_and_number_stream(feed: DataFrame, blocked: DataFrame, delay: str = COPY_DELAY,
+def exclude_and_number_stream(feed: DataFrame, blocked: DataFrame,
                               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Drop arrivals of listed employees (a static list, broadcast when small), then number
     survivors per gender in arrival order; null gender is one group."""
     listed = maybe_broadcast(blocked.select("emp_id").distinct(), max_broadcast_rows)
-    kept = _once(feed, "seq", "arrived_at", delay).join(listed, "emp_id", "left_anti")
+    kept = feed.dropDuplicates(["seq"]).join(listed, "emp_id", "left_anti")
     numbered = running_stats_stream(kept.select("seq", "emp_id", "gender", "age", "salary"), ["gender"], "seq",
                                     carry=["emp_id", "age", "salary"])
     return numbered.select("seq", "emp_id", "gender", "age", "salary", F.col("running_count").alias("n"))
