@@ -45,7 +45,11 @@ def parse_fields(line: Column | str, fields: Sequence[tuple[str, str]]) -> tuple
     ``good`` is true when the line has enough fields and every number parses,
     and every column is null when the line is bad.
     """
-    arr = split_fields(clean_line(line))
+    return typed_fields(split_fields(clean_line(line)), fields)
+
+
+def typed_fields(arr: Column, fields: Sequence[tuple[str, str]]) -> tuple[Column, dict[str, Column]]:
+    """:func:`parse_fields` of a line that is split already, so several checks share one split."""
     good = F.size(arr) >= len(fields)
     typed: dict[str, Column] = {}
     for i, (name, kind) in enumerate(fields):

@@ -24,15 +24,14 @@ def latest_per_key(df: DataFrame, key: str, order: str, payload: Sequence[str],
                    count_name: str | None = None) -> DataFrame:
     """One row per ``key``: the payload of its row with the largest ``order``.
 
-    A single ``groupBy`` over ``max(struct(order, payload))`` is combined map-side,
-    so a key with many revisions costs one partial aggregate per task.
+    Rows of a key sharing ``order`` must be copies. One ``groupBy`` combined
+    map-side, so a key with many revisions costs one partial aggregate per task;
+    payloads of fixed width are combined by hashing, without a sort.
     """
-    latest = F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in payload])).alias("_latest")
-    aggs = [latest] + ([F.count(F.lit(1)).alias(count_name)] if count_name else [])
-    grouped = df.groupBy(key).agg(*aggs)
-    return grouped.select(key, F.col("_latest._o").alias(order),
-                          *[F.col(f"_latest.{c}").alias(c) for c in payload],
-                          *([count_name] if count_name else []))
+    aggs = [F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in payload]]
+    if count_name:
+        aggs.append(F.count(F.lit(1)).alias(count_name))
+    return df.groupBy(key).agg(*aggs)
 
 
 def upsert_latest(table: DataFrame, batch: DataFrame, key: str, order: str,
@@ -49,8 +48,5 @@ def upsert_latest(table: DataFrame, batch: DataFrame, key: str, order: str,
              .drop("_stored"))
     fresh_latest = latest_per_key(fresh, key, order, payload, count_name)
     both = table.unionByName(fresh_latest)
-    merged = both.groupBy(key).agg(
-        F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in payload])).alias("_latest"),
-        F.sum(count_name).alias(count_name))
-    return merged.select(key, F.col("_latest._o").alias(order),
-                         *[F.col(f"_latest.{c}").alias(c) for c in payload], count_name)
+    return both.groupBy(key).agg(F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in payload],
+                                 F.sum(count_name).alias(count_name))

@@ -33,9 +33,6 @@ from pyspark.sql import functions as F
 # key, and one summary level keeps the final per-key window under this many
 # blocks for keys of up to TARGET_BLOCK_ROWS ** 2 (about 7e10) rows.
 TARGET_BLOCK_ROWS = 1 << 18
-# Order units per block when no width is given and none is measured; suits
-# dense sequence numbers and bucket numbers, where one unit holds at most one row.
-DEFAULT_BLOCK_WIDTH = TARGET_BLOCK_ROWS
 # Blocks per block at every summary level.
 DEFAULT_FANOUT = 1 << 10
 # Summary levels solved as blocked scans before a plain window takes over.
@@ -58,17 +55,18 @@ class Agg:
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Sequence[Agg], *,
-            exclusive: bool = False, width: int = DEFAULT_BLOCK_WIDTH,
+            exclusive: bool = False, width: int | None = None,
             fanout: int = DEFAULT_FANOUT, levels: int = DEFAULT_LEVELS,
             _depth: int = 0) -> DataFrame:
     """Add one running-aggregate column per ``Agg`` to every row of ``df``.
 
     ``order`` lists the sort columns within a key; together with ``keys`` they
     must identify a row. Its last column must be numeric: blocks are
-    ``floor(last / width)`` within equal values of the earlier order columns.
+    ``floor(last / width)`` within equal values of the earlier order columns;
+    without a ``width``, :func:`scan_layout` measures one on ``df``.
     ``exclusive`` aggregates the rows strictly before each row (null for the
     first row of a key) instead of up to and including it. ``levels=0`` is a
-    plain window, useful as a baseline for comparison and for small inputs.
+    plain window; it solves the last summary level and serves as a baseline.
     """
     keys, order, aggs = list(keys), list(order), list(aggs)
     if not order:
@@ -85,6 +83,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Sequ
                                        for a, c in zip(aggs, ins)])
 
     head, last = order[:-1], order[-1]
+    width = width or scan_layout(df, last)["width"]
     blk, carry = f"{tag}_blk", f"{tag}_carry"
     blocked = base.withColumn(blk, F.floor(F.col(last) / F.lit(width)))
 
@@ -107,23 +106,21 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Sequ
 
 
 def scan_layout(df: DataFrame, column: str, target_rows: int | None = None) -> dict[str, int]:
-    """``width`` and ``levels`` for :func:`running` so that a block holds about ``target_rows`` rows.
-
-    Measured with one aggregate over ``column`` (min, max and count; three
-    numbers reach the driver). Pass the raw table rather than a derived
-    DataFrame so the measurement is a pruned scan of one column. A table that
-    fits in one block needs no blocking and gets a plain window (``levels=0``).
-    Blocks are even spans of the order column, so they are balanced when the
-    order is a sequence number; for an order with very uneven density, pass a
-    dense row number as the order or a smaller ``width``. Any layout gives the
-    same results; it only sets how work is spread.
+    """``width`` for :func:`running` so that a block holds about ``target_rows`` rows.
+
+    Measured with one aggregate over ``column`` (three numbers reach the driver).
+    Pass the raw table rather than a derived DataFrame so the measurement is a
+    pruned scan of one column. Blocks are even spans of the order column, sized
+    by the span of the middle 98% of the rows, so stray values far outside get
+    blocks of their own and do not widen the others. For an order of very uneven
+    density inside that span, pass a dense row number as the order or a smaller
+    ``width``. Any width gives the same results; it only sets how work is spread.
     """
     target = target_rows or TARGET_BLOCK_ROWS
-    lo, hi, n = df.select(F.min(column), F.max(column), F.count(F.lit(1))).first()
-    if lo is None or not n:
-        return {"width": DEFAULT_BLOCK_WIDTH, "levels": 0}
-    width = max(1, -(-(int(hi) - int(lo) + 1) * target // int(n)))
-    return {"width": width, "levels": 0 if n <= target else DEFAULT_LEVELS}
+    n, span = df.select(F.count(column), F.percentile_approx(column, [0.01, 0.99], 1000)).first()
+    if not n:
+        return {"width": target}
+    return {"width": max(1, (int(span[1]) - int(span[0]) + 1) * target // int(n))}
 
 
 def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "n",

@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -90,31 +90,53 @@ def gaps_between(df: DataFrame, keys: Sequence[str], time: Column, gap: int,
 
 
 def idle_reset_sum(rows: DataFrame, keys: Sequence[str], order: str, t_us: Column, value: str, idle_us: int,
-                   **layout) -> DataFrame:
+                   width: int | None = None) -> DataFrame:
     """``rows`` with ``segment_no`` and ``running_sum``, a total of ``value`` that restarts after idleness.
 
     In ``order`` within each key, a row opens a new segment when its time
     ``t_us`` (microseconds) is more than ``idle_us`` after the previous row's.
-    ``running_sum`` adds ``value`` (nulls as 0) over the segment so far. Two
-    blocked scans give the previous time, then the segment number with the
-    key's running total; the total a segment started from is subtracted through
-    an equi-join on one row per segment, which adaptive execution can broadcast
-    or split when one segment is hot. The lineage is cut after each scan, since
-    each reads its input twice.
+    ``running_sum`` adds ``value`` (nulls as 0) over the segment so far.
+
+    Segments are found inside blocks of ``width`` order units (measured when not
+    given). One summary row per key and block then tells each block which segment
+    is open at its start and what that segment holds so far.
     """
     keys = list(keys)
-    timed = rows.withColumn("_t", t_us)
-    with_prev = running(timed, keys, [order],
-                        [Agg("_prev", "max", F.struct(F.col(order).alias("o"), F.col("_t").alias("t")))],
-                        exclusive=True, **layout)
-    opens = F.col("_prev").isNull() | (F.col("_t") > F.col("_prev.t") + F.lit(idle_us))
-    flagged = cut_lineage(with_prev.withColumn("_v", F.coalesce(F.col(value), F.lit(0)))
-                          .withColumn("_opens", F.when(opens, 1).otherwise(0).cast("bigint")).drop("_prev", "_t"))
-    totals = cut_lineage(running(flagged, keys, [order],
-                                 [Agg("segment_no", "sum", F.col("_opens")), Agg("_total", "sum", F.col("_v"))],
-                                 **layout))
-    starts = totals.filter(F.col("_opens") == 1).select(*keys, "segment_no",
-                                                       (F.col("_total") - F.col("_v")).alias("_before"))
-    return (totals.join(starts, [*keys, "segment_no"])
-            .withColumn("running_sum", F.col("_total") - F.col("_before"))
-            .drop("_v", "_opens", "_total", "_before"))
+    width = width or scan_layout(rows, order)["width"]
+    block = Window.partitionBy(*keys, "_block").orderBy(order)
+    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    idle = F.lit(idle_us)
+    timed = rows.select("*", t_us.alias("_t"), F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias("_v"),
+                        F.floor(F.col(order) / F.lit(width)).alias("_block"))
+    marked = (timed.withColumn("_opens", F.coalesce(F.col("_t") > F.lag("_t").over(block) + idle, F.lit(False)))
+              .withColumn("_total", F.sum("_v").over(so_far)))
+    # Total of the block before its latest opening; what follows belongs to the segment at hand.
+    closed = F.last(F.when(F.col("_opens"), F.col("_total") - F.col("_v")), ignorenulls=True).over(so_far)
+    inside = (marked.withColumn("_opened", F.sum(F.col("_opens").cast("bigint")).over(so_far))
+              .withColumn("_sum", F.col("_total") - F.coalesce(closed, F.lit(0))))
+
+    blocks = inside.groupBy(*keys, "_block").agg(
+        F.min_by("_t", order).alias("_first_t"), F.max_by("_t", order).alias("_last_t"),
+        F.max("_opened").alias("_openings"), F.max_by("_total", order).alias("_block_total"),
+        F.max_by("_sum", order).alias("_open_sum"))
+    by_key = Window.partitionBy(*keys).orderBy("_block")
+    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    last_t = F.lag("_last_t").over(by_key)
+    placed = (blocks.withColumn("_new", last_t.isNull() | (F.col("_first_t") > last_t + idle))
+              .withColumn("_total_before", F.coalesce(F.sum("_block_total").over(before), F.lit(0))))
+    opening = (F.when(F.col("_openings") > 0, F.col("_total_before") + F.col("_block_total") - F.col("_open_sum"))
+               .when(F.col("_new"), F.col("_total_before")))
+    placed = placed.withColumn("_opening", opening)
+    starts = placed.select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], F.col("_block").alias("_at"),
+        (F.coalesce(F.sum(F.col("_openings") + F.col("_new").cast("bigint")).over(before), F.lit(0))
+         + F.col("_new").cast("bigint")).alias("_segment"),
+        F.when(F.col("_new"), 0).otherwise(
+            F.col("_total_before") - F.last("_opening", ignorenulls=True).over(before)).alias("_held"))
+
+    same_block = F.col("_block") == F.col("_at")
+    for i, k in enumerate(keys):
+        same_block &= F.col(k).eqNullSafe(F.col(f"_key{i}"))
+    return inside.join(starts, same_block).select(
+        *rows.columns, (F.col("_segment") + F.col("_opened")).alias("segment_no"),
+        (F.col("_sum") + F.when(F.col("_opened") == 0, F.col("_held")).otherwise(0)).alias("running_sum"))

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.labels import band, route
-from ..functions.parse import parse_fields
+from ..functions.parse import clean_line, parse_fields, split_fields, typed_fields
 from ..operators.joins import join_one_to_many
-from ..operators.scan import TARGET_BLOCK_ROWS, Agg, running, scan_layout
+from ..operators.scan import TARGET_BLOCK_ROWS, Agg, running
+from ..session import cut_lineage
 from ..sources.tables import read_table
 
 # Field layout of each kind of landed file: (name, type) by position.
@@ -34,11 +35,15 @@ def landed_lines(spark: SparkSession, base_dir: str, kind: str | None = None) ->
     return lines if kind is None else lines.filter(F.col("file_name").startswith(f"landing/{kind}/"))
 
 
+def _split(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_fields", split_fields(clean_line("line")))
+
+
 def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
     """``file_name``, ``line_no``, ``good`` and the typed fields of ``kind`` (null when bad)."""
-    good, typed = parse_fields(F.col("line"), LAYOUTS[kind])
-    return lines.select("file_name", "line_no", good.alias("good"),
-                        *[col.alias(name) for name, col in typed.items()])
+    good, typed = typed_fields(F.col("_fields"), LAYOUTS[kind])
+    return _split(lines).select("file_name", "line_no", good.alias("good"),
+                                *[col.alias(name) for name, col in typed.items()])
 
 
 def quarantine(lines: DataFrame, kind: str) -> DataFrame:
@@ -83,7 +88,7 @@ def landing_keyed_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 def _good_any_kind(kind: Column) -> Column:
     expr = None
     for name in LAYOUTS:
-        good, _ = parse_fields(F.col("line"), LAYOUTS[name])
+        good, _ = typed_fields(F.col("_fields"), LAYOUTS[name])
         expr = F.when(kind == name, good) if expr is None else expr.when(kind == name, good)
     return expr.otherwise(F.lit(False))
 
@@ -92,8 +97,8 @@ def landing_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed file: its kind, line count, good and bad lines, and largest line number."""
     lines = landed_lines(spark, base_dir)
     kind = F.split(F.col("file_name"), "/").getItem(1)
-    flagged = lines.select("file_name", "line_no", kind.alias("kind"),
-                           _good_any_kind(kind).cast("int").alias("_good"))
+    flagged = _split(lines).select("file_name", "line_no", kind.alias("kind"),
+                                   _good_any_kind(kind).cast("int").alias("_good"))
     summary = flagged.groupBy("file_name", "kind").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("_good").cast("bigint").alias("good_count"),
         F.max("line_no").alias("max_line_no"))
@@ -103,15 +108,14 @@ def landing_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- jobs straight from landed lines -----------------------------------------
 
-def line_layout(spark: SparkSession, base_dir: str) -> dict[str, int]:
-    """Block layout for scans in line order.
-
-    Line numbers are dense within a file, so a block of ``TARGET_BLOCK_ROWS``
-    line numbers holds at most that many lines of one file; the measurement of
-    the landed table only decides whether blocking is needed at all.
-    """
-    levels = scan_layout(read_table(spark, base_dir, "landing_lines"), "line_no")["levels"]
-    return {"width": TARGET_BLOCK_ROWS, "levels": levels}
+def file_starts(lines: DataFrame) -> DataFrame:
+    """Per ``file_name``, the number of lines in the files before it (``_start``), in name order."""
+    files = lines.groupBy("file_name").agg(F.max("line_no").alias("_lines"))
+    # The ids rise over the sorted partitions; the cut keeps them fixed while the scan reads them twice.
+    numbered = cut_lineage(files.repartitionByRange("file_name").sortWithinPartitions("file_name")
+                           .withColumn("_file", F.monotonically_increasing_id()))
+    return (running(numbered, [], ["_file"], [Agg("_before", "sum", F.col("_lines"))], exclusive=True)
+            .select("file_name", F.coalesce("_before", F.lit(0)).alias("_start")))
 
 
 def _good(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
@@ -127,13 +131,15 @@ def landing_marks_route_split(spark: SparkSession, base_dir: str) -> DataFrame:
 def landing_salary_band_running_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running average salary of each age band after every good landed salary line.
 
-    Lines are in file order, then line order; the blocked scan cuts each file
-    into line-number blocks, so one large file is still spread over tasks.
+    Lines are in file order, then line order, numbered through over all files, so
+    one large file and many small ones are both spread evenly over tasks.
     """
     rows = _good(spark, base_dir, "salary").select("file_name", "line_no", band("age").alias("band"), "salary")
-    scanned = running(rows, ["band"], ["file_name", "line_no"],
+    starts = file_starts(landed_lines(spark, base_dir, "salary"))
+    rows = rows.join(starts, "file_name").withColumn("_position", F.col("_start") + F.col("line_no"))
+    scanned = running(rows, ["band"], ["_position"],
                       [Agg("_sum", "sum", F.col("salary").cast("bigint")), Agg("_n", "sum", F.lit(1).cast("bigint"))],
-                      **line_layout(spark, base_dir))
+                      width=TARGET_BLOCK_ROWS)
     return scanned.select("file_name", "line_no", "band",
                           (F.col("_sum").cast("double") / F.col("_n")).alias("running_avg"))
 

@@ -11,7 +11,7 @@ from . import keyed, landing, marks, messages, salary, sites, ticks
 _MODULES = (salary, keyed, ticks, marks, sites, messages, landing)
 _HELPERS = {"salary_arrivals", "banded_salaries", "seq_layout", "readings", "reading_layout", "tick_arrivals",
             "tick_layout", "mark_entries", "message_lines", "landed_lines", "parse_kind", "quarantine",
-            "relay_upper", "line_layout"}
+            "relay_upper", "file_starts"}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.batches import count_batches, ordered_values
 from ..operators.records import drop_copies
-from ..operators.scan import Agg, scan_layout, row_number, running
+from ..operators.scan import TARGET_BLOCK_ROWS, Agg, scan_layout, row_number, running
 from ..operators.sessions import Partial, gap_sessions, gaps_between
 from ..operators.windows import sliding_starts, to_timestamp_ms, window_start, with_max_seen
 from ..session import checkpoint_root
@@ -343,9 +343,8 @@ def tick_window_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     rows = _window_rows(spark, base_dir)
     hist = rows.groupBy("window_start", "value").agg(F.count(F.lit(1)).alias("_n"))
-    # The histogram has at most as many rows as the feed: block it only when the feed needs blocking.
     cum = running(hist, ["window_start"], ["value"], [Agg("_upto", "sum", F.col("_n"))],
-                  levels=tick_layout(spark, base_dir)["levels"])
+                  width=TARGET_BLOCK_ROWS)
     totals = hist.groupBy("window_start").agg(F.sum("_n").alias("row_count"))
     ranked = cum.join(totals, "window_start")
     lo = F.floor((F.col("row_count") + 1) / 2)

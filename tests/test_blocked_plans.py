@@ -23,6 +23,6 @@ def small_blocks(monkeypatch):
 @pytest.mark.parametrize("mod,name", CASES, ids=[n for _, n in CASES])
 def test_many_blocks_match_sql(spark, sf_mid, small_blocks, mod, name):
     layout = scan.scan_layout(spark.read.parquet(f"{sf_mid}/salary_feed.parquet"), "seq")
-    assert layout["levels"] == 1 and layout["width"] < 20_000
+    assert layout["width"] < 20_000
     problem = diff(getattr(mod, name)(spark, sf_mid), duck_connection(sf_mid), getattr(mod, name.upper() + "_SQL"))
     assert problem is None, problem

@@ -62,7 +62,7 @@ def test_one_to_many_join_is_the_plain_join(spark, one, many, how):
 def test_idle_reset_sum_matches_a_loop(spark, rows, idle):
     df = spark.createDataFrame([(i, k, t, v) for i, (k, t, v) in enumerate(rows)], "o long, k long, t long, v long")
     got = {r.o: (r.segment_no, r.running_sum)
-           for r in idle_reset_sum(df, ["k"], "o", F.col("t"), "v", idle, width=4, levels=1).collect()}
+           for r in idle_reset_sum(df, ["k"], "o", F.col("t"), "v", idle, width=4).collect()}
     want, state = {}, {}
     for i, (k, t, v) in enumerate(rows):
         prev = state.get(k)
