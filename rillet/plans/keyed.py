@@ -258,3 +258,44 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY readings DESC, key_id) AS INTEGER) AS ra
   CAST(readings AS DOUBLE) / (SELECT COUNT(*) FROM keyed_values) AS share
 FROM c ORDER BY readings DESC, key_id LIMIT 10
 """
+
+
+# --- alerts ------------------------------------------------------------------------
+
+SPIKE_MIN_COUNT = 30
+SPIKE_DEVIATIONS = 3
+
+
+def key_spike_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from the mean of what their key sent before.
+
+    A key is judged once it has sent 30 values. Sums and squares are whole numbers
+    taken around the nearest whole mean, so a small spread of large values is exact.
+    """
+    whole = "decimal(19,0)"
+    rows = readings(spark, base_dir).filter(F.col("value").isNotNull()).select("reading_id", "key_id", "value")
+    square = F.col("value").cast(whole) * F.col("value").cast(whole)
+    scanned = running(rows, ["key_id"], ["reading_id"],
+                      [Agg("earlier_count", "sum", F.lit(1).cast("bigint")), Agg("_sum", "sum", F.col("value")),
+                       Agg("_squares", "sum", square)], exclusive=True, **reading_layout(spark, base_dir))
+    centred = (scanned.filter(F.col("earlier_count") >= SPIKE_MIN_COUNT)
+               .withColumn("_centre", F.expr("_sum div earlier_count"))
+               .withColumn("_rest", F.expr("_sum % earlier_count")))
+    # Sum of (v - centre)^2 = squares - centre * (sum + rest), as sum = centre * count + rest.
+    spread = (F.col("_squares") - F.col("_centre").cast(whole) * (F.col("_sum") + F.col("_rest")).cast(whole)).cast("double")
+    n, rest = F.col("earlier_count"), F.col("_rest").cast("double")
+    judged = centred.select("reading_id", "key_id", "value", "earlier_count",
+                            (F.col("_sum").cast("double") / n).alias("earlier_mean"),
+                            F.sqrt(F.greatest(spread - rest * rest / n, F.lit(0.0)) / n).alias("earlier_sd"))
+    return judged.filter(F.abs(F.col("value") - F.col("earlier_mean")) > SPIKE_DEVIATIONS * F.col("earlier_sd"))
+
+
+KEY_SPIKE_ALERTS_SQL = """
+WITH r AS (SELECT reading_id, key_id, value, COUNT(*) OVER w AS earlier_count, SUM(value) OVER w AS s,
+             SUM(CAST(value AS HUGEINT) * value) OVER w AS q FROM keyed_values WHERE value IS NOT NULL
+           WINDOW w AS (PARTITION BY key_id ORDER BY reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+m AS (SELECT reading_id, key_id, value, earlier_count, CAST(s AS DOUBLE) / earlier_count AS earlier_mean,
+        sqrt(CAST(earlier_count * CAST(q AS HUGEINT) - CAST(s AS HUGEINT) * CAST(s AS HUGEINT) AS DOUBLE)) / earlier_count
+          AS earlier_sd FROM r WHERE earlier_count >= 30)
+SELECT * FROM m WHERE abs(value - earlier_mean) > 3 * earlier_sd
+"""

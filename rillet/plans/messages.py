@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.records import drop_copies
 from ..operators.scan import Agg, scan_layout, running
 from ..operators.sketches import heavy_hitters
+from ..operators.windows import micros, to_timestamp_us, window_start
 from ..sources.tables import read_table
 
 PREFIX = "R"
@@ -78,3 +79,35 @@ HEAVY_ERROR = 0.0005
 def line_heavy_hitters_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines making up at least 1% of messages, with counts within 0.05% of all messages."""
     return heavy_hitters(message_lines(spark, base_dir).select("text"), "text", HEAVY_SUPPORT, HEAVY_ERROR)
+
+
+HOUR_US = 3_600_000_000
+TRENDING_WORDS = 10
+
+
+def word_trending_hourly(spark: SparkSession, base_dir: str, k: int = TRENDING_WORDS) -> DataFrame:
+    """The ``k`` most used words of each hour with their counts in the hour before; ties by code points.
+
+    Words are counted before they are ranked, and each task keeps only its first
+    ``k`` per hour, so neither a frequent word nor a busy hour gathers in one task.
+    """
+    sent = read_table(spark, base_dir, "messages").filter(F.col("text").isNotNull()).distinct()
+    words = sent.select(window_start(micros("sent_at"), HOUR_US).alias("_hour"),
+                        F.explode(F.split("text", r"[ \t\n\r]+")).alias("word")).filter(F.col("word") != "")
+    counts = words.groupBy("_hour", "word").agg(F.count(F.lit(1)).alias("word_count"))
+    rank = F.row_number().over(Window.partitionBy("_hour").orderBy(F.desc("word_count"), "word"))
+    top = counts.withColumn("rank_no", rank).filter(F.col("rank_no") <= k)
+    before = counts.select((F.col("_hour") + HOUR_US).alias("_hour"), "word", F.col("word_count").alias("_before"))
+    return top.join(before, ["_hour", "word"], "left").select(
+        to_timestamp_us(F.col("_hour")).alias("hour_start"), "rank_no", "word", "word_count",
+        F.coalesce("_before", F.lit(0).cast("bigint")).alias("previous_count"))
+
+
+WORD_TRENDING_HOURLY_SQL = r"""
+WITH m AS (SELECT DISTINCT msg_id, sent_at, text FROM messages WHERE text IS NOT NULL),
+w AS (SELECT date_trunc('hour', sent_at) AS hour_start, unnest(regexp_extract_all(text, '[^ \t\n\r]+')) AS word FROM m),
+c AS (SELECT hour_start, word, COUNT(*) AS word_count FROM w GROUP BY ALL),
+r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY hour_start ORDER BY word_count DESC, word) AS INTEGER) AS rank_no FROM c)
+SELECT r.hour_start, r.rank_no, r.word, r.word_count, COALESCE(b.word_count, 0) AS previous_count
+FROM r LEFT JOIN c b ON b.word = r.word AND b.hour_start = r.hour_start - INTERVAL 1 HOUR WHERE r.rank_no <= 10
+"""

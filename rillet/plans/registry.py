@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import keyed, landing, marks, messages, salary, sites, ticks
+from . import feeds, keyed, landing, marks, messages, payroll, salary, sites, ticks
 
-_MODULES = (salary, keyed, ticks, marks, sites, messages, landing)
+_MODULES = (salary, keyed, ticks, marks, sites, messages, landing, payroll, feeds)
 _HELPERS = {"salary_arrivals", "banded_salaries", "seq_layout", "readings", "reading_layout", "tick_arrivals",
             "tick_layout", "mark_entries", "message_lines", "landed_lines", "parse_kind", "quarantine",
             "relay_upper", "file_starts"}
