@@ -308,7 +308,8 @@ def session_event(df: DataFrame, ts: str, gap: str, partials: Sequence[tuple[str
                      F.when(F.col(c).isNotNull(), 1).otherwise(0).cast("bigint") if k == "count" else F.col(c))
              for n, k, c in partials]
     if df.isStreaming:
-        grouping = keys or [F.lit(0).alias("_all")]
+        # A session on a stream needs a key that is no constant; rows without a time have no session.
+        grouping = keys or [F.col(ts).isNull().alias("_all")]
         funcs = {"sum": F.sum, "min": F.min, "max": F.max}
         return (df.groupBy(*grouping, F.session_window(ts, gap).alias("_w"))
                 .agg(*[funcs[p.kind](p.expr).alias(p.name) for p in specs])
@@ -346,6 +347,10 @@ def session_processing(df: DataFrame, keys: Sequence[str], gap: str, partials: S
 
 def cumulative_every_n(df: DataFrame, keys: Sequence[str], n: int, value: str, order: str, **layout) -> DataFrame:
     """Each time a key's row count reaches a multiple of ``n``: the average and count so far (never reset)."""
+    if df.isStreaming:
+        stats = running_stats_stream(df, list(keys), order, value).filter(F.col("running_count") % n == 0)
+        return stats.select(*keys, order, (F.col("running_sum").cast("double") / F.col("running_count")).alias("average"),
+                            F.col("running_count").alias("count"))
     scanned = running(df, list(keys), [order], [Agg("count", "sum", F.lit(1).cast("bigint")),
                                                  Agg("_s", "sum", F.col(value).cast("bigint"))], **layout)
     return (scanned.filter(F.col("count") % n == 0)

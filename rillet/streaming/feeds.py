@@ -15,14 +15,25 @@ from ..functions.labels import band, route
 from ..operators.joins import DEFAULT_MAX_BROADCAST_ROWS, maybe_broadcast
 from .state import running_stats_stream
 
-def band_running_avg_stream(feed: DataFrame) -> DataFrame:
-    """``seq``, ``band`` and the band's running average salary after every arrival."""
+
+def _band_stats(feed: DataFrame) -> DataFrame:
     rows = (feed.dropDuplicates(["seq"])
             .filter(F.col("age").isNotNull() & F.col("salary").isNotNull())
             .select("seq", band("age").alias("band"), "salary"))
-    stats = running_stats_stream(rows, ["band"], "seq", "salary")
-    return stats.select("seq", "band", (F.col("running_sum").cast("double") / F.col("value_count"))
-                        .alias("running_avg"))
+    average = F.col("running_sum").cast("double") / F.col("value_count")
+    return running_stats_stream(rows, ["band"], "seq", "salary").withColumn("average", average)
+
+
+def band_running_avg_stream(feed: DataFrame) -> DataFrame:
+    """``seq``, ``band`` and the band's running average salary after every arrival."""
+    return _band_stats(feed).select("seq", "band", F.col("average").alias("running_avg"))
+
+
+def band_every_nth_avg_stream(feed: DataFrame, n: int = 5) -> DataFrame:
+    """A band's average salary so far each time its row count reaches a multiple of ``n``."""
+    return _band_stats(feed).filter(F.col("running_count") % n == 0).select(
+        "band", F.col("running_count").alias("row_count"), F.col("average").alias("avg_salary"),
+        F.col("seq").alias("last_seq"))
 
 
 def gender_salary_stats_stream(feed: DataFrame) -> DataFrame:

@@ -95,23 +95,52 @@ def tick_event_time(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("event_time", F.timestamp_millis("epoch_ms"))
 
 
-def watermarked_tumbling_sums(ticks: DataFrame, size: str = "5 seconds", delay: str = "0 seconds") -> DataFrame:
-    """Tumbling sums of data ticks, emitted once per window when the watermark passes its end.
+def _closed_windows(rows: DataFrame, window: str) -> DataFrame:
+    """Sum and count of ``value`` per closed ``window``, with the window's bounds."""
+    return (rows.groupBy(window)
+            .agg(F.sum(F.col("value").cast("bigint")).alias("sum_value"), F.count(F.lit(1)).alias("row_count"))
+            .select(F.col(f"{window}.start").alias("window_start"), F.col(f"{window}.end").alias("window_end"),
+                    "sum_value", "row_count"))
+
+
+def _data_ticks(ticks: DataFrame) -> DataFrame:
+    return ticks.filter((F.col("kind") == "data") & F.col("value").isNotNull())
+
+
+def watermarked_sliding_sums(ticks: DataFrame, size: str = "4 seconds", slide: str = "2 seconds",
+                             delay: str = "0 seconds") -> DataFrame:
+    """Sums of data ticks per window, emitted once per window when the watermark passes its end.
 
     The watermark trails the largest event time seen by ``delay`` and moves
     between micro-batches; rows of windows that it has closed are dropped as they
-    come. Copies sharing a ``tick_id`` fall into the same window and are merged
+    come. Copies sharing a ``tick_id`` fall into the same windows and are merged
     there, so no row of an open window is lost and the state holds open windows
     only. Use append mode; a window still open when the input ends is not emitted.
     """
-    rows = tick_event_time(ticks).withWatermark("event_time", delay)
-    once = (rows.filter((F.col("kind") == "data") & F.col("value").isNotNull())
-            .groupBy(F.window("event_time", size).alias("tick_window"), "tick_id")
+    rows = _data_ticks(tick_event_time(ticks).withWatermark("event_time", delay))
+    once = (rows.groupBy(F.window("event_time", size, slide).alias("tick_window"), "tick_id")
             .agg(F.max("value").alias("value")))
-    return (once.groupBy(F.window("tick_window", size).alias("w"))
-            .agg(F.sum(F.col("value").cast("bigint")).alias("sum_value"), F.count(F.lit(1)).alias("row_count"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "sum_value", "row_count"))
+    return _closed_windows(once, "tick_window")
+
+
+def watermarked_tumbling_sums(ticks: DataFrame, size: str = "5 seconds", delay: str = "0 seconds") -> DataFrame:
+    """:func:`watermarked_sliding_sums` over windows that do not overlap."""
+    return watermarked_sliding_sums(ticks, size, size, delay)
+
+
+def watermarked_session_sums(ticks: DataFrame, gap: str = "1 second", delay: str = "0 seconds") -> DataFrame:
+    """Sums of data ticks per session, emitted when the watermark passes ``gap`` after its last tick.
+
+    A tick exactly ``gap`` after the last one still joins. Copies are removed by
+    ``tick_id`` before the watermark is set, so late ticks of an open session count;
+    that state keeps every ``tick_id``. Use append mode.
+    """
+    rows = _data_ticks(tick_event_time(ticks.dropDuplicates(["tick_id"])).withWatermark("event_time", delay))
+    # A session on a stream needs a key, and all of these rows are of one kind.
+    sessions = rows.groupBy(F.session_window("event_time", gap).alias("session"), "kind").agg(
+        F.sum(F.col("value").cast("bigint")).alias("sum_value"), F.count(F.lit(1)).alias("row_count"))
+    return sessions.select(F.col("session.start").alias("window_start"), F.col("session.end").alias("window_end"),
+                           "sum_value", "row_count")
 
 
 def all_rows_window_sums(ticks: DataFrame, size: str = "5 seconds") -> DataFrame:
@@ -157,6 +186,43 @@ def band_wallclock_windows(feed: DataFrame, size: str = "2 seconds") -> DataFram
                     "avg_salary", "row_count"))
 
 
+_SESSION_STATE = StructType([StructField(c, LongType()) for c in ("started_ms", "last_ms", "total", "row_count")])
+
+
+def _session_fold(gap_ms: int):
+    def fold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentProcessingTimeMs()
+        started, last, total, count = state.get if state.exists else (now, now, 0, 0)
+        if count and (state.hasTimedOut or now > last + gap_ms):
+            yield pd.DataFrame({"band": [key[0]], "started_ms": [started], "ended_ms": [last + gap_ms],
+                                "avg_salary": [total / count], "row_count": [count]})
+            started, total, count = now, 0, 0
+        if state.hasTimedOut:
+            state.remove()
+            return
+        for rows in frames:
+            total, count = total + int(rows["salary"].sum()), count + len(rows)
+        state.update((started, now, total, count))
+        state.setTimeoutDuration(gap_ms)
+
+    return fold
+
+
+def band_wallclock_sessions(feed: DataFrame, gap_ms: int = 1000) -> DataFrame:
+    """Average salary and count per band and session of the clock at processing time.
+
+    A session ends after ``gap_ms`` without records of its band. A timer closes it,
+    so no further record is needed; use append mode with a processing-time trigger.
+    """
+    rows = (feed.filter(F.col("age").isNotNull() & F.col("salary").isNotNull())
+            .select(band("age").alias("band"), "salary"))
+    sessions = rows.groupBy("band").applyInPandasWithState(
+        _session_fold(gap_ms), "band STRING, started_ms BIGINT, ended_ms BIGINT, avg_salary DOUBLE, row_count BIGINT",
+        _SESSION_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
+    return sessions.select("band", F.timestamp_millis("started_ms").alias("window_start"),
+                           F.timestamp_millis("ended_ms").alias("window_end"), "avg_salary", "row_count")
+
+
 def band_wallclock_lines(windows: DataFrame) -> DataFrame:
     """``(band,average,count)`` text lines for the window sinks."""
     return windows.select(tuple_text("band", "avg_salary", "row_count").alias("value"))
