@@ -32,6 +32,8 @@ from rillet.sources.tables import read_table
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 FRAME_IDS = 1 << 18
+# Chunks whose ids a worker keeps; encoding is most of the work and little else needs its memory.
+ENCODED_CHUNKS = 400_000
 # Magic numbers of the zstandard format: skippable frames, the seek table's frame, and its last four bytes.
 _SKIPPABLE, _SEEK_FRAME, _SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _SEPARATOR = struct.pack("<II", _SKIPPABLE, 0)
@@ -117,7 +119,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, doc_id: str
     repeated rows are all written. ``folder`` must not exist.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(tokenizer), END_ID.to_bytes(4, "little")
+        encoder, end = text_encoder(tokenizer, ENCODED_CHUNKS), END_ID.to_bytes(4, "little")
         rows = ((i.as_py(), encoder.ids(t.as_py()) + end) for batch in batches for i, t in zip(*batch.columns))
         for part in encode_file(rows):
             yield pa.record_batch([pa.array([part], pa.binary())], ["part"])

@@ -58,12 +58,14 @@ class TextEncoder:
 
     ``drops_white_space`` says whether the tokenizer removes white space (word
     pieces with word ends) or attaches it to the next word (byte level).
+    A larger table of ``max_chunks`` saves time and takes memory.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, max_chunks: int = MAX_CHUNKS):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.max_chunks = max_chunks
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
@@ -101,8 +103,8 @@ class TextEncoder:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; nothing for null."""
         if not text:
             return b""
-        self.chunks.trim(MAX_CHUNKS)
-        self.parts.trim(MAX_CHUNKS // 8)
+        self.chunks.trim(self.max_chunks)
+        self.parts.trim(self.max_chunks // 8)
         if self.drops_white_space:
             return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
         if _WIDE_BLANKS.search(text):
@@ -112,9 +114,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, max_chunks: int = MAX_CHUNKS) -> TextEncoder:
     """One encoder per tokenizer file and Python worker."""
-    return TextEncoder(path)
+    return TextEncoder(path, max_chunks)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
