@@ -31,8 +31,10 @@ from rillet.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 85
-# Estimates have a standard error of about 0.03; pairs this far below the threshold are not confirmed.
+# Estimates between large sets have a standard error of about 0.025; pairs this far below the threshold are
+# not confirmed. Estimates of sets with up to SMALL_SET shingles stray further and rule nothing out.
 ESTIMATE_MARGIN = 0.12
+SMALL_SET = 256
 # Members of a bucket that one task compares with one another; larger buckets are cut into blocks.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 2048, 1 << 22
 # Ids of candidate documents are broadcast up to this many (16 MB), and joined by a shuffle beyond.
@@ -63,10 +65,18 @@ def _confirmed(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-@F.arrow_udf(T.DoubleType())
-def _estimate(left: pa.Array, right: pa.Array) -> pa.Array:
+def _possible(equal_share: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes and with this share of equal registers may reach the threshold."""
+    smaller, larger = np.minimum(n_a, n_b), np.maximum(n_a, n_b)
+    near = hmh.similarity(equal_share) >= MIN_SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN
+    return (100 * smaller >= MIN_SIMILARITY_PERCENT * larger) & (near | (smaller <= SMALL_SET))
+
+
+@F.arrow_udf(T.BooleanType())
+def _likely(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array) -> pa.Array:
     a, b = (np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint16).reshape(len(x), hmh.REGISTERS) for x in (left, right))
-    return pa.array(hmh.similarity((a == b).mean(axis=1)))
+    sizes = (n.to_numpy(zero_copy_only=False).astype(np.int64) for n in (n_left, n_right))
+    return pa.array(_possible((a == b).mean(axis=1), *sizes))
 
 
 def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -86,19 +96,20 @@ def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def _compare(rows: list[dict]) -> pa.RecordBatch:
     """Links between members of one bucket block that are in different components.
 
-    Registers choose the pairs worth comparing, in the first band on which they
+    Registers and sizes choose the pairs worth comparing, in the first band on which they
     agree; full shingle sets decide. Components are merged as links are found,
     so a block of ``n`` members writes fewer than ``n`` links.
     """
     sets = shingle_sets(pa.array([r["text"] for r in rows], pa.string()), SHINGLE_WORDS)
     regs = np.stack([hmh.registers(s) for s in sets])
+    sizes = np.array([len(s) for s in sets])
     ids, comps, chunks = (np.array([r[c] for r in rows]) for c in ("rep", "component", "chunk"))
     band, same_chunk = rows[0]["k"], rows[0]["i"] == rows[0]["j"]
     first, second = [], []
     for x in range(len(rows)):
         others = np.flatnonzero((ids > ids[x]) & (comps != comps[x]) & (same_chunk | (chunks != chunks[x])))
         equal = regs[others] == regs[x]
-        near = hmh.similarity(equal.mean(axis=1)) >= MIN_SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN
+        near = _possible(equal.mean(axis=1), sizes[others], sizes[x])
         leads = equal[near].reshape(-1, hmh.BANDS, hmh.ROWS).all(axis=2).argmax(axis=1) == band
         for y in others[near][leads]:
             if comps[y] != comps[x] and _similar(sets[x], sets[y]):
@@ -168,9 +179,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     members = cut_lineage(keys.join(shared, "band").select("band", "k", "rep", "n", "hub"))
 
     stars = members.filter("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
-    likely = (stars.join(nodes.select(F.col("rep").alias("a"), F.col("registers").alias("ra")), "a")
-              .join(nodes.select(F.col("rep").alias("b"), F.col("registers").alias("rb")), "b")
-              .filter(_estimate("ra", "rb") >= MIN_SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN).select("a", "b"))
+    likely = (stars.join(nodes.select(F.col("rep").alias("a"), F.col("registers").alias("ra"), F.col("n").alias("na")), "a")
+              .join(nodes.select(F.col("rep").alias("b"), F.col("registers").alias("rb"), F.col("n").alias("nb")), "b")
+              .filter(_likely("ra", "rb", "na", "nb")).select("a", "b"))
     links = _links(docs, cut_lineage(likely))
     links = links.union(_links_across(docs, members, links))
 

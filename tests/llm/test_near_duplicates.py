@@ -45,6 +45,18 @@ def test_groups_equal_all_pairs(spark, seed):
     assert got == brute_force(rows)
 
 
+def test_short_texts_that_differ_in_the_last_word(spark):
+    rng = random.Random(4)
+    rows = []
+    for words in [11, 17] * 60:
+        text = prose(rng, words, 10**9)
+        changed = text[:-1] if words == 11 else text[:-1] + ["other"]
+        rows += [(len(rows), " ".join(text)), (len(rows) + 1, " ".join(changed))]
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(documents(spark, rows)).collect()}
+    assert got == brute_force(rows)
+    assert sum(kept for _, _, kept in got.values()) == 120
+
+
 def test_repeated_and_null_ids_and_empty_table(spark):
     text = " ".join(prose(random.Random(3), 50))
     rows = near_duplicates(documents(spark, [(5, text), (5, text), (None, text), (9, text)])).collect()
