@@ -18,6 +18,9 @@ from rillet.operators.joins import maybe_broadcast
 from rillet.session import checkpoint_root
 from rillet.sources.tables import read_table
 
+# Shared five-word shingles, in percent, from which two documents count as copies.
+COPIES_FROM_PERCENT = 80
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model does not reject."""
@@ -32,7 +35,7 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates, and all documents that have none."""
-    copies = near_duplicates.near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
+    copies = near_duplicates.near_duplicates(docs, percent=COPIES_FROM_PERCENT).filter(~F.col("kept")).select("doc_id").distinct()
     return docs.join(maybe_broadcast(copies), "doc_id", "left_anti").select(*docs.columns)
 
 

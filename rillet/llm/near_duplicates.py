@@ -8,13 +8,14 @@
    blocks of bounded size, so no link between different texts is lost; a block
    writes only links that join components.
 
-A link between sets as similar as the threshold shares no band with a
-probability of about ``(1 - 0.85**6)**42``, or 2e-9.
+A link between sets as similar as the threshold ``s`` shares no band with a
+probability of about ``(1 - s**6)**42``: 2e-9 at 0.85 and 3e-6 at 0.8.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from rillet.session import cut_lineage
 from rillet.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-MIN_SIMILARITY_PERCENT = 85
+SIMILARITY_PERCENT = 85
 # Estimates between large sets have a standard error of about 0.025; pairs this far below the threshold are
 # not confirmed. Estimates of sets with up to SMALL_SET shingles stray further and rule nothing out.
 ESTIMATE_MARGIN = 0.12
@@ -51,32 +52,36 @@ def _signature(texts: pa.Array) -> pa.Array:
         ["n", "set_key", "registers"])
 
 
-def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= MIN_SIMILARITY_PERCENT * (len(a) + len(b) - both)
+    return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-@F.arrow_udf(T.BooleanType())
-def _confirmed(left: pa.Array, right: pa.Array) -> pa.Array:
-    out = []
-    for i in range(0, len(left), 256):
-        for a, b in zip(shingle_sets(left[i:i + 256], SHINGLE_WORDS), shingle_sets(right[i:i + 256], SHINGLE_WORDS)):
-            out.append(_similar(a, b))
-    return pa.array(out, pa.bool_())
+def _confirmed(percent: int) -> Callable:
+    @F.arrow_udf(T.BooleanType())
+    def confirmed(left: pa.Array, right: pa.Array) -> pa.Array:
+        out = []
+        for i in range(0, len(left), 256):
+            for a, b in zip(shingle_sets(left[i:i + 256], SHINGLE_WORDS), shingle_sets(right[i:i + 256], SHINGLE_WORDS)):
+                out.append(_similar(a, b, percent))
+        return pa.array(out, pa.bool_())
+    return confirmed
 
 
-def _possible(equal_share: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+def _possible(equal_share: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets of these sizes and with this share of equal registers may reach the threshold."""
     smaller, larger = np.minimum(n_a, n_b), np.maximum(n_a, n_b)
-    near = hmh.similarity(equal_share) >= MIN_SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN
-    return (100 * smaller >= MIN_SIMILARITY_PERCENT * larger) & (near | (smaller <= SMALL_SET))
+    near = hmh.similarity(equal_share) >= percent / 100 - ESTIMATE_MARGIN
+    return (100 * smaller >= percent * larger) & (near | (smaller <= SMALL_SET))
 
 
-@F.arrow_udf(T.BooleanType())
-def _likely(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array) -> pa.Array:
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint16).reshape(len(x), hmh.REGISTERS) for x in (left, right))
-    sizes = (n.to_numpy(zero_copy_only=False).astype(np.int64) for n in (n_left, n_right))
-    return pa.array(_possible((a == b).mean(axis=1), *sizes))
+def _likely(percent: int) -> Callable:
+    @F.arrow_udf(T.BooleanType())
+    def likely(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint16).reshape(len(x), hmh.REGISTERS) for x in (left, right))
+        sizes = (n.to_numpy(zero_copy_only=False).astype(np.int64) for n in (n_left, n_right))
+        return pa.array(_possible((a == b).mean(axis=1), *sizes, percent))
+    return likely
 
 
 def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -85,15 +90,15 @@ def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
-def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets reach the threshold."""
     texts = _texts_of(docs, pairs)
     joined = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
               .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return cut_lineage(joined.filter(_confirmed("text_a", "text_b")).select("a", "b"))
+    return cut_lineage(joined.filter(_confirmed(percent)("text_a", "text_b")).select("a", "b"))
 
 
-def _compare(rows: list[dict]) -> pa.RecordBatch:
+def _compare(rows: list[dict], percent: int) -> pa.RecordBatch:
     """Links between members of one bucket block that are in different components.
 
     Registers and sizes choose the pairs worth comparing, in the first band on which they
@@ -109,30 +114,30 @@ def _compare(rows: list[dict]) -> pa.RecordBatch:
     for x in range(len(rows)):
         others = np.flatnonzero((ids > ids[x]) & (comps != comps[x]) & (same_chunk | (chunks != chunks[x])))
         equal = regs[others] == regs[x]
-        near = _possible(equal.mean(axis=1), sizes[others], sizes[x])
+        near = _possible(equal.mean(axis=1), sizes[others], sizes[x], percent)
         leads = equal[near].reshape(-1, hmh.BANDS, hmh.ROWS).all(axis=2).argmax(axis=1) == band
         for y in others[near][leads]:
-            if comps[y] != comps[x] and _similar(sets[x], sets[y]):
+            if comps[y] != comps[x] and _similar(sets[x], sets[y], percent):
                 first.append(ids[x])
                 second.append(ids[y])
                 comps[comps == comps[y]] = comps[x]
     return pa.record_batch([pa.array(first, pa.int64()), pa.array(second, pa.int64())], ["a", "b"])
 
 
-def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _block_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """:func:`_compare` for every run of rows with equal ``(band, i, j)``."""
     rows: list[dict] = []
     for batch in batches:
         for row in batch.to_pylist():
             if rows and (row["band"], row["i"], row["j"]) != (rows[0]["band"], rows[0]["i"], rows[0]["j"]):
-                yield _compare(rows)
+                yield _compare(rows, percent)
                 rows = []
             rows.append(row)
     if rows:
-        yield _compare(rows)
+        yield _compare(rows, percent)
 
 
-def _links_across(docs: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+def _links_across(docs: DataFrame, members: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Links between bucket members that ``links`` leave in different components."""
     found = components(links, "a", "b").select(F.col("node").alias("rep"), "component")
     labelled = cut_lineage(members.join(found, "rep", "left").withColumn("component", F.coalesce("component", "rep")))
@@ -151,14 +156,15 @@ def _links_across(docs: DataFrame, members: DataFrame, links: DataFrame) -> Data
               .select("band", "k", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"),
                       "chunk", "rep", "component", "text"))
     return cut_lineage(blocks.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).repartition("band", "i", "j")
-                       .sortWithinPartitions("band", "i", "j").mapInArrow(_block_links, "a bigint, b bigint"))
+                       .sortWithinPartitions("band", "i", "j").mapInArrow(partial(_block_links, percent=percent), "a bigint, b bigint"))
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                    percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
     Documents are linked when their sets of five-word shingles have a Jaccard
-    similarity of at least 0.85; ``component_id`` is the smallest id reachable
+    similarity of at least ``percent`` / 100; ``component_id`` is the smallest id reachable
     over links, and ``kept`` marks the document that carries it. Texts without
     words (null, empty or blank) link with nothing. Rows that share an id count
     as one document, and all of them are kept or none. Rows with a null id
@@ -181,9 +187,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     stars = members.filter("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
     likely = (stars.join(nodes.select(F.col("rep").alias("a"), F.col("registers").alias("ra"), F.col("n").alias("na")), "a")
               .join(nodes.select(F.col("rep").alias("b"), F.col("registers").alias("rb"), F.col("n").alias("nb")), "b")
-              .filter(_likely("ra", "rb", "na", "nb")).select("a", "b"))
-    links = _links(docs, cut_lineage(likely))
-    links = links.union(_links_across(docs, members, links))
+              .filter(_likely(percent)("ra", "rb", "na", "nb")).select("a", "b"))
+    links = _links(docs, cut_lineage(likely), percent)
+    links = links.union(_links_across(docs, members, links, percent))
 
     found = components(links, "a", "b").select(F.col("node").alias("rep"), "component")
     named = classes.join(found, "rep", "left").select("set_key", F.coalesce("component", "rep").alias("component"))

@@ -1,7 +1,9 @@
 """The corpus pipeline from documents to sequences."""
 
 import corpus_pipeline
+from rillet.llm.near_duplicates import near_duplicates
 from rillet.sources.tables import read_table
+from tests.llm.rows import documents
 
 
 def test_stages_keep_the_columns_and_take_effect(spark, sf_small, odd_dir):
@@ -13,3 +15,11 @@ def test_stages_keep_the_columns_and_take_effect(spark, sf_small, odd_dir):
     assert 0.3 * before < docs.count() < before
     placed = corpus_pipeline.run(spark, sf_small)
     assert placed.filter("offset IS NULL OR offset + length > 2048").count() == 0 < placed.count()
+
+
+def test_copies_with_four_fifths_of_their_shingles_shared_are_dropped(spark, odd_dir):
+    words = [f"w{i}" for i in range(104)]
+    texts = [" ".join(words), " ".join(words[:86])]  # 82 of 100 shingles
+    docs = documents(spark, texts + [" ".join(words[:70])])  # 66 of 82
+    assert [r.doc_id for r in corpus_pipeline.keep_one_per_group(spark, docs, odd_dir).collect()] == [0]
+    assert near_duplicates(docs).filter("kept").count() == 3
