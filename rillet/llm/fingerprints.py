@@ -1,10 +1,8 @@
-"""Document fingerprints: every shingle hash below a fixed threshold, in SQL functions only.
+"""Document fingerprints: the hashes of all distinct shingles, in SQL functions only.
 
-Keeping a fixed fraction of all hashes, rather than a fixed number, makes the
-sketch grow with the text: sketches of parts merge into that of the whole, and the
-share of a short text that a long one contains can be estimated. A text none of
-whose hashes is kept is represented by its smallest one, so only texts without
-words have an empty sketch.
+No hash is left out, so similarity and containment hold for texts of any length,
+from a few words on, and fingerprints of parts merge into that of the whole. Only
+texts without words have an empty sketch.
 """
 
 from __future__ import annotations
@@ -17,13 +15,10 @@ from rillet.session import cut_lineage
 from rillet.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-# One hash in KEEP_ONE_IN is kept.
-KEEP_ONE_IN = 8
-_LIMIT = -(1 << 63) + (1 << 64) // KEEP_ONE_IN
 
 
 def sketch(text: str) -> Column:
-    """Sorted distinct kept hashes of the five-word shingles of a text column (A-Z and a-z differ).
+    """Sorted distinct hashes of the five-word shingles of a text column (A-Z and a-z differ).
 
     A text of fewer words is one shingle; null counts as empty.
     """
@@ -31,8 +26,7 @@ def sketch(text: str) -> Column:
     parts = ", ".join(f"get(ws, i + {k})" for k in range(SHINGLE_WORDS))
     hashes = (f"transform(array({words}), ws -> if(size(ws) = 0, array(), "
               f"transform(sequence(0, greatest(size(ws) - {SHINGLE_WORDS}, 0)), i -> xxhash64({parts}))))[0]")
-    return F.expr(f"transform(array({hashes}), hs -> array_sort(array_distinct(if("
-                  f"exists(hs, h -> h < {_LIMIT}), filter(hs, h -> h < {_LIMIT}), slice(array_sort(hs), 1, 1)))))[0]")
+    return F.expr(f"sort_array(array_distinct({hashes}))")
 
 
 def fingerprint(kept: str) -> Column:
@@ -41,14 +35,14 @@ def fingerprint(kept: str) -> Column:
 
 
 def likeness(a: str, b: str) -> Column:
-    """Estimated Jaccard similarity of two sketch columns; 1 for two texts without words."""
+    """Jaccard similarity of the texts of two sketch columns; 1 for two texts without words."""
     both = F.size(F.array_intersect(a, b))
     union = F.size(a) + F.size(b) - both
     return F.when(union == 0, 1.0).otherwise(both / union)
 
 
 def containment(a: str, b: str) -> Column:
-    """Estimated share of the smaller text's shingles that the other one contains; 0 where one has no words."""
+    """Share of the smaller text's shingles that the other one contains; 0 where one has no words."""
     return F.coalesce(F.size(F.array_intersect(a, b)) / F.nullif(F.least(F.size(a), F.size(b)), F.lit(0)), F.lit(0.0))
 
 
@@ -75,7 +69,7 @@ def fingerprint_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     The next document has the next smaller id (ids without value come last), and
     the last one is followed by the first. ``near_edited`` and ``near_next``
-    estimate how alike the text is to its edited form and to the next document,
+    state how alike the text is to its edited form and to the next document,
     ``contains_next`` how much of the shorter of the two the other contains.
     Repeated rows of a document take one place in this order and give equal rows.
     """
@@ -83,15 +77,15 @@ def fingerprint_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
              .withColumn("key", F.xxhash64("doc_id", "text")))
     keys = texts.select("doc_id", "key", F.length("text").alias("n_chars")).distinct()
     linked = cut_lineage(next_keys(keys, ["doc_id", "key"]))
-    # Every document hands its sketch and the start that is asked of it to the one before it.
-    asked = linked.select(F.col("next.key").alias("key"), F.col("key").alias("to"),
-                          F.floor(F.col("n_chars") / 3).cast("int").alias("asked"))
-    own = texts.withColumn("kept", sketch("text")).join(maybe_broadcast(cut_lineage(asked)), "key")
-    given = (own.select(F.col("to").alias("key"), F.expr("left(text, asked)").alias("start"), F.col("kept").alias("next_kept"))
-             .dropDuplicates(["key"]))
-    joined = own.drop("to", "asked").join(given, "key").withColumn("n_chars", F.length("text").cast("bigint"))
-    edited = joined.withColumn("edited", F.expr("concat(left(text, cast(n_chars - floor(n_chars / 3) as int)), start)"))
-    edited = edited.withColumn("edited_kept", sketch("edited"))
+    # Every document hands its text to the one before it: texts take less room in a shuffle than their sketches.
+    asked = linked.select(F.col("next.key").alias("key"), F.col("key").alias("to"))
+    given = (texts.join(maybe_broadcast(cut_lineage(asked)), "key")
+             .select(F.col("to").alias("key"), F.col("text").alias("following")).dropDuplicates(["key"]))
+    joined = texts.join(given, "key").withColumn("n_chars", F.length("text").cast("bigint"))
+    edited = joined.withColumn("edited", F.expr("concat(left(text, cast(n_chars - floor(n_chars / 3) as int)), "
+                                                "left(following, cast(floor(n_chars / 3) as int)))"))
+    edited = (edited.withColumn("kept", sketch("text")).withColumn("edited_kept", sketch("edited"))
+              .withColumn("next_kept", sketch("following")))
     return edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                          fingerprint("kept").alias("fingerprint"), fingerprint("edited_kept").alias("edited_fingerprint"),
                          likeness("kept", "edited_kept").alias("near_edited"), likeness("kept", "next_kept").alias("near_next"),

@@ -1,4 +1,4 @@
-"""Fingerprints: edited texts exactly, similarity estimates against full shingle sets."""
+"""Fingerprints: edited texts, and similarity and containment against full shingle sets."""
 
 import hashlib
 import random
@@ -14,9 +14,9 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
-def test_edited_texts_and_estimates(spark):
+def test_edited_texts_and_similarity(spark):
     rng = random.Random(8)
-    texts = [None, "", "é", "two words"] + [" ".join(prose(rng, rng.choice([3, 200, 2000]))) for _ in range(40)]
+    texts = [None, "", "é", "two words"] + [" ".join(prose(rng, rng.choice([3, 10, 15, 30, 100, 200, 2000]))) for _ in range(40)]
     rows = [(3 * i, t) for i, t in enumerate(texts)] + [(1000, texts[-1])]
     got = {r.doc_id: r for r in fingerprint_report(documents(spark, rows).withColumnRenamed("lang", "key")).collect()}
     order = sorted(rows, reverse=True)
@@ -27,8 +27,7 @@ def test_edited_texts_and_estimates(spark):
         assert row.n_chars == len(text)
         assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         a, b = shingles(text), shingles(edited)
-        if len(a) > 1000:
-            assert row.near_edited == pytest.approx(len(a & b) / len(a | b), abs=0.12)
+        assert row.near_edited == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
     assert got[1000].fingerprint == got[3 * (len(texts) - 1)].fingerprint and got[1000].near_next == 1
 
 
