@@ -6,13 +6,15 @@ fifths of them a second time; the block at the border is drawn in part, so the
 words taken meet the target to within half a document. The draws are spread over
 output shards by a splitting tree: at each node the draws of every source are
 divided between the two halves by a multivariate hypergeometric sample, which
-keeps the quotas exact. A shard then takes its sources' next blocks in permuted
+keeps the quotas exact. Nodes hold only the sources that have draws in them, and
+Spark tasks split them, several levels at a time. A shard then takes its sources' next blocks in permuted
 order and shuffles their documents.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_WORDS = 1 << 22
 SHARD_DRAWS = 16
+# Levels of the splitting tree that one task goes down from its node.
+SPLIT_LEVELS = 8
 SEED = 20260302
 
 
@@ -57,13 +61,38 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return ranked.select("source", "source_size", F.when(F.col("_full"), F.col("_cap")).otherwise(shared).alias("target"))
 
 
-def shard_quotas(draws: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
-    """A ``(shards, sources)`` table of draws per shard with the given column sums and even row sums."""
-    if shards == 1:
-        return draws[None, :]
-    left = shards // 2
-    part = rng.multivariate_hypergeometric(draws, int(draws.sum()) * left // shards, method="marginals")
-    return np.vstack([shard_quotas(part, left, rng), shard_quotas(draws - part, shards - left, rng)])
+def split_node(node: pa.Table) -> pa.Table:
+    """Divide a node (``_source, first, shards, draws``) into nodes ``SPLIT_LEVELS`` further down, or single shards.
+
+    ``first`` is the node's first shard. Every split is seeded by its place in the tree.
+    """
+    node = node.sort_by("_source")
+    parts = []
+
+    def split(first: int, shards: int, rows: np.ndarray, draws: np.ndarray, levels: int) -> None:
+        if shards == 1 or levels == 0:
+            parts.append(pa.table({"_source": node["_source"].take(pa.array(rows)), "first": np.full(len(rows), first),
+                                   "shards": np.full(len(rows), shards), "draws": draws}))
+            return
+        left = shards // 2
+        rng = np.random.default_rng([SEED, first, shards])
+        part = rng.multivariate_hypergeometric(draws, int(draws.sum()) * left // shards, method="marginals")
+        for start, size, share in (first, left, part), (first + left, shards - left, draws - part):
+            some = share > 0
+            split(start, size, rows[some], share[some], levels - 1)
+
+    split(node["first"][0].as_py(), node["shards"][0].as_py(), np.arange(len(node)), node["draws"].to_numpy(), SPLIT_LEVELS)
+    return pa.concat_tables(parts)
+
+
+def shard_quotas(draws: DataFrame, shards: int) -> DataFrame:
+    """``_source, shard, draws`` for all non-zero quotas: ``draws`` (_source, draws) spread evenly over the shards."""
+    nodes = draws.select("_source", F.lit(0).cast("bigint").alias("first"), F.lit(shards).cast("bigint").alias("shards"), "draws")
+    while shards > 1:
+        nodes = nodes.groupBy("first", "shards").applyInArrow(
+            split_node, "_source string, first bigint, shards bigint, draws bigint")
+        shards = -(-shards // (1 << SPLIT_LEVELS))
+    return nodes.select("_source", F.col("first").cast("int").alias("shard"), "draws")
 
 
 def _draws(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -94,15 +123,10 @@ def _draws(rows: DataFrame, sources: DataFrame) -> DataFrame:
              .withColumn("slot", F.row_number().over(Window.partitionBy("_source").orderBy(
                  F.xxhash64(F.lit(SEED + 1), "_source", "_block", "repeat"), "_block", "repeat"))))
     drawn = cut_lineage(drawn)
-    counts = drawn.groupBy("_source").count().orderBy("_source").collect()  # one number per source
-    spark = rows.sparkSession
-    shards = max(1, sum(r["count"] for r in counts) // SHARD_DRAWS)
-    quotas = shard_quotas(np.array([r["count"] for r in counts], dtype=np.int64), shards, np.random.default_rng(SEED))
-    ends = quotas.cumsum(axis=0)
-    ranges = [(r["_source"], s, int(ends[s, i] - quotas[s, i]) + 1, int(ends[s, i]))
-              for i, r in enumerate(counts) for s in np.flatnonzero(quotas[:, i]).tolist()]
-    slots = (spark.createDataFrame(ranges, "_source string, shard int, lo int, hi int")
-             .select("_source", "shard", F.explode(F.sequence("lo", "hi")).alias("slot")))
+    quotas = shard_quotas(drawn.groupBy("_source").agg(F.count("*").alias("draws")), max(1, drawn.count() // SHARD_DRAWS))
+    last = F.sum("draws").over(Window.partitionBy("_source").orderBy("shard"))
+    slots = (quotas.withColumn("_hi", last.cast("int")).withColumn("_lo", (F.col("_hi") - F.col("draws") + 1).cast("int"))
+             .select("_source", "shard", F.explode(F.sequence("_lo", "_hi")).alias("slot")))
     return (drawn.join(slots, ["_source", "slot"]).groupBy("_source", "_block")
             .agg(F.sort_array(F.collect_list(F.struct("repeat", "shard", "last"))).alias("_draws")))
 
