@@ -24,14 +24,14 @@ _ENDING = re.compile(r"(.*[A-Za-zÀ-ÖØ-öø-ÿ])([!-/:-@\[-`{-~]+)", re.DOTALL
 _WORD = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
 
 
-def _byte_alphabet() -> dict[int, str]:
+def byte_alphabet() -> dict[int, str]:
     """Byte-level vocabularies write printable Latin-1 bytes as they are and shift the others past 255."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-_ALPHABET = _byte_alphabet()
+_ALPHABET = byte_alphabet()
 
 
 class _Chunks(dict):
