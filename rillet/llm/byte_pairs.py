@@ -30,20 +30,24 @@ TOKENIZER = "byte_bpe_50k.json"
 # Words up to this many bytes are merged in the plain array.
 SHORT_WORD = 64
 # Texts are encoded in parts of about this many characters, which bounds the list of words.
-PART_CHARS = 1 << 20
-# Chunks of text (a word with the punctuation beside it) whose ids a Python worker keeps.
-MAX_CHUNKS = 400_000
+PART_CHARS = 1 << 21
+# Words whose ids a Python worker keeps, before those not used again go.
+MAX_WORDS = 400_000
 
 # The word pattern that byte-level vocabularies of this kind are trained with.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same for texts of Latin-1 characters alone, with its classes written out: the standard module is twice as fast.
+_BLANK, _LETTER, _NUMBER = "\t-\r \x85\xa0", "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾"
+LATIN_WORDS = re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^{_BLANK}{_LETTER}{_NUMBER}]+"
+                         f"|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
+_WIDE = re.compile("[^\0-\xff]")
 # A blank before a solid character always opens a word, so text can be cut there.
 _CUT = re.compile(r" (?=\S)")
-_WIDE_BLANK = re.compile(r" (?!\S)")
 _NO_RANK = 1 << 40
 
 
 class BytePairs:
-    """Encoder and decoder of one tokenizer file, with the ids of chunks of text that came before."""
+    """Encoder and decoder of one tokenizer file, with the ids of words that came before."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -69,7 +73,8 @@ class BytePairs:
         self.rank_of = dict(zip(pairs.tolist(), range(len(pairs))))
         self.order = np.argsort(pairs)
         self.pairs = pairs[self.order]
-        self.chunks: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = left * self.width + right
@@ -85,8 +90,9 @@ class BytePairs:
             at = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(numbers), dtype=np.int64)
             least = ranks[np.arange(len(numbers)), at] if ranks.shape[1] else np.full(len(numbers), _NO_RANK)
             ended = least == _NO_RANK
-            for number, ids in zip(numbers[ended].tolist(), parts[ended].astype("<u4")):
-                done[number] = ids.tobytes()
+            size, packed = 4 * parts.shape[1], parts[ended].astype("<u4").tobytes()
+            for row, number in enumerate(numbers[ended].tolist()):
+                done[number] = packed[row * size:(row + 1) * size]
             numbers, parts, ranks, at, least = (x[~ended] for x in (numbers, parts, ranks, at, least))
             rows = np.arange(len(numbers))
             if not len(rows):
@@ -128,31 +134,24 @@ class BytePairs:
                         heapq.heappush(heap, ranks[left] * size + left)
         return array("I", [part for part in parts if part >= 0]).tobytes()
 
-    def _learn(self, chunks: set[str]) -> None:
-        """Keep the ids of new ``chunks``."""
-        split = {chunk: [word.encode() for word in WORDS.findall(chunk)] for chunk in chunks}
-        by_length: dict[int, set[bytes]] = {}
-        for words in split.values():
-            for word in words:
-                by_length.setdefault(len(word), set()).add(word)
-        ids: dict[bytes, bytes] = {}
-        for length, words in by_length.items():
-            words = list(words)
-            ids.update(zip(words, self._short_words(words) if length <= SHORT_WORD else map(self._long_word, words)))
-        for chunk, words in split.items():
-            self.chunks[chunk] = ids[words[0]] if len(words) == 1 else b"".join([ids[word] for word in words])
+    def _learn(self, words: set[str]) -> None:
+        """Keep the ids of new ``words``."""
+        again = words & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        by_length: dict[int, list[str]] = {}
+        for word in words - again:
+            by_length.setdefault(len(word.encode()), []).append(word)
+        for length, same in by_length.items():
+            raw = [word.encode() for word in same]
+            self.known.update(zip(same, self._short_words(raw) if length <= SHORT_WORD else map(self._long_word, raw)))
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         """Ids of texts without added tokens."""
-        split = []
-        for text in texts:
-            first, *rest = _CUT.split(text) if _WIDE_BLANK.search(text) else text.split(" ")
-            # Only the first chunk may stand at the start of the text, without a blank.
-            split.append([first, *[" " + chunk for chunk in rest]])
-        if len(self.chunks) > MAX_CHUNKS:
-            self.chunks.clear()
-        self._learn(set().union(*split).difference(self.chunks))
-        return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
+        split = [(WORDS if _WIDE.search(text) else LATIN_WORDS).findall(text) for text in texts]
+        if len(self.known) > MAX_WORDS:
+            self.older, self.known = self.known, {}
+        self._learn(set().union(*split).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _pieces(self, text: str) -> Iterator[str | bytes]:
         """A text in parts of bounded length, cut where a word starts, and the ids of added tokens between them."""

@@ -45,10 +45,16 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each span of ``data``, with A-Z lower-cased."""
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_CODE[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a block in order, and each text's first word's index (plus the end)."""
-    size = 1 << max(20, int(len(data)).bit_length())
-    up, down = _powers(size)
     solid = ~_BLANK[data]
     edge = np.empty(len(data) + 1, dtype=bool)
     edge[:-1] = solid
@@ -62,9 +68,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     last = solid & ~edge[1:]
     last[cuts - 1] = solid[cuts - 1]
     ends = np.flatnonzero(last) + 1
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_CODE[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
