@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.llm.shingles import mix, span_hashes
 from rillet.session import cut_lineage
@@ -32,7 +33,7 @@ from rillet.sources.tables import read_table
 LONGEST, LEAST_COUNT, BEST = 5, 100, 2000
 MAX_RANKED = 1 << 20
 # Bytes of text that are split and counted together; a tile's side, and the pairs that make it a dense one.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 2_000_000
 TILE_BITS, DENSE_PAIRS = 9, 1 << 15
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -61,11 +62,10 @@ class Ranks(NamedTuple):
     whole: bool
 
     def of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rank of every id (-1: rare) and the id of every rank; unranked ids that may be frequent get ranks at the end."""
+        """The rank of every id (-1: rare) and the name of every rank: itself, or the id of one given to an unranked id at the end."""
         at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
         ranks = np.where(self.ids[at] == ids, self.ranks[at], -1)
-        named = np.empty_like(self.ids)
-        named[self.ranks] = self.ids
+        named = np.arange(len(self.ids), dtype=np.uint64)
         if not self.whole:
             others, number = np.unique(ids[ranks < 0], return_inverse=True)
             ranks[ranks < 0] = len(named) + number
@@ -120,7 +120,10 @@ def count_cells(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def count_pairs(words: Words, tables: list[Ranks]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``left, right, count`` of the phrases one word longer than those of the last of ``tables``."""
+    """``left, right, count`` of the phrases one word longer than those of the last of ``tables``.
+
+    Ranked parts are named by their rank, which takes far less room in a shuffle than their id.
+    """
     ids, usable = words.ids, np.ones(len(words.ids), dtype=bool)
     for extra, table in enumerate(tables):
         if extra:
@@ -162,12 +165,21 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(np.append(counts, len(words.ids)))], ["lang", "word", "id", "count"])
 
 
-def _ranked(table: DataFrame, most: int) -> Ranks:
-    """The ``most`` frequent ids of ``table``."""
-    top = table.select("id", "count").orderBy(F.desc("count"), "id").limit(most + 1).select("id").toArrow()
-    ids = top["id"].to_numpy().view(np.uint64)[:most]
+@F.arrow_udf(T.LongType())
+def _joined(left: pa.Array, right: pa.Array) -> pa.Array:
+    return _signed(joined(left.to_numpy().view(np.uint64), right.to_numpy().view(np.uint64)))
+
+
+def _ranked(table: DataFrame, most: int) -> tuple[DataFrame, Ranks]:
+    """``table`` with ``name``, the rank of its ``most`` frequent rows and the id of others, and the ranks for tasks."""
+    best = [F.desc("count"), F.asc("id")]
+    top = table.select("id", "count").orderBy(*best).limit(most)
+    place = F.row_number().over(Window.orderBy(*best)) - 1  # at most ``most`` rows
+    top = cut_lineage(top.select("id", place.cast("bigint").alias("place")))
+    ids = top.orderBy("place").select("id").toArrow()["id"].to_numpy().view(np.uint64)
     order = np.argsort(ids)
-    return Ranks(ids[order], order, top.num_rows <= most)
+    named = table.join(top, "id", "left").withColumn("name", F.coalesce("place", "id")).drop("place")
+    return named, Ranks(ids[order], order, table.count() <= most)
 
 
 def lowest_cut() -> Column:
@@ -205,27 +217,27 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", *, lon
         for _, words in _by_lang(batches, longest):
             if len(words.ids) > len(tables):
                 left, right, counts = count_pairs(words, tables)
-                yield pa.record_batch([_signed(joined(left, right)), _signed(left), _signed(right), pa.array(counts)],
-                                      ["id", "left", "right", "count"])
+                yield pa.record_batch([_signed(left), _signed(right), pa.array(counts)], ["left", "right", "count"])
 
     while len(levels) < longest - 1:
-        tables.append(_ranked(shorter, max_ranked))
+        named, ranks = _ranked(shorter, max_ranked)
+        tables.append(ranks)
         if not len(tables[-1].ids):
             break
-        pairs = (texts.mapInArrow(pair_counts, "id bigint, left bigint, right bigint, count bigint")
-                 .groupBy("id", "left", "right").agg(F.sum("count").alias("count")).filter(F.col("count") >= least))
-        left = shorter.select(F.col("id").alias("left"), "lang", "phrase", "heads")
-        right = shorter.select(F.col("id").alias("right"), "last", "tails")
+        pairs = (texts.mapInArrow(pair_counts, "left bigint, right bigint, count bigint")
+                 .groupBy("left", "right").agg(F.sum("count").alias("count")).filter(F.col("count") >= least))
+        left = named.select(F.col("name").alias("left"), F.col("id").alias("left_id"), "lang", "phrase", "heads")
+        right = named.select(F.col("name").alias("right"), F.col("id").alias("right_id"), "last", "tails")
         shorter = cut_lineage(
             pairs.join(left, "left").join(right, "right")
-            .select("id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "count",
-                    F.concat("heads", here).alias("heads"), F.concat("tails", here).alias("tails"), "left", "right"))
+            .select(_joined("left_id", "right_id").alias("id"), "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "count",
+                    F.concat("heads", here).alias("heads"), F.concat("tails", here).alias("tails"), "left_id", "right_id"))
         levels.append(shorter)
 
     kept = []
     for phrases, longer in zip(levels, [*levels[1:], None]):
         if longer is not None:
-            inside = (longer.select(F.explode(F.array("left", "right")).alias("id"), F.col("count").alias("within"))
+            inside = (longer.select(F.explode(F.array("left_id", "right_id")).alias("id"), F.col("count").alias("within"))
                       .groupBy("id").agg(F.max("within").alias("within")))
             phrases = phrases.join(inside, "id", "left").filter("within IS NULL OR within < count")
         kept.append(phrases.select("lang", "phrase", "count", "heads", "tails"))
