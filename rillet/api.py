@@ -11,6 +11,7 @@ Durations are strings such as ``"5 seconds"`` or ``"250 milliseconds"``.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 
 import pandas as pd
@@ -21,6 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from .functions import labels, parse
 from .operators import batches as _batches
 from .operators import joins as _joins
+from .operators.pairwise import fold_groups
+from .operators.pairwise import running_combine as _running_combine
 from .operators.scan import Agg, row_number, running
 from .operators.sessions import Partial, gap_sessions, idle_reset_sum
 from .functions.render import tuple_text
@@ -29,6 +32,8 @@ from .sinks import upserts as _upserts
 from .sources import text as _sources
 from .streaming import jobs as _jobs
 from .streaming import late as _late
+from .streaming.keyed import (clock_session_stream, combine_stream, gap_session_stream, idle_reset_stream,
+                              subkey_count_stream, window_keep_stream)
 from .streaming.state import count_batch_stream, running_stats_stream
 
 # --- durations -------------------------------------------------------------------
@@ -138,16 +143,22 @@ def join_inner(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return _joins.equi_join(left, right, on, "inner")
 
 
+def _outer_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Tables are joined so that a hot key of ``right`` can be split over tasks; streams by Spark's own join."""
+    join = _joins.equi_join if left.isStreaming or right.isStreaming else _joins.join_one_to_many
+    return join(left, right, on, how)
+
+
 def join_left(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    return _joins.equi_join(left, right, on, "left")
+    return _outer_join(left, right, on, "left")
 
 
 def join_right(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    return _joins.equi_join(left, right, on, "right")
+    return _outer_join(left, right, on, "right")
 
 
 def join_full(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    return _joins.equi_join(left, right, on, "full")
+    return _outer_join(left, right, on, "full")
 
 
 def exclude(df: DataFrame, blocked: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -225,15 +236,42 @@ def running_max_by(df: DataFrame, keys: Sequence[str], value: str, order: str, o
     return _running_by(df, keys, value, order, other, "max_by", **layout)
 
 
+_PAIRWISE = {"sum": operator.add, "count": operator.add, "min": min, "max": max}
+
+
 def running_reduce(df: DataFrame, keys: Sequence[str], order: str, aggs: Mapping[str, tuple[str, str]],
                    **layout) -> DataFrame:
-    """Field-wise running reduce: ``aggs`` maps an output name to ``(kind, column)``, kind sum/min/max/count."""
+    """Field-wise running reduce: ``aggs`` maps an output name to ``(kind, column)``, kind sum/min/max/count.
+
+    For any other function of two records see :func:`running_combine`.
+    """
+    if df.isStreaming:
+        fields = {name: F.col(col).isNotNull().cast("bigint") if kind == "count" else
+                  F.col(col).cast("bigint") if kind == "sum" else F.col(col) for name, (kind, col) in aggs.items()}
+        steps = [_PAIRWISE[kind] for kind, _ in aggs.values()]
+
+        def combine(a: tuple, b: tuple) -> tuple:
+            return tuple(y if x is None else x if y is None else step(x, y) for step, x, y in zip(steps, a, b))
+
+        return combine_stream(df, keys, order, fields, combine)
     specs = [Agg(name, "sum" if kind == "count" else kind,
                  F.when(F.col(col).isNotNull(), 1).otherwise(0).cast("bigint") if kind == "count"
                  else F.col(col)) for name, (kind, col) in aggs.items()]
     return running(df, list(keys), [order], specs, **layout)
 
 
+def running_combine(df: DataFrame, keys: Sequence[str], order: str, fields: Mapping[str, Column],
+                    combine: Callable[[tuple, tuple], tuple], width: int | None = None) -> DataFrame:
+    """Running reduce with any associative function of two records, the earlier first.
+
+    ``fields`` states a row's own record; the result holds, for every row, its key's records so far
+    combined. Functions that :func:`running_reduce` can state run faster there.
+    """
+    if df.isStreaming:
+        return combine_stream(df, keys, order, fields, combine)
+    return _running_combine(df, keys, order, fields, combine, width)
+
+
 def running_avg(df: DataFrame, keys: Sequence[str], value: str, order: str, name: str = "average",
                 **layout) -> DataFrame:
     """Per row: the key's average of ``value`` so far (nulls skipped), as a double."""
@@ -340,21 +378,32 @@ def sliding_processing(df: DataFrame, keys: Sequence[str], size: str, slide: str
 
 def session_processing(df: DataFrame, keys: Sequence[str], gap: str, partials: Sequence[tuple[str, str, str]],
                        arrival: str | None = None) -> DataFrame:
-    """Keyed sessions of processing time; ``arrival`` replays recorded arrival times."""
+    """Keyed sessions of processing time; ``arrival`` replays recorded arrival times.
+
+    On a stream a timer closes a session of the machine clock; a recorded ``arrival`` needs a watermark.
+    """
+    if df.isStreaming:
+        gap_us = duration_micros(gap)
+        return (gap_session_stream(df, keys, arrival, _us(arrival) + F.lit(gap_us), partials) if arrival
+                else clock_session_stream(df, keys, -(-gap_us // 1000), partials))
     rows, ts = _arrival(df, arrival)
     return session_event(rows, ts, gap, partials, keys)
 
 
 def cumulative_every_n(df: DataFrame, keys: Sequence[str], n: int, value: str, order: str, **layout) -> DataFrame:
-    """Each time a key's row count reaches a multiple of ``n``: the average and count so far (never reset)."""
+    """Each time a key's row count reaches a multiple of ``n``: the average and count so far (never reset).
+
+    Nulls count as rows and are left out of the average.
+    """
     if df.isStreaming:
         stats = running_stats_stream(df, list(keys), order, value).filter(F.col("running_count") % n == 0)
-        return stats.select(*keys, order, (F.col("running_sum").cast("double") / F.col("running_count")).alias("average"),
+        return stats.select(*keys, order, (F.col("running_sum").cast("double") / F.col("value_count")).alias("average"),
                             F.col("running_count").alias("count"))
     scanned = running(df, list(keys), [order], [Agg("count", "sum", F.lit(1).cast("bigint")),
+                                                 Agg("_n", "sum", F.col(value).isNotNull().cast("bigint")),
                                                  Agg("_s", "sum", F.col(value).cast("bigint"))], **layout)
-    return (scanned.filter(F.col("count") % n == 0)
-            .select(*keys, order, (F.col("_s").cast("double") / F.col("count")).alias("average"), "count"))
+    average = F.col("_s").cast("double") / F.nullif("_n", F.lit(0))
+    return scanned.filter(F.col("count") % n == 0).select(*keys, order, average.alias("average"), "count")
 
 
 # --- count batches --------------------------------------------------------------------------
@@ -370,13 +419,13 @@ def count_batch_reduce(df: DataFrame, keys: Sequence[str], value: str, n: int, o
                        kinds: Sequence[str] = ("sum", "min", "max", "count", "avg"), **layout) -> DataFrame:
     """Per key and completed batch of ``n`` rows: any of sum, min, max, count and avg of ``value``."""
     funcs = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count, "avg": F.avg}
+    names = {k: "value_count" if k == "count" else f"{k}_value" for k in kinds}
     if df.isStreaming:
         out = count_batch_stream(df, list(keys), order, value, n)
-        cols = {"sum": "sum_value", "min": "min_value", "max": "max_value", "count": "value_count"}
-        extra = [(F.col("sum_value") / F.col("value_count")).alias("avg_value")] if "avg" in kinds else []
-        return out.select(*keys, "batch_no", *[cols[k] for k in kinds if k in cols], *extra)
+        average = (F.col("sum_value") / F.col("value_count")).alias("avg_value")
+        return out.select(*keys, "batch_no", *[average if k == "avg" else names[k] for k in kinds])
     return _batches.count_batches(df, list(keys), [order], n,
-                                  [funcs[k](value).alias(f"{k}_value") for k in kinds], **layout)
+                                  [funcs[k](value).alias(names[k]) for k in kinds], **layout)
 
 
 def count_batch_list(df: DataFrame, keys: Sequence[str], value: str, n: int, order: str, **layout) -> DataFrame:
@@ -445,11 +494,16 @@ def flag_late_by_marker(df: DataFrame, ts: str, marker: str, order: str, **layou
 
 def session_dynamic_gap(df: DataFrame, ts: str, gap_col: str, min_gap: str,
                         partials: Sequence[tuple[str, str, str]], keys: Sequence[str] = ()) -> DataFrame:
-    """Sessions where each row extends its session by its own gap (``gap_col`` in seconds, at least ``min_gap``)."""
+    """Sessions where each row extends its session by its own gap (``gap_col`` in seconds, at least ``min_gap``).
+
+    A stream needs a watermark and emits a session once that has passed its end.
+    """
     specs = [Partial(n, "sum" if k == "count" else k,
                      F.when(F.col(c).isNotNull(), 1).otherwise(0).cast("bigint") if k == "count" else F.col(c))
              for n, k, c in partials]
     reach = _us(ts) + (F.col(gap_col) * F.lit(1_000_000)).cast("bigint")
+    if df.isStreaming:
+        return gap_session_stream(df, keys, ts, reach, partials)
     sessions = gap_sessions(df, list(keys), _us(ts), reach, duration_micros(min_gap), specs)
     return sessions.select(*keys, F.timestamp_micros("session_start").alias("window_start"),
                            F.timestamp_micros("session_reach").alias("window_end"), *[p.name for p in specs])
@@ -460,7 +514,17 @@ def _with_window(df: DataFrame, ts: str, size: str) -> DataFrame:
     return df.withColumn("window_start", F.timestamp_micros(_us(ts) - F.pmod(_us(ts), F.lit(size_us))))
 
 
-def window_fold(df: DataFrame, ts: str, size: str, value: str, order: str, keys: Sequence[str] = (),
+def window_fold(df: DataFrame, ts: str, size: str, value: str, order: str, zero: object,
+                step: Callable[[object, object], object], result: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Each window's values folded in ``order``: ``zero`` taken through ``step(so_far, value)``.
+
+    ``result`` defines the result column, such as ``"trail STRING"``; its type may differ from the value's. Each
+    window is one task, so this suits windows of bounded size.
+    """
+    return fold_groups(_with_window(df, ts, size), [*keys, "window_start"], order, value, zero, step, result)
+
+
+def window_rows(df: DataFrame, ts: str, size: str, value: str, order: str, keys: Sequence[str] = (),
                 **layout) -> DataFrame:
     """Each window's values in ``order``, as rows with their ``position`` in the window's list."""
     rows = _with_window(df, ts, size)
@@ -473,7 +537,7 @@ def window_value_list(df: DataFrame, ts: str, size: str, value: str, order: str,
     """Each window's values as one list in ``order``, built with a map-side partial ``collect_list``.
 
     A window's list must fit in one row; for windows of any density use
-    :func:`window_fold`, which returns the same content in long form.
+    :func:`window_rows`, which returns the same content in long form.
     """
     rows = _with_window(df, ts, size)
     return rows.groupBy(*keys, "window_start").agg(_batches.ordered_values(order, F.col(value)).alias("values"))
@@ -486,9 +550,8 @@ def window_apply(df: DataFrame, ts: str, size: str, fn: Callable[[pd.DataFrame],
     ``fn`` gets one window as a pandas DataFrame holding the input columns plus
     ``window_start`` and ``window_end`` (the same in every row) and returns rows
     of ``schema``. Windows run in parallel through Arrow batches, but each
-    window is one call in one task, so this suits windows of bounded size; for
-    folds that Spark can express, :func:`window_fold` and the evictors spread a
-    window over many tasks.
+    window is one call in one task, so this suits windows of bounded size;
+    :func:`window_rows` and the evictors spread a window over many tasks.
     """
     rows = _with_window(df, ts, size).withColumn(
         "window_end", F.timestamp_micros(_us("window_start") + F.lit(duration_micros(size))))
@@ -509,7 +572,12 @@ def window_every_n(df: DataFrame, ts: str, size: str, n: int, value: str, order:
 
 def window_keep_last(df: DataFrame, ts: str, size: str, n: int, value: str, order: str,
                      keys: Sequence[str] = ()) -> DataFrame:
-    """Per window, the sum and count of the ``n`` rows last in ``order`` (a count evictor)."""
+    """Per window, the sum and count of the ``n`` rows last in ``order`` (a count evictor).
+
+    A stream needs a watermark, which closes the windows, and leaves out null values; the other evictors do so too.
+    """
+    if df.isStreaming:
+        return window_keep_stream(df, ts, duration_micros(size), value, order, "last", n, keys)
     rows = _with_window(df, ts, size).withColumn("_blk", F.floor(F.col(order) / F.lit(1 << 18)))
     group = [*keys, "window_start"]
     local = Window.partitionBy(*group, "_blk").orderBy(F.col(order).desc())
@@ -525,6 +593,8 @@ def window_keep_near(df: DataFrame, ts: str, size: str, value: str, threshold: f
 
     A difference of exactly ``threshold`` is evicted; the last row is always kept.
     """
+    if df.isStreaming:
+        return window_keep_stream(df, ts, duration_micros(size), value, order, "near", threshold, keys)
     rows = _with_window(df, ts, size)
     group = [*keys, "window_start"]
     last = rows.groupBy(*group).agg(F.max_by(value, order).alias("last_value"))
@@ -538,6 +608,9 @@ def window_keep_near(df: DataFrame, ts: str, size: str, value: str, threshold: f
 def window_keep_recent(df: DataFrame, ts: str, size: str, interval: str, value: str,
                        keys: Sequence[str] = ()) -> DataFrame:
     """Per window, rows no more than ``interval`` older than the window's newest row (a time evictor)."""
+    if df.isStreaming:
+        return window_keep_stream(df.withColumn("_order", _us(ts)), ts, duration_micros(size), value, "_order", "recent",
+                                  duration_micros(interval), keys)
     rows = _with_window(df, ts, size)
     group = [*keys, "window_start"]
     newest = rows.groupBy(*group).agg(F.max(_us(ts)).alias("_newest"))
@@ -549,14 +622,35 @@ def running_sum_ttl(df: DataFrame, keys: Sequence[str], value: str, ts: str, ttl
                     **layout) -> DataFrame:
     """A running total per key that restarts after ``ttl`` without rows of that key (nulls count as 0).
 
-    Adds ``segment_no`` (1 for a key's first segment) and ``running_sum``.
+    Adds ``segment_no`` (1 for a key's first segment) and ``running_sum``. A stream needs a watermark on ``ts``;
+    keys that it shows to be idle leave the state, so segments are not numbered there.
     """
+    if df.isStreaming:
+        return idle_reset_stream(df, keys, value, ts, duration_micros(ttl), order)
     return idle_reset_sum(df, keys, order, _us(ts), value, duration_micros(ttl), **layout)
 
 
-def running_count_by(df: DataFrame, keys: Sequence[str], subkey: str, order: str, subkeys: Sequence[str],
+def _add_counts(a: tuple, b: tuple) -> tuple:
+    counts = dict(a[0])
+    for name, n in b[0]:
+        counts[name] = counts.get(name, 0) + n
+    return (list(counts.items()),)
+
+
+def running_count_by(df: DataFrame, keys: Sequence[str], subkey: str, order: str, subkeys: Sequence[str] | None = None,
                      **layout) -> DataFrame:
-    """Per row: the count of its sub-key so far and the map of every sub-key seen so far to its count."""
+    """Per row: the count of its sub-key so far and the map of every sub-key seen so far to its count.
+
+    Sub-keys are text; a null one is not counted. Where all of them are known, listing them
+    in ``subkeys`` keeps a table's counts in SQL functions; others are then left out.
+    """
+    if df.isStreaming:
+        return subkey_count_stream(df, keys, subkey, order)
+    if subkeys is None:
+        name = F.col(subkey).cast("string")
+        own = F.map_from_entries(F.filter(F.array(F.struct(name.alias("name"), F.lit(1).cast("bigint"))), lambda e: e["name"].isNotNull()))
+        counted = running_combine(df, keys, order, {"counts": own}, _add_counts, **layout)
+        return counted.select(*df.columns, F.col("counts")[name].alias("count"), "counts")
     scanned = running(df, list(keys), [order],
                       [Agg(f"_n{i}", "sum", F.when(F.col(subkey) == s, 1).otherwise(0).cast("bigint"))
                        for i, s in enumerate(subkeys)], **layout)

@@ -25,6 +25,7 @@ from ..functions.labels import band
 from ..functions.render import tuple_text
 from ..sinks.text import print_rows
 from ..sources.tables import stream_table
+from .keyed import clock_session_stream
 from .state import count_batch_stream
 
 CHECKPOINT_INTERVAL = "1 second"
@@ -186,28 +187,6 @@ def band_wallclock_windows(feed: DataFrame, size: str = "2 seconds") -> DataFram
                     "avg_salary", "row_count"))
 
 
-_SESSION_STATE = StructType([StructField(c, LongType()) for c in ("started_ms", "last_ms", "total", "row_count")])
-
-
-def _session_fold(gap_ms: int):
-    def fold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now = state.getCurrentProcessingTimeMs()
-        started, last, total, count = state.get if state.exists else (now, now, 0, 0)
-        if count and (state.hasTimedOut or now > last + gap_ms):
-            yield pd.DataFrame({"band": [key[0]], "started_ms": [started], "ended_ms": [last + gap_ms],
-                                "avg_salary": [total / count], "row_count": [count]})
-            started, total, count = now, 0, 0
-        if state.hasTimedOut:
-            state.remove()
-            return
-        for rows in frames:
-            total, count = total + int(rows["salary"].sum()), count + len(rows)
-        state.update((started, now, total, count))
-        state.setTimeoutDuration(gap_ms)
-
-    return fold
-
-
 def band_wallclock_sessions(feed: DataFrame, gap_ms: int = 1000) -> DataFrame:
     """Average salary and count per band and session of the clock at processing time.
 
@@ -216,11 +195,8 @@ def band_wallclock_sessions(feed: DataFrame, gap_ms: int = 1000) -> DataFrame:
     """
     rows = (feed.filter(F.col("age").isNotNull() & F.col("salary").isNotNull())
             .select(band("age").alias("band"), "salary"))
-    sessions = rows.groupBy("band").applyInPandasWithState(
-        _session_fold(gap_ms), "band STRING, started_ms BIGINT, ended_ms BIGINT, avg_salary DOUBLE, row_count BIGINT",
-        _SESSION_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
-    return sessions.select("band", F.timestamp_millis("started_ms").alias("window_start"),
-                           F.timestamp_millis("ended_ms").alias("window_end"), "avg_salary", "row_count")
+    sessions = clock_session_stream(rows, ["band"], gap_ms, [("total", "sum", "salary"), ("row_count", "count", "salary")])
+    return sessions.select("band", "window_start", "window_end", (F.col("total") / F.col("row_count")).alias("avg_salary"), "row_count")
 
 
 def band_wallclock_lines(windows: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def _known(column: str) -> str:
     return f"_{column}_known"
 
 
-def _exact(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def exact_columns(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``keys`` and ``columns``, with integers sent as zero-filled values and a flag.
 
     pandas reads an integer column that holds nulls as doubles, which round
@@ -45,16 +45,16 @@ def _exact(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFr
                      *[F.col(c).isNotNull().alias(_known(c)) for c in whole])
 
 
-def _integers(rows: pd.DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
+def integers(rows: pd.DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
     """Values of an integer column (0 where null) and which of them are known."""
     return rows[column].to_numpy(dtype="int64"), rows[_known(column)].to_numpy(dtype="bool")
 
 
-def _nullable(values: np.ndarray, known: np.ndarray) -> pd.arrays.IntegerArray:
+def nullable(values: np.ndarray, known: np.ndarray) -> pd.arrays.IntegerArray:
     return pd.arrays.IntegerArray(np.array(values, dtype="int64"), ~np.asarray(known, dtype="bool"))
 
 
-def _running_sums(values: np.ndarray) -> np.ndarray:
+def running_sums(values: np.ndarray) -> np.ndarray:
     """Cumulative sums along the last axis; a sum past 64 bits is an error, as in batch jobs."""
     sums = np.cumsum(values, axis=-1)
     before, added, after = sums[..., :-1], values[..., 1:], sums[..., 1:]
@@ -81,37 +81,37 @@ def running_stats_fold(keys: Sequence[str], order: str, value: str | None, paylo
         rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable", ignore_index=True)
         n = len(rows)
         held = dict(zip(names, state.get)) if state.exists else {}
-        values, known = _integers(rows, value) if value else (np.zeros(n, "int64"), np.zeros(n, "bool"))
+        values, known = integers(rows, value) if value else (np.zeros(n, "int64"), np.zeros(n, "bool"))
 
         def constant(x: int | None) -> pd.arrays.IntegerArray:
-            return _nullable(np.full(n, x or 0), np.full(n, x is not None))
+            return nullable(np.full(n, x or 0), np.full(n, x is not None))
 
         out = {k: [key[i]] * n for i, k in enumerate(keys)}
         out[order] = rows[order]
         for c in carry:
-            out[c] = _nullable(*_integers(rows, c)) if _known(c) in rows else rows[c]
+            out[c] = nullable(*integers(rows, c)) if _known(c) in rows else rows[c]
         out["running_count"] = held.get("running_count", 0) + np.arange(1, n + 1)
         out["value_count"] = held.get("value_count", 0) + known.cumsum()
         any_value = out["value_count"] > 0
         summed = values if total else np.zeros(n, "int64")
-        sums = _running_sums(np.concatenate([[held.get("running_sum") or 0], summed]))[1:]
-        out["running_sum"] = _nullable(sums, any_value & total)
+        sums = running_sums(np.concatenate([[held.get("running_sum") or 0], summed]))[1:]
+        out["running_sum"] = nullable(sums, any_value & total)
         for p in payload:
-            first, present = _integers(rows, p)
+            first, present = integers(rows, p)
             out[f"first_{p}"] = constant(held[f"first_{p}"] if held else int(first[0]) if present[0] else None)
         for side, extreme, worst in (("min", np.minimum, _LONGS.max), ("max", np.maximum, _LONGS.min)):
             best = held.get(f"running_{side}")
             reached = extreme.accumulate(
                 np.concatenate([[worst if best is None else best], np.where(known, values, worst)]))
-            out[f"running_{side}"] = _nullable(reached[1:], any_value)
+            out[f"running_{side}"] = nullable(reached[1:], any_value)
             # Only a strictly better value takes over, so ties keep the earlier row.
             had_value = np.concatenate([[best is not None], any_value[:-1]])
             better = known & (~had_value | (reached[1:] != reached[:-1]))
             taken = np.maximum.accumulate(np.where(better, np.arange(n), -1))
             for name in (order, "value", *payload):
-                picked, present = (values, known) if name == "value" else _integers(rows, name)
+                picked, present = (values, known) if name == "value" else integers(rows, name)
                 kept = held.get(f"{side}_by_{name}")
-                out[f"{side}_by_{name}"] = _nullable(np.where(taken >= 0, picked[taken], kept or 0),
+                out[f"{side}_by_{name}"] = nullable(np.where(taken >= 0, picked[taken], kept or 0),
                                                      np.where(taken >= 0, present[taken], kept is not None))
         state.update(tuple(None if pd.isna(out[name][-1]) else int(out[name][-1]) for name in names))
         yield pd.DataFrame(out)
@@ -133,7 +133,7 @@ def running_stats_stream(df: DataFrame, keys: Sequence[str], order: str, value:
     """
     stats = [StructField(name, _L) for name in _statistics(order, payload)]
     output = [df.schema[k] for k in keys] + [StructField(order, _L)] + [df.schema[c] for c in carry] + stats
-    return (_exact(df, keys, [order, *([value] if value else []), *payload, *carry]).groupBy(*keys)
+    return (exact_columns(df, keys, [order, *([value] if value else []), *payload, *carry]).groupBy(*keys)
             .applyInPandasWithState(running_stats_fold(keys, order, value, payload, carry, total), StructType(output),
                                     StructType(stats), "append", GroupStateTimeout.NoTimeout))
 
@@ -153,7 +153,7 @@ def count_batch_fold(keys: Sequence[str], order: str, value: str, n: int):
     def fold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
         done, held_orders, held_values = state.get if state.exists else (0, [], [])
-        values, known = _integers(rows, value)
+        values, known = integers(rows, value)
         orders = np.concatenate([np.array(held_orders, dtype="int64"), rows[order].to_numpy(dtype="int64")])
         values = np.concatenate([np.array([v or 0 for v in held_values], dtype="int64"), values])
         known = np.concatenate([np.array([v is not None for v in held_values], dtype="bool"), known])
@@ -169,9 +169,9 @@ def count_batch_fold(keys: Sequence[str], order: str, value: str, n: int):
         yield pd.DataFrame({
             **{k: [key[i]] * complete for i, k in enumerate(keys)},
             "batch_no": done + np.arange(1, complete + 1),
-            "sum_value": _nullable(_running_sums(values)[:, -1], any_value),
-            "min_value": _nullable(np.where(known, values, _LONGS.max).min(axis=1), any_value),
-            "max_value": _nullable(np.where(known, values, _LONGS.min).max(axis=1), any_value),
+            "sum_value": nullable(running_sums(values)[:, -1], any_value),
+            "min_value": nullable(np.where(known, values, _LONGS.max).min(axis=1), any_value),
+            "max_value": nullable(np.where(known, values, _LONGS.min).max(axis=1), any_value),
             "value_count": known.sum(axis=1),
             "first_order": orders[:, 0],
             "last_order": orders[:, -1],
@@ -187,7 +187,7 @@ def count_batch_stream(df: DataFrame, keys: Sequence[str], order: str, value: st
     ``order`` and ``value`` must be integral; keys may have any type. Null values
     take a place in their batch and are ignored by its sum, minimum and maximum.
     """
-    return (_exact(df, keys, [order, value]).groupBy(*keys)
+    return (exact_columns(df, keys, [order, value]).groupBy(*keys)
             .applyInPandasWithState(count_batch_fold(keys, order, value, n),
                                     StructType([df.schema[k] for k in keys] + _BATCH_FIELDS),
                                     _PENDING, "append", GroupStateTimeout.NoTimeout))

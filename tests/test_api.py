@@ -110,7 +110,7 @@ def test_count_windows_and_batches(spark):
     lists = api.count_batch_list(df, ["k"], "v", 3, "o")
     assert sorted((list(r.readings), r.sum_value) for r in lists.collect()) == [([1, 2, 3], 6), ([4, 5, 6], 15)]
     reduced = api.count_batch_reduce(df, ["k"], "v", 3, "o").orderBy("batch_no").collect()
-    assert [(r.sum_value, r.min_value, r.max_value, r.count_value, r.avg_value) for r in reduced] == [
+    assert [(r.sum_value, r.min_value, r.max_value, r.value_count, r.avg_value) for r in reduced] == [
         (6, 1, 3, 3, 2.0), (15, 4, 6, 3, 5.0)]
 
 
@@ -132,7 +132,7 @@ def test_lateness_and_evictors(spark):
     purged = api.window_every_n(window, "ts", "5 seconds", 3, "v", "o")
     assert sorted(r.sum_value for r in purged.collect()) == [41, 62]
     assert api.window_value_list(window, "ts", "5 seconds", "v", "o").first()["values"] == [5, 50, 7, 9, 30, 2, 11]
-    folded = api.window_fold(window, "ts", "5 seconds", "v", "o").orderBy("position")
+    folded = api.window_rows(window, "ts", "5 seconds", "v", "o").orderBy("position")
     assert [r.v for r in folded.collect()] == [5, 50, 7, 9, 30, 2, 11]
 
 

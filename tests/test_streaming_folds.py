@@ -5,7 +5,7 @@ import random
 import pytest
 
 from rillet.api import number_survivors
-from rillet.streaming.state import _running_sums, count_batch_stream, running_stats_stream
+from rillet.streaming.state import running_sums, count_batch_stream, running_stats_stream
 from tests.streams import land_in_order
 
 SCHEMA = "id BIGINT, name STRING, value BIGINT, place BIGINT"
@@ -82,6 +82,6 @@ def test_count_batches_take_text_keys_and_nulls(spark, scratch_dir):
 def test_sums_past_64_bits_are_an_error():
     import numpy as np
 
-    assert _running_sums(np.array([(1 << 62), (1 << 62) - 1]))[-1] == (1 << 63) - 1
+    assert running_sums(np.array([(1 << 62), (1 << 62) - 1]))[-1] == (1 << 63) - 1
     with pytest.raises(OverflowError):
-        _running_sums(np.array([1 << 62, 1 << 62]))
+        running_sums(np.array([1 << 62, 1 << 62]))

@@ -96,9 +96,9 @@ def test_salary_history_is_the_same_in_any_split(spark, sf_small, scratch_dir, c
     land_in_order(read_table(spark, sf_small, "salary_feed"), "seq", f"{scratch_dir}/src", cuts)
     stream = stream_table(spark, f"{scratch_dir}/src", "salary_feed", max_files_per_trigger=1)
     stream_merges_to(stream, f"{scratch_dir}/table", f"{scratch_dir}/ck",
-                     payroll.merge_salary_history).awaitTermination(600)
+                     payroll.merge_salary_history, "emp_id").awaitTermination(600)
     want = payroll.emp_salary_history(spark, sf_small)
-    got = read_latest(spark, f"{scratch_dir}/table").select(*want.columns)
+    got = read_latest(spark, f"{scratch_dir}/table", "emp_id").select(*want.columns)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
@@ -108,9 +108,26 @@ def test_applying_a_batch_again_changes_nothing(spark, scratch_dir):
 
     batches = [[(1, 1, 5), (2, 2, 6)], [(1, 3, 7)]]
     for i in (0, 1, 0, 1):
-        apply_batch(f"{scratch_dir}/t", i, spark.createDataFrame(batches[i], "k long, o long, v long"), merge)
-    assert sorted(tuple(r) for r in read_latest(spark, f"{scratch_dir}/t").select("k", "o", "v", "n").collect()) == [
+        apply_batch(f"{scratch_dir}/t", i, spark.createDataFrame(batches[i], "k long, o long, v long"), merge, "k")
+    assert sorted(tuple(r) for r in read_latest(spark, f"{scratch_dir}/t", "k").select("k", "o", "v", "n").collect()) == [
         (1, 3, 7, 2), (2, 2, 6, 1)]
+    assert [r.k for r in spark.read.parquet(f"{scratch_dir}/t/batch_id=1").collect()] == [1]
+
+
+def test_half_written_version_is_written_anew(spark, scratch_dir):
+    def merge(table, batch):
+        return merge_latest(table, batch, "k", "o", ["v"], "n")
+
+    first = spark.createDataFrame([(k, k, 0) for k in range(10)], "k long, o long, v long")
+    second = spark.createDataFrame([(k, 100 + k, 1) for k in range(5, 12)], "k long, o long, v long")
+    apply_batch(f"{scratch_dir}/t", 0, first, merge, "k")
+    # What a run leaves that is lost while it writes: some rows and no mark of success.
+    merge(None, second.limit(2)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{scratch_dir}/t/batch_id=1")
+    assert read_latest(spark, f"{scratch_dir}/t", "k").filter("v = 1").count() == 0
+    apply_batch(f"{scratch_dir}/t", 1, second, merge, "k")
+    got = {r.k: (r.v, r.n) for r in read_latest(spark, f"{scratch_dir}/t", "k").collect()}
+    assert got == {**{k: (0, 1) for k in range(5)}, **{k: (1, 2) for k in range(5, 10)}, 10: (1, 1), 11: (1, 1)}
 
 
 def test_history_versions_of_made_up_records(spark, scratch_dir):
