@@ -1,32 +1,42 @@
-"""Document fingerprints: the hashes of all distinct shingles, in SQL functions only.
+"""Document fingerprints: all shingle hashes below a fixed threshold, in SQL functions only.
 
-No hash is left out, so similarity and containment hold for texts of any length,
-from a few words on, and fingerprints of parts merge into that of the whole. Only
-texts without words have an empty sketch.
+The threshold is the same for every text, so a fingerprint grows with its text, fingerprints of
+parts merge into that of the whole, and a short text's likeness to a long one and its containment in it
+can be estimated. Three quarters of all hashes lie below it: texts of a dozen words then
+still keep most of their few shingles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.joins import maybe_broadcast
-from rillet.session import cut_lineage
-from rillet.sources.tables import read_table
-
 SHINGLE_WORDS = 5
+# Hashes are signed 64-bit numbers; this leaves three quarters of them below.
+THRESHOLD = 1 << 62
+
+
+def _below(hashes: str) -> str:
+    """SQL for the kept ones of an array of distinct hashes: those below the threshold, or the smallest if there are none."""
+    return (f"transform(array({hashes}), hs -> if(array_min(hs) < {THRESHOLD}L, filter(hs, h -> h < {THRESHOLD}L), "
+            "slice(hs, 1, 1)))[0]")
 
 
 def sketch(text: str) -> Column:
-    """Sorted distinct hashes of the five-word shingles of a text column (A-Z and a-z differ).
+    """Sorted distinct hashes below the threshold of the five-word shingles of a text column (A-Z and a-z differ).
 
-    A text of fewer words is one shingle; null counts as empty.
+    A text of fewer words is one shingle; null counts as empty. Only texts without words have an empty sketch.
     """
     words = f"filter(split(coalesce({text}, ''), '[\\\\x20\\\\x09-\\\\x0D]+'), w -> w != '')"
     parts = ", ".join(f"get(ws, i + {k})" for k in range(SHINGLE_WORDS))
     hashes = (f"transform(array({words}), ws -> if(size(ws) = 0, array(), "
               f"transform(sequence(0, greatest(size(ws) - {SHINGLE_WORDS}, 0)), i -> xxhash64({parts}))))[0]")
-    return F.expr(f"sort_array(array_distinct({hashes}))")
+    return F.expr(_below(f"sort_array(array_distinct({hashes}))"))
+
+
+def merged(a: str, b: str) -> Column:
+    """The sketch of all shingles of two texts, from their sketch columns."""
+    return F.expr(_below(f"sort_array(array_union({a}, {b}))"))
 
 
 def fingerprint(kept: str) -> Column:
@@ -35,63 +45,28 @@ def fingerprint(kept: str) -> Column:
 
 
 def likeness(a: str, b: str) -> Column:
-    """Jaccard similarity of the texts of two sketch columns; 1 for two texts without words."""
+    """Estimated Jaccard similarity of the texts of two sketch columns; 1 for two texts without words."""
     both = F.size(F.array_intersect(a, b))
     union = F.size(a) + F.size(b) - both
     return F.when(union == 0, 1.0).otherwise(both / union)
 
 
 def containment(a: str, b: str) -> Column:
-    """Share of the smaller text's shingles that the other one contains; 0 where one has no words."""
+    """Estimated share of the smaller text's shingles that the other one contains; 0 where one has no words."""
     return F.coalesce(F.size(F.array_intersect(a, b)) / F.nullif(F.least(F.size(a), F.size(b)), F.lit(0)), F.lit(0.0))
 
 
-def next_keys(keys: DataFrame, order: list[str]) -> DataFrame:
-    """``keys`` with a ``next`` struct: the following row in descending ``order``, and the first one after the last.
+def compare_versions(texts: DataFrame) -> DataFrame:
+    """Fingerprints of ``text`` and ``edited``, and how alike ``text`` is to ``edited`` and to ``following``.
 
-    Rows are sorted in ranges; only one row per range is looked at together.
-    """
-    row = F.monotonically_increasing_id()
-    placed = cut_lineage(keys.orderBy(*[F.col(c).desc_nulls_last() for c in order]).withColumn("_row", row))
-    part = F.shiftright("_row", 33)
-    heads = placed.groupBy(part.alias("_part")).agg(F.min("_row").alias("_head"), F.max("_row").alias("_tail"))
-    ring = Window.orderBy("_part")
-    follow = F.coalesce(F.lead("_head").over(ring), F.min("_head").over(Window.partitionBy()))
-    jumps = heads.select(F.col("_tail").alias("_row"), follow.alias("_jump"))
-    target = F.coalesce("_jump", F.col("_row") + 1)
-    linked = placed.join(maybe_broadcast(jumps), "_row", "left").withColumn("_next", target)
-    following = placed.select(F.col("_row").alias("_next"), F.struct(*keys.columns).alias("next"))
-    return linked.join(following, "_next").select(*keys.columns, "next")
-
-
-def fingerprint_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Fingerprints of every text and of the text with its last third replaced by the start of the next document.
-
-    The next document has the next smaller id (ids without value come last), and
-    the last one is followed by the first. ``near_edited`` and ``near_next``
-    state how alike the text is to its edited form and to the next document,
-    ``contains_next`` how much of the shorter of the two the other contains.
-    Repeated rows of a document take one place in this order and give equal rows.
+    ``texts`` holds ``doc_id`` and these three text columns. One row per row comes back, repeated rows and null ids
+    too; null texts count as empty, and other columns are ignored. ``contains_next`` is the
+    share of the shorter of ``text`` and ``following`` that the other one contains.
     """
-    texts = (docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-             .withColumn("key", F.xxhash64("doc_id", "text")))
-    keys = texts.select("doc_id", "key", F.length("text").alias("n_chars")).distinct()
-    linked = cut_lineage(next_keys(keys, ["doc_id", "key"]))
-    # Every document hands its text to the one before it: texts take less room in a shuffle than their sketches.
-    asked = linked.select(F.col("next.key").alias("key"), F.col("key").alias("to"))
-    given = (texts.join(maybe_broadcast(cut_lineage(asked)), "key")
-             .select(F.col("to").alias("key"), F.col("text").alias("following")).dropDuplicates(["key"]))
-    joined = texts.join(given, "key").withColumn("n_chars", F.length("text").cast("bigint"))
-    edited = joined.withColumn("edited", F.expr("concat(left(text, cast(n_chars - floor(n_chars / 3) as int)), "
-                                                "left(following, cast(floor(n_chars / 3) as int)))"))
-    edited = (edited.withColumn("kept", sketch("text")).withColumn("edited_kept", sketch("edited"))
-              .withColumn("next_kept", sketch("following")))
-    return edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                         fingerprint("kept").alias("fingerprint"), fingerprint("edited_kept").alias("edited_fingerprint"),
-                         likeness("kept", "edited_kept").alias("near_edited"), likeness("kept", "next_kept").alias("near_next"),
-                         containment("kept", "next_kept").alias("contains_next"))
-
-
-def fingerprinted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprints of all documents of the corpus."""
-    return fingerprint_report(read_table(spark, base_dir, "documents"))
+    texts = texts.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "edited", "following")])
+    kept = texts.select("*", *[sketch(c).alias(f"{c}_kept") for c in ("text", "edited", "following")])
+    return kept.select("doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                       fingerprint("text_kept").alias("fingerprint"), fingerprint("edited_kept").alias("edited_fingerprint"),
+                       likeness("text_kept", "edited_kept").alias("near_edited"),
+                       likeness("text_kept", "following_kept").alias("near_next"),
+                       containment("text_kept", "following_kept").alias("contains_next"))

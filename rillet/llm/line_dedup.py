@@ -70,8 +70,9 @@ def drop_common_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     ident: Column = F.col(doc_id)
     held = cut_lineage(docs.filter(ident.isNotNull())
                        .select(ident.alias("id"), F.explode(_line_keys(text)).alias("key")).distinct())
-    common = (held.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last"))
-              .filter(F.col("n") >= MIN_DOCUMENTS).select("key", "last"))
+    # Written first, so that the join can split the documents of a very common line over tasks.
+    common = cut_lineage(held.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+                         .filter(F.col("n") >= MIN_DOCUMENTS).select("key", "last"))
     dropped = (held.join(common, "key").filter("id != last")
                .groupBy(F.col("id").alias("_line_id")).agg(F.collect_list("key").alias("_line_keys")))
     joined = docs.join(dropped, ident == F.col("_line_id"), "left")

@@ -6,7 +6,8 @@
    components.
 3. Members of one bucket that are still in different components are compared in
    blocks of bounded size, so no link between different texts is lost; a block
-   writes only links that join components.
+   writes only links that join components. The bucket's largest component is compared only
+   with the members outside it, so one outsider does not set all others against each other.
 
 A link between sets as similar as the threshold ``s`` shares no band with a
 probability of about ``(1 - s**6)**42``: 2e-9 at 0.85 and 3e-6 at 0.8.
@@ -20,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,18 +142,26 @@ def _links_across(docs: DataFrame, members: DataFrame, links: DataFrame, percent
     """Links between bucket members that ``links`` leave in different components."""
     found = components(links, "a", "b").select(F.col("node").alias("rep"), "component")
     labelled = cut_lineage(members.join(found, "rep", "left").withColumn("component", F.coalesce("component", "rep")))
-    # Two members have been compared already. Blocks are bounded in members and in shingles.
+    groups = labelled.groupBy("band", "component").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"))
+
+    def chunks(members: str, shingles: str) -> Column:
+        """Blocks are bounded in members and in shingles."""
+        return F.ceil(F.greatest(F.expr(members) / BLOCK_MEMBERS, F.expr(shingles) / BLOCK_SHINGLES)).cast("int")
+
+    # Two members have been compared already.
     open_buckets = cut_lineage(
-        labelled.groupBy("band").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"),
-                                     F.min("component").alias("lo"), F.max("component").alias("hi"))
-        .filter("members > 2 AND lo != hi")
-        .select("band", F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES))
-                .cast("int").alias("chunks")))
+        groups.groupBy("band").agg(F.sum("members").alias("members"), F.sum("shingles").alias("shingles"),
+                                   F.count("*").alias("groups"), F.max(F.struct("members", "shingles", "component")).alias("main"))
+        .filter("members > 2 AND groups > 1")
+        .select("band", F.col("main.component").alias("main"), chunks("main.members", "main.shingles").alias("inner_chunks"),
+                chunks("members - main.members", "shingles - main.shingles").alias("outer_chunks")))
     rows = cut_lineage(labelled.join(open_buckets, "band"))
     texts = _texts_of(docs, rows.select(F.col("rep").alias("a"), F.col("rep").alias("b")))
     blocks = (rows.join(texts, F.col("rep") == F.col("doc_id"))
-              .withColumn("chunk", F.pmod(F.xxhash64("rep"), F.col("chunks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+              .withColumn("inner", F.col("component") == F.col("main"))
+              .withColumn("chunk", F.expr("cast(if(inner, outer_chunks + pmod(xxhash64(rep), inner_chunks), "
+                                          "pmod(xxhash64(rep), outer_chunks)) AS int)"))
+              .withColumn("other", F.expr("explode(sequence(0, outer_chunks - 1 + if(inner, 0, inner_chunks)))"))
               .select("band", "k", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"),
                       "chunk", "rep", "component", "text"))
     return cut_lineage(blocks.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).repartition("band", "i", "j")

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from rillet.llm.blocks import text_blocks
+from rillet.llm.blocks import BLOCK_BYTES, text_blocks
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -71,24 +71,53 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
+def _long_text_hashes(data: np.ndarray) -> np.ndarray:
+    """Hashes of all words of one long text, read in parts that end at blanks."""
+    parts, start = [], 0
+    while start < len(data):
+        stop = start + BLOCK_BYTES
+        while stop < len(data) and not _BLANK[data[stop]]:
+            stop += 1
+        part = data[start:stop]
+        parts.append(word_hashes(part, np.array([0, len(part)]))[0])
+        start = stop
+    return np.concatenate(parts)
+
+
+def _long_text_set(data: np.ndarray, words: int) -> np.ndarray:
+    """The shingle set of one long text, joined from parts that overlap by all but one word of a shingle."""
+    hashes, found = _long_text_hashes(data), []
+    for start in range(0, max(len(hashes) - words + 1, 1), BLOCK_BYTES):
+        part = hashes[start:start + BLOCK_BYTES + words - 1]
+        found += _sets(part, np.array([0, len(part)]), words)
+    return np.unique(np.concatenate(found))
+
+
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes (uint64) of every text; null texts have none."""
     sets: list[np.ndarray] = []
     for data, offsets in text_blocks(texts):
-        hashes, first = word_hashes(data, offsets)
-        rolled = np.zeros(max(len(hashes) - words + 1, 0), dtype=np.uint64)
-        for i in range(words):
-            rolled = (rolled + hashes[i:i + len(rolled)]) * np.uint64(_BASE)
-        rolled = mix(rolled)
-        for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-            if b - a >= words:
-                sets.append(np.unique(rolled[a:b - words + 1]))
-            elif b > a:
-                whole = np.uint64(b - a)
-                with np.errstate(over="ignore"):
-                    for h in hashes[a:b]:
-                        whole = (whole + h) * np.uint64(_BASE)
-                sets.append(mix(np.array([whole], dtype=np.uint64)))
-            else:
-                sets.append(np.zeros(0, dtype=np.uint64))
+        long = len(offsets) == 2 and len(data) > BLOCK_BYTES
+        sets += [_long_text_set(data, words)] if long else _sets(*word_hashes(data, offsets), words)
+    return sets
+
+
+def _sets(hashes: np.ndarray, first: np.ndarray, words: int) -> list[np.ndarray]:
+    """Shingle sets of texts whose words start at the places ``first`` of ``hashes``."""
+    sets: list[np.ndarray] = []
+    rolled = np.zeros(max(len(hashes) - words + 1, 0), dtype=np.uint64)
+    for i in range(words):
+        rolled = (rolled + hashes[i:i + len(rolled)]) * np.uint64(_BASE)
+    rolled = mix(rolled)
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        if b - a >= words:
+            sets.append(np.unique(rolled[a:b - words + 1]))
+        elif b > a:
+            whole = np.uint64(b - a)
+            with np.errstate(over="ignore"):
+                for h in hashes[a:b]:
+                    whole = (whole + h) * np.uint64(_BASE)
+            sets.append(mix(np.array([whole], dtype=np.uint64)))
+        else:
+            sets.append(np.zeros(0, dtype=np.uint64))
     return sets

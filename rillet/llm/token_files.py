@@ -153,16 +153,24 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: set[int] | None
     return files.mapInArrow(decode, "file string, doc_id bigint, before bigint, ids binary")
 
 
+def document_starts(rows: DataFrame) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32`` from rows that count only the ids ``before`` them in their ``file``.
+
+    Files follow each other by their number, whose digits grow past five in large folders.
+    """
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("bigint")
+    sizes = rows.groupBy("file").agg(F.sum("n_tokens").alias("_size"))  # one row per file
+    before = F.sum("_size").over(Window.orderBy(number, "file")) - F.col("_size")
+    return rows.join(maybe_broadcast(sizes.select("file", before.alias("_offset"))), "file").select(
+        "doc_id", (F.col("_offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+
+
 def token_file_digest(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame:
     """Write ``docs`` to ``folder`` and return, from the files, each document's place, length and checksum."""
     write_token_files(docs, folder, tokenizer)
-    rows = cut_lineage(read_token_files(docs.sparkSession, folder).select(
+    return document_starts(cut_lineage(read_token_files(docs.sparkSession, folder).select(
         "file", "doc_id", "before", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.crc32("ids").alias("ids_crc32")))
-    sizes = rows.groupBy("file").agg(F.sum("n_tokens").alias("_size"))  # one row per file
-    offsets = sizes.select("file", (F.sum("_size").over(Window.orderBy("file")) - F.col("_size")).alias("_offset"))
-    return rows.join(maybe_broadcast(offsets), "file").select(
-        "doc_id", (F.col("_offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+        F.crc32("ids").alias("ids_crc32"))))
 
 
 def tokenised_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from rillet.llm import near_duplicates as module
+from rillet.llm import shingles
 from rillet.llm.components import components
 from rillet.llm.near_duplicates import near_duplicates
 from tests.llm.rows import documents, prose
@@ -69,3 +72,26 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "x BIGINT, y BIGINT"), "x", "y").collect()}
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}}
+
+
+def test_large_group_with_outsiders_in_small_blocks(spark, monkeypatch):
+    """One bucket holds a large group and texts outside it, some linked only with each other."""
+    monkeypatch.setattr(module, "BLOCK_MEMBERS", 4)
+    rng = random.Random(11)
+    base, rows = prose(rng, 200), []
+    for edits in [0] + [1] * 25 + [9, 10, 10, 11, 12, 13]:
+        copy = list(base)
+        for k in range(edits):
+            copy[rng.randrange(15 * k, 15 * k + 10)] = f"edit{rng.random()}"
+        rows.append((len(rows), " ".join(copy)))
+    rows += [(len(rows), rows[-1][1] + " more"), (len(rows) + 1, rows[-2][1] + " other words")]
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(documents(spark, rows)).collect()}
+    assert got == brute_force(rows)
+
+
+def test_text_longer_than_a_block(spark, monkeypatch):
+    text = " ".join(prose(random.Random(12), 60_000))
+    whole = module.shingle_sets(pa.array([text]), 5)
+    monkeypatch.setattr(shingles, "BLOCK_BYTES", 5_000)
+    parts = module.shingle_sets(pa.array([text]), 5)
+    assert [s.tolist() for s in parts] == [s.tolist() for s in whole] and len(whole[0]) == 59_996

@@ -43,3 +43,11 @@ def test_round_trip(spark, scratch_dir, monkeypatch):
 def test_empty_table(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "none")
     assert token_files.token_file_digest(documents(spark, []), folder, tokenizer_file("byte_bpe_50k.json")).collect() == []
+
+
+def test_files_follow_by_number_beyond_five_digits(spark):
+    names = ["part-00002-a.txt", "part-99999-a.txt", "part-100000-a.txt", "part-100001-a.txt"]
+    rows = [(f"file:/tokens/{name}", 10 * i + k, 5 * k, 5, 0) for i, name in enumerate(names) for k in range(2)]
+    table = spark.createDataFrame(rows[::-1], "file STRING, doc_id BIGINT, before BIGINT, n_tokens BIGINT, ids_crc32 BIGINT")
+    got = [r.start for r in token_files.document_starts(table).orderBy("doc_id").collect()]
+    assert got == [5 * n for n in range(8)]
