@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import feeds, keyed, landing, marks, messages, payroll, salary, sites, ticks
+from . import feeds, keyed, landing, marks, messages, payroll, relay, salary, sites, tick_batches, ticks
 
-_MODULES = (salary, keyed, ticks, marks, sites, messages, landing, payroll, feeds)
+_MODULES = (salary, keyed, ticks, marks, sites, messages, landing, payroll, feeds, relay, tick_batches)
 _HELPERS = {"salary_arrivals", "banded_salaries", "seq_layout", "readings", "reading_layout", "tick_arrivals",
             "tick_layout", "mark_entries", "message_lines", "landed_lines", "parse_kind", "quarantine",
-            "relay_upper", "file_starts"}
+            "relay_upper", "file_starts", "write_recorded_windows"}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

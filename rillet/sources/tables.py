@@ -18,6 +18,8 @@ SCHEMAS = {
     "ticks": "tick_id BIGINT, epoch_ms BIGINT, value INT, kind STRING",
     "messages": "msg_id BIGINT, sent_at TIMESTAMP, text STRING",
     "landing_lines": "line_id BIGINT, file_name STRING, line_no BIGINT, line STRING",
+    "tick_batches": "last_tick_id BIGINT",
+    "relay_reads": "read_id BIGINT, msg_id BIGINT, partition_no BIGINT",
 }
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import diff, duck_connection
 
-MODULES = ["salary", "keyed", "ticks", "marks", "sites", "messages", "landing", "payroll", "feeds"]
+MODULES = ["salary", "keyed", "ticks", "marks", "sites", "messages", "landing", "payroll", "feeds", "relay", "tick_batches"]
 
 
 def _cases():
