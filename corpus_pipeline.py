@@ -20,6 +20,8 @@ from rillet.sources.tables import read_table
 
 # Shared five-word shingles, in percent, from which two documents count as copies.
 COPIES_FROM_PERCENT = 80
+# Row groups of the stages' files; the next stage spreads a file over tasks by these.
+ROW_GROUP_BYTES = 8 << 20
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,6 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.option("parquet.block.size", str(ROW_GROUP_BYTES)).parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
