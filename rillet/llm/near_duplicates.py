@@ -148,17 +148,18 @@ def _links_across(docs: DataFrame, members: DataFrame, links: DataFrame, percent
         """Blocks are bounded in members and in shingles."""
         return F.ceil(F.greatest(F.expr(members) / BLOCK_MEMBERS, F.expr(shingles) / BLOCK_SHINGLES)).cast("int")
 
-    # Two members have been compared already.
+    # Two members have been compared already. A bucket that fits one block is compared whole, so its texts are sent once.
+    whole = chunks("members", "shingles") == 1
     open_buckets = cut_lineage(
         groups.groupBy("band").agg(F.sum("members").alias("members"), F.sum("shingles").alias("shingles"),
                                    F.count("*").alias("groups"), F.max(F.struct("members", "shingles", "component")).alias("main"))
         .filter("members > 2 AND groups > 1")
-        .select("band", F.col("main.component").alias("main"), chunks("main.members", "main.shingles").alias("inner_chunks"),
-                chunks("members - main.members", "shingles - main.shingles").alias("outer_chunks")))
+        .select("band", F.col("main.component").alias("main"), F.when(whole, 0).otherwise(chunks("main.members", "main.shingles")).alias("inner_chunks"),
+                F.when(whole, 1).otherwise(chunks("members - main.members", "shingles - main.shingles")).alias("outer_chunks")))
     rows = cut_lineage(labelled.join(open_buckets, "band"))
     texts = _texts_of(docs, rows.select(F.col("rep").alias("a"), F.col("rep").alias("b")))
     blocks = (rows.join(texts, F.col("rep") == F.col("doc_id"))
-              .withColumn("inner", F.col("component") == F.col("main"))
+              .withColumn("inner", (F.col("component") == F.col("main")) & (F.col("inner_chunks") > 0))
               .withColumn("chunk", F.expr("cast(if(inner, outer_chunks + pmod(xxhash64(rep), inner_chunks), "
                                           "pmod(xxhash64(rep), outer_chunks)) AS int)"))
               .withColumn("other", F.expr("explode(sequence(0, outer_chunks - 1 + if(inner, 0, inner_chunks)))"))
