@@ -128,20 +128,26 @@ def landing_marks_route_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return marks.select("file_name", "line_no", "name", "roll_no", "marks", route("marks").alias("route"))
 
 
-def landing_salary_band_running_avg(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running average salary of each age band after every good landed salary line.
+def running_band_salaries(lines: DataFrame) -> DataFrame:
+    """``file_name, line_no, band, total, lines`` after every good one of the salary ``lines``.
 
     Lines are in file order, then line order, numbered through over all files, so
     one large file and many small ones are both spread evenly over tasks.
     """
-    rows = _good(spark, base_dir, "salary").select("file_name", "line_no", band("age").alias("band"), "salary")
-    starts = file_starts(landed_lines(spark, base_dir, "salary"))
-    rows = rows.join(starts, "file_name").withColumn("_position", F.col("_start") + F.col("line_no"))
-    scanned = running(rows, ["band"], ["_position"],
-                      [Agg("_sum", "sum", F.col("salary").cast("bigint")), Agg("_n", "sum", F.lit(1).cast("bigint"))],
-                      width=TARGET_BLOCK_ROWS)
-    return scanned.select("file_name", "line_no", "band",
-                          (F.col("_sum").cast("double") / F.col("_n")).alias("running_avg"))
+    good = parse_kind(lines, "salary").filter("good")
+    rows = good.select("file_name", "line_no", band("age").alias("band"), "salary").join(file_starts(lines), "file_name")
+    return running(rows.withColumn("_position", F.col("_start") + F.col("line_no")), ["band"], ["_position"],
+                   [Agg("total", "sum", F.col("salary").cast("bigint")), Agg("lines", "sum", F.lit(1).cast("bigint"))],
+                   width=TARGET_BLOCK_ROWS).select("file_name", "line_no", "band", "total", "lines")
+
+
+def landing_salary_band_running_avg(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running average salary of each age band after every good landed salary line.
+
+    :func:`rillet.streaming.landing.start_salary_average_stream` does the same while files land.
+    """
+    return running_band_salaries(landed_lines(spark, base_dir, "salary")).select(
+        "file_name", "line_no", "band", (F.col("total").cast("double") / F.col("lines")).alias("running_avg"))
 
 
 def landing_site_join_full(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ Every source yields one string column ``value`` per line or message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import maybe_broadcast
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A bounded set of lines from a file or folder."""
@@ -46,26 +48,41 @@ def kafka_lines(spark: SparkSession, servers: str, topic: str, starting_offsets:
 
 def landed_file_lines(spark: SparkSession, path: str, relative_to: str | None = None, stream: bool = True,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of landed text files with their file name and 1-based line number.
+    """Lines of landed text files, with their file name and 1-based line number.
 
-    Each file is read whole (``wholetext``), so line numbers come from the
-    file itself; a final newline ends the last line rather than starting an
-    empty one, and a carriage return before a newline stays on its line.
+    Large files are read in splits. A final newline ends the last line rather than starting an
+    empty one, and a carriage return before a newline stays on its line. A byte-order mark at the
+    start of a file is no part of its first line.
     ``file_name`` is the file path, relative to ``relative_to`` when given. With
-    ``stream=True`` new files of the folder arrive as micro-batches.
+    ``stream=True`` new files of the folder arrive as micro-batches; their lines come with the
+    ``split_start`` of their split, from which :func:`number_lines` numbers a micro-batch.
     """
-    reader = spark.readStream if stream else spark.read
-    reader = reader.format("text").option("wholetext", "true")
+    reader = (spark.readStream if stream else spark.read).format("text").option("lineSep", "\n")
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(path).select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
-    name = F.col("file_path")
+    name = F.col("_metadata.file_path")
     if relative_to:
-        prefix = relative_to.rstrip("/") + "/"
-        name = F.regexp_replace(name, "^(file:)?" + _regex_escape(prefix), "")
-    body = F.regexp_replace(F.col("value"), "\n\\z", "")
-    lines = files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+        name = F.regexp_replace(name, "^(file:/*(?=/))?" + _regex_escape(relative_to.rstrip("/") + "/"), "")
+    lines = reader.load(path).select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"),
+                                     F.col("value").alias("line"))
+    return lines if stream else number_lines(lines)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, line_no, line`` for whole files read in splits; lines that have numbers already keep them.
+
+    The lines of a split lie together in one task, so a line's number is its place there plus the lines of the
+    file's earlier splits. Only one row per split is shuffled.
+    """
+    if "split_start" not in lines.columns:
+        return lines
+    placed = lines.withColumn("_row", F.monotonically_increasing_id())
+    splits = placed.groupBy("file_name", "split_start").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
+    starts = splits.select("file_name", "split_start", (before + 1 - F.col("_first")).alias("_shift"))
+    return placed.join(maybe_broadcast(starts), ["file_name", "split_start"]).select(
+        "file_name", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
 
 
 def _regex_escape(text: str) -> str:
