@@ -3,7 +3,8 @@
 Each pass hangs every node's larger neighbours, then its smaller ones, on the
 smallest node it sees. Both halves are a grouped minimum and an equi-join, so a
 node with very many links is pre-aggregated and never gathered in one task. The
-number of passes grows with the logarithm of a component's length. Links are
+number of passes grows with the logarithm of a component's length, and links that
+already join every node to its component's smallest one need none. Links are
 written to the checkpoint folder after each pass.
 """
 
@@ -21,6 +22,14 @@ def _hang(links: DataFrame, seen: DataFrame) -> DataFrame:
     return links.join(least, "u")
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every larger node ``u`` has one link, to a node ``v`` that is no larger node of any link."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(
+        edges.select("v", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")).filter(
+        "below > 1 OR below = 1 AND above = 1").isEmpty()
+
+
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``(node, component)`` for every node in a link; a component is named by its smallest node.
 
@@ -30,17 +39,12 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
     edges = cut_lineage(
         links.filter(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
-    state = None
-    while True:
+    while not _settled(edges):
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (_hang(both, both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .distinct())
         hung = _hang(large, large)
         small = hung.select(F.col("v").alias("u"), F.col("m").alias("v")).union(hung.select("u", F.col("m").alias("v")))
         edges = cut_lineage(small.filter("u != v").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if now == state:
-            break
-        state = now
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

@@ -6,7 +6,7 @@
    components.
 3. Members of one bucket that are still in different components are compared in
    blocks of bounded size, so no link between different texts is lost; a block
-   writes only links that join components. The bucket's largest component is compared only
+   writes only which components it joins. The bucket's largest component is compared only
    with the members outside it, so one outsider does not set all others against each other.
 
 A link between sets as similar as the threshold ``s`` shares no band with a
@@ -100,11 +100,11 @@ def _links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _compare(rows: list[dict], percent: int) -> pa.RecordBatch:
-    """Links between members of one bucket block that are in different components.
+    """Pairs of components that a link between members of one bucket block joins.
 
     Registers and sizes choose the pairs worth comparing, in the first band on which they
     agree; full shingle sets decide. Components are merged as links are found,
-    so a block of ``n`` members writes fewer than ``n`` links.
+    so a block of ``n`` members writes fewer than ``n`` pairs.
     """
     sets = shingle_sets(pa.array([r["text"] for r in rows], pa.string()), SHINGLE_WORDS)
     regs = np.stack([hmh.registers(s) for s in sets])
@@ -119,8 +119,8 @@ def _compare(rows: list[dict], percent: int) -> pa.RecordBatch:
         leads = equal[near].reshape(-1, hmh.BANDS, hmh.ROWS).all(axis=2).argmax(axis=1) == band
         for y in others[near][leads]:
             if comps[y] != comps[x] and _similar(sets[x], sets[y], percent):
-                first.append(ids[x])
-                second.append(ids[y])
+                first.append(comps[x])
+                second.append(comps[y])
                 comps[comps == comps[y]] = comps[x]
     return pa.record_batch([pa.array(first, pa.int64()), pa.array(second, pa.int64())], ["a", "b"])
 
@@ -138,10 +138,8 @@ def _block_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
         yield _compare(rows, percent)
 
 
-def _links_across(docs: DataFrame, members: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Links between bucket members that ``links`` leave in different components."""
-    found = components(links, "a", "b").select(F.col("node").alias("rep"), "component")
-    labelled = cut_lineage(members.join(found, "rep", "left").withColumn("component", F.coalesce("component", "rep")))
+def _joined_components(docs: DataFrame, labelled: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of components that links between members of one bucket join; ``labelled`` holds each member's component."""
     groups = labelled.groupBy("band", "component").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"))
 
     def chunks(members: str, shingles: str) -> Column:
@@ -199,10 +197,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
               .join(nodes.select(F.col("rep").alias("b"), F.col("registers").alias("rb"), F.col("n").alias("nb")), "b")
               .filter(_likely(percent)("ra", "rb", "na", "nb")).select("a", "b"))
     links = _links(docs, cut_lineage(likely), percent)
-    links = links.union(_links_across(docs, members, links, percent))
-
     found = components(links, "a", "b").select(F.col("node").alias("rep"), "component")
-    named = classes.join(found, "rep", "left").select("set_key", F.coalesce("component", "rep").alias("component"))
+
+    def labelled(table: DataFrame) -> DataFrame:
+        return table.join(found, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+
+    pairs = _joined_components(docs, cut_lineage(labelled(members)), percent)
+    joined = cut_lineage(components(pairs, "a", "b").select(F.col("node").alias("component"), F.col("component").alias("whole")))
+    named = (labelled(classes).join(joined, "component", "left")
+             .select("set_key", F.coalesce("whole", "component").alias("component")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (signed.select("doc_id", "n", "set_key").join(named, "set_key", "left")
             .select("doc_id", F.col("n").cast("bigint").alias("n_shingles"), component.alias("component_id"))
