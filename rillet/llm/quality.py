@@ -49,8 +49,8 @@ def line_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     starts[last - counts + 1] = offsets[:-1]
 
     def per_line(flags: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(flags) + 1, dtype=np.int64)
-        np.cumsum(flags, out=total[1:])
+        total = np.zeros(len(flags) + 1, dtype=np.int32)
+        np.cumsum(flags, dtype=np.int32, out=total[1:])
         return (total[ends] - total[starts]).astype(np.float64)
 
     upper, lower, digits, calls, bars, symbols, stops = (
