@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cosine, with a forest of hash prefixes.
 
-Rows are dealt into blocks of bounded size. Each block keeps, per tree, a sorted
-array of 32-bit hash strings (signs of random projections). A query descends
+Every vector is hashed once, to a 32-bit string per tree (signs of random
+projections), and rows are dealt into blocks of bounded size. Each block keeps, per
+tree, a sorted array of its rows' strings. A query descends
 every tree to its longest matching prefix and then ascends all trees together,
 one bit at a time, until enough rows share a prefix with it in some tree; those
 candidates are scored exactly. The query set is compared with every block.
@@ -11,8 +12,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.session import cut_lineage
 from rillet.sources.tables import read_table
@@ -24,23 +27,42 @@ BLOCK_ROWS, BLOCK_QUERIES = 8192, 1024
 NEAREST = 5
 QUERY_EVERY = 50
 SEED = 7
+# Vectors hashed at a time; bounds the table of projections.
+HASH_ROWS = 2048
 
 
-def _codes(vectors: np.ndarray) -> np.ndarray:
-    """Hash strings of unit vectors, ``(trees, rows)``, most significant bit first."""
+def _unit(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix, scaled to length 1."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+    return values / np.sqrt((values * values).sum(axis=1, keepdims=True))
+
+
+def hash_strings(vectors: np.ndarray) -> np.ndarray:
+    """Hash strings of unit vectors, ``(rows, trees)``, most significant bit first."""
     planes = np.random.default_rng(SEED).normal(size=(vectors.shape[1], TREES * BITS))
-    signs = (vectors @ planes > 0).reshape(len(vectors), TREES, BITS)
-    return (signs @ (np.uint64(1) << np.arange(BITS - 1, -1, -1, dtype=np.uint64))).T
+    powers = np.uint64(1) << np.arange(BITS - 1, -1, -1, dtype=np.uint64)
+    parts = [(vectors[i:i + HASH_ROWS] @ planes > 0).reshape(-1, TREES, BITS) @ powers for i in range(0, len(vectors), HASH_ROWS)]
+    return np.concatenate(parts).astype(np.uint32)
+
+
+@F.arrow_udf(T.BinaryType())
+def _hashed(vectors: pa.Array) -> pa.Array:
+    widths = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    strings = np.empty((len(vectors), TREES), dtype=np.uint32)
+    for width in np.unique(widths):
+        at = np.flatnonzero(widths == width)
+        strings[at] = hash_strings(_unit(vectors.take(pa.array(at))))
+    return pa.array([row.tobytes() for row in strings], pa.binary())
 
 
-def search_block(rows: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
-    """Per query the indices of the candidate rows; both inputs are unit vectors."""
-    codes, asked = _codes(rows), _codes(queries)
+def search_block(codes: np.ndarray, asked: np.ndarray) -> list[np.ndarray]:
+    """Per query the indices of the candidate rows; both inputs are hash strings, ``(rows, trees)``."""
+    n_rows, codes, asked = len(codes), codes.T.astype(np.uint64), asked.T.astype(np.uint64)
     order = np.argsort(codes, axis=1, kind="stable")
     codes = np.take_along_axis(codes, order, axis=1)
-    enough = min(len(rows), max(LEAST_CANDIDATES, CANDIDATE_SHARE * len(rows)))
-    found: list = [None] * len(queries)
-    waiting = np.arange(len(queries))
+    enough = min(n_rows, max(LEAST_CANDIDATES, CANDIDATE_SHARE * n_rows))
+    found: list = [None] * asked.shape[1]
+    waiting = np.arange(asked.shape[1])
     for depth in range(BITS, -1, -1):
         low = np.uint64((1 << (BITS - depth)) - 1)
         first = np.stack([np.searchsorted(c, q[waiting] & ~low) for c, q in zip(codes, asked)])
@@ -48,7 +70,7 @@ def search_block(rows: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
         still = np.ones(len(waiting), dtype=bool)
         # The trees' ranges overlap, so only their sum can rule a level out early.
         for n in np.flatnonzero((last - first).sum(axis=0) >= enough):
-            hit = np.zeros(len(rows), dtype=bool)
+            hit = np.zeros(n_rows, dtype=bool)
             for tree in range(TREES):
                 hit[order[tree, first[tree, n]:last[tree, n]]] = True
             if depth == 0 or hit.sum() >= enough:
@@ -74,7 +96,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEAREST)
 
     def clean(table: DataFrame, block: str, size: int) -> tuple[DataFrame, int]:
         once = cut_lineage(table.filter(usable).select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
-                           .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+                           .groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("codes", _hashed("embedding")))
         blocks = max(1, -(-once.count() // size))
         return once.select("*", F.size("embedding").alias("width"),
                            F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias(block)), blocks
@@ -85,16 +107,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEAREST)
     asked = asked.withColumn("row_block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))))
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
-    def unit(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        column = table["embedding"].combine_chunks()
-        values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(table), -1)
-        return table["vec_id"].to_numpy(), values / np.sqrt((values * values).sum(axis=1, keepdims=True))
+    def columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        codes = np.frombuffer(b"".join(table["codes"].to_pylist()), dtype=np.uint32).reshape(-1, TREES)
+        return table["vec_id"].to_numpy(), _unit(table["embedding"].combine_chunks()), codes
 
     def search(table: pa.Table, wanted: pa.Table) -> pa.Table:
         out = []
         if len(table) and len(wanted):
-            (ids, data), (query_ids, query_data) = unit(table), unit(wanted)
-            for query, vector, found in zip(query_ids, query_data, search_block(data, query_data)):
+            (ids, data, codes), (query_ids, query_data, asked_codes) = columns(table), columns(wanted)
+            for query, vector, found in zip(query_ids, query_data, search_block(codes, asked_codes)):
                 found = found[ids[found] != query]
                 scores = data[found] @ vector
                 best = np.lexsort((ids[found], -scores))[:k]
