@@ -33,13 +33,16 @@ def build_session(master: str | None = None, app_name: str = "rillet",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. Where that is unset, a folder
-    in the warehouse serves, which all executors share as well.
+    The cluster names it in ``spark.checkpoint.dir``. Where that is unset, a local
+    session takes a folder in its warehouse; on a cluster that folder may lie on one
+    machine's disk, so a ``ValueError`` asks for the setting.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     return root
 
