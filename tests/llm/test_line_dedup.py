@@ -1,9 +1,10 @@
 """Line removal against a plain loop over all lines."""
 
+import hashlib
 import random
 from collections import defaultdict
 
-from rillet.llm.line_dedup import drop_common_lines
+from rillet.llm.line_dedup import drop_common_lines, line_dedup_digest
 from tests.llm.rows import documents
 
 BLANKS = " \t\n\v\f\r"
@@ -25,7 +26,7 @@ def by_hand(rows):
     return out
 
 
-def test_lines_equal_a_plain_loop(spark):
+def test_lines_equal_a_plain_loop(spark, scratch_dir):
     rng = random.Random(4)
     pool = [("é" * n + "Line ") * 3 for n in range(8, 14)] + ["x" * 39, "x" * 40, "", "short", " " + "y" * 39]
     texts = [None, "", "\n\n"] + ["\n".join(rng.choice(["", " ", "\t"]) + rng.choice([str.upper, str])(rng.choice(pool))
@@ -36,6 +37,10 @@ def test_lines_equal_a_plain_loop(spark):
     got = {r.doc_id: (r.n_dropped, r.text) for r in drop_common_lines(frame, n_dropped="n_dropped").collect()}
     assert got == by_hand(rows)
     assert sum(n for n, _ in got.values()) > 20
+    documents(spark, rows).write.parquet(f"{scratch_dir}/documents.parquet")
+    digests = {tuple(r) for r in line_dedup_digest(spark, scratch_dir).collect()}
+    assert digests == {(i, (text or "").count("\n") + 1, got[i][0], hashlib.sha256((got[i][1] or "").encode()).hexdigest())
+                       for i, text in rows}
 
 
 def test_repeated_rows_null_ids_and_empty_table(spark):
