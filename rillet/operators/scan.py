@@ -37,6 +37,8 @@ TARGET_BLOCK_ROWS = 1 << 18
 DEFAULT_FANOUT = 1 << 10
 # Summary levels solved as blocked scans before a plain window takes over.
 DEFAULT_LEVELS = 1
+# Rows that a task should sort when whole keys are dealt over tasks.
+TASK_ROWS = 1 << 19
 
 _AGG_FUNCS = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -123,6 +125,33 @@ def scan_layout(df: DataFrame, column: str, target_rows: int | None = None) -> d
     return {"width": max(1, (int(span[1]) - int(span[0]) + 1) * target // int(n))}
 
 
+def deal_rows(df: DataFrame, rows: int, columns: Sequence[str]) -> DataFrame:
+    """``df`` hashed by ``columns`` over as many tasks as its number of ``rows`` asks for, so that none outgrows memory."""
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS)), *columns)
+
+
+def split_heavy_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None, int]:
+    """Rows of usual keys, rows of heavy keys (``None`` without any) and the number of the latter.
+
+    A key is heavy when it has more rows than a block should hold. Only such keys
+    need a blocked scan; the others are dealt over tasks by key, ready for a plain
+    window. ``df`` is read several times, so it should be a table or a written copy.
+    """
+    named = {k: f"_heavy{i}" for i, k in enumerate(keys)}
+    size = F.col("_heavy_rows")
+    counts = df.groupBy(*[F.col(k).alias(name) for k, name in named.items()]).agg(F.count(F.lit(1)).alias("_heavy_rows"))
+    above = size > TARGET_BLOCK_ROWS
+    usual_rows, heavy_rows = counts.agg(*[F.coalesce(F.sum(F.when(which, size)), F.lit(0)) for which in (~above, above)]).first()
+    usual, heavy = df, None
+    if heavy_rows:
+        same = F.lit(True)
+        for k, name in named.items():
+            same &= F.col(k).eqNullSafe(F.col(name))
+        listed = F.broadcast(counts.filter(above))  # at most one key per TARGET_BLOCK_ROWS rows
+        usual, heavy = df.join(listed, same, "left_anti"), df.join(listed, same, "left_semi")
+    return deal_rows(usual, usual_rows, keys) if keys else usual, heavy, heavy_rows
+
+
 def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "n",
                **kwargs) -> DataFrame:
     """Gapless 1-based position of each row within its key, in ``order``."""

@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .scan import Agg, running, scan_layout
+from .joins import maybe_broadcast
+from .scan import Agg, deal_rows, running, scan_layout, split_heavy_keys
 
 _KIND = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -97,23 +98,45 @@ def idle_reset_sum(rows: DataFrame, keys: Sequence[str], order: str, t_us: Colum
     ``t_us`` (microseconds) is more than ``idle_us`` after the previous row's.
     ``running_sum`` adds ``value`` (nulls as 0) over the segment so far.
 
-    Segments are found inside blocks of ``width`` order units (measured when not
-    given). One summary row per key and block then tells each block which segment
-    is open at its start and what that segment holds so far.
+    A key's rows are scanned in one task. Keys with very many rows are cut into
+    blocks of the order column; a given ``width`` (order units) cuts all keys.
     """
     keys = list(keys)
-    width = width or scan_layout(rows, order)["width"]
-    block = Window.partitionBy(*keys, "_block").orderBy(order)
-    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    idle = F.lit(idle_us)
-    timed = rows.select("*", t_us.alias("_t"), F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias("_v"),
-                        F.floor(F.col(order) / F.lit(width)).alias("_block"))
-    marked = (timed.withColumn("_opens", F.coalesce(F.col("_t") > F.lag("_t").over(block) + idle, F.lit(False)))
+    timed = rows.select("*", t_us.alias("_t"), F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias("_v"))
+    if width:
+        return _blocked_segments(timed, keys, order, idle_us, width).select(*rows.columns, "segment_no", "running_sum")
+    usual, heavy, heavy_rows = split_heavy_keys(timed, keys)
+    totals = _segments(usual, keys, order, idle_us).select(
+        *rows.columns, (F.col("_opened") + 1).alias("segment_no"), F.col("_sum").alias("running_sum"))
+    if heavy is None:
+        return totals
+    width = scan_layout(rows, order)["width"]
+    return totals.unionByName(_blocked_segments(heavy, keys, order, idle_us, width, heavy_rows)
+                              .select(*rows.columns, "segment_no", "running_sum"))
+
+
+def _segments(timed: DataFrame, group: list[str], order: str, idle_us: int) -> DataFrame:
+    """Per ``group``: openings after its first row (``_opened``), total (``_total``) and total of the segment (``_sum``) so far."""
+    by_group = Window.partitionBy(*group).orderBy(order)
+    so_far = by_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = (timed.withColumn("_opens", F.coalesce(F.col("_t") > F.lag("_t").over(by_group) + F.lit(idle_us), F.lit(False)))
               .withColumn("_total", F.sum("_v").over(so_far)))
-    # Total of the block before its latest opening; what follows belongs to the segment at hand.
+    # Total of the group before its latest opening; what follows belongs to the segment at hand.
     closed = F.last(F.when(F.col("_opens"), F.col("_total") - F.col("_v")), ignorenulls=True).over(so_far)
-    inside = (marked.withColumn("_opened", F.sum(F.col("_opens").cast("bigint")).over(so_far))
-              .withColumn("_sum", F.col("_total") - F.coalesce(closed, F.lit(0))))
+    return (marked.withColumn("_opened", F.sum(F.col("_opens").cast("bigint")).over(so_far))
+            .withColumn("_sum", F.col("_total") - F.coalesce(closed, F.lit(0))))
+
+
+def _blocked_segments(timed: DataFrame, keys: list[str], order: str, idle_us: int, width: int,
+                      rows: int | None = None) -> DataFrame:
+    """``timed`` with ``segment_no`` and ``running_sum``, scanned in blocks of ``width`` order units.
+
+    One summary row per key and block tells each block which segment is open at
+    its start and what that segment holds so far.
+    """
+    idle = F.lit(idle_us)
+    timed = timed.withColumn("_block", F.floor(F.col(order) / F.lit(width)))
+    inside = _segments(deal_rows(timed, rows, [*keys, "_block"]) if rows else timed, [*keys, "_block"], order, idle_us)
 
     blocks = inside.groupBy(*keys, "_block").agg(
         F.min_by("_t", order).alias("_first_t"), F.max_by("_t", order).alias("_last_t"),
@@ -137,6 +160,6 @@ def idle_reset_sum(rows: DataFrame, keys: Sequence[str], order: str, t_us: Colum
     same_block = F.col("_block") == F.col("_at")
     for i, k in enumerate(keys):
         same_block &= F.col(k).eqNullSafe(F.col(f"_key{i}"))
-    return inside.join(starts, same_block).select(
-        *rows.columns, (F.col("_segment") + F.col("_opened")).alias("segment_no"),
+    return inside.join(maybe_broadcast(cut_lineage(starts)), same_block).select(
+        *timed.columns, (F.col("_segment") + F.col("_opened")).alias("segment_no"),
         (F.col("_sum") + F.when(F.col("_opened") == 0, F.col("_held")).otherwise(0)).alias("running_sum"))

@@ -57,8 +57,7 @@ def key_running_sum_idle_reset(spark: SparkSession, base_dir: str, idle_us: int
     :func:`rillet.operators.sessions.idle_reset_sum`).
     """
     rows = readings(spark, base_dir).select("reading_id", "key_id", "value", "sent_at")
-    totals = idle_reset_sum(rows, ["key_id"], "reading_id", micros("sent_at"), "value", idle_us,
-                            **reading_layout(spark, base_dir))
+    totals = idle_reset_sum(rows, ["key_id"], "reading_id", micros("sent_at"), "value", idle_us)
     return totals.select("reading_id", "key_id", "segment_no", "running_sum")
 
 
