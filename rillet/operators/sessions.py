@@ -14,7 +14,9 @@ works on one pre-aggregated summary row per ``(key, bucket)``:
 4. ``groupBy(key, session)`` combines the partial aggregates.
 
 The summary has at most one row per key and gap-wide slice of time, however
-many rows arrive in that slice, and every step is a combinable aggregate.
+many rows arrive in that slice, and every step is a combinable aggregate. Keys
+with few buckets take steps 2 to 4 in one task each, after a single shuffle;
+only keys with very many buckets need scans cut into blocks.
 """
 
 from __future__ import annotations
@@ -58,10 +60,19 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time: Column, reach: Column
                .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
                     F.max("_reach").alias("_reach"),
                     *[_KIND[p.kind](p.name).alias(p.name) for p in partials]))
-    # Two chained scans read the bucket table four times: write it once, then
-    # size the scans from the written table (a cheap pass over one column).
+    # The bucket table is read several times: write it once.
     buckets = cut_lineage(buckets)
-    scan_opts = scan_opts or scan_layout(buckets, "_bucket")
+    if scan_opts:
+        return _join_buckets(buckets, keys, partials, **scan_opts)
+    usual, heavy, _ = split_heavy_keys(buckets, keys)
+    sessions = _join_buckets(usual, keys, partials, levels=0)
+    if heavy is None:
+        return sessions
+    return sessions.unionByName(_join_buckets(heavy, keys, partials, **scan_layout(heavy, "_bucket")))
+
+
+def _join_buckets(buckets: DataFrame, keys: list[str], partials: Sequence[Partial], **scan_opts) -> DataFrame:
+    """Sessions from the summary rows of keys and buckets."""
     reach_before = running(buckets, keys, ["_bucket"], [Agg("_reach_before", "max", F.col("_reach"))],
                            exclusive=True, **scan_opts)
     flagged = reach_before.withColumn(
