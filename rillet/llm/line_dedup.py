@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.session import cut_lineage
+from rillet.session import bound_text_batches, cut_lineage
 from rillet.sources.tables import read_table
 
 MIN_LINE_CHARS = 40
@@ -67,6 +67,7 @@ def drop_common_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     one document. Other columns pass through; one named like ``n_dropped`` is
     replaced.
     """
+    bound_text_batches(docs.sparkSession)
     ident: Column = F.col(doc_id)
     held = cut_lineage(docs.filter(ident.isNotNull())
                        .select(ident.alias("id"), F.explode(_line_keys(text)).alias("key")).distinct())

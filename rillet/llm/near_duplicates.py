@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from rillet.llm import hyperminhash as hmh
 from rillet.llm.components import components
 from rillet.llm.shingles import shingle_sets
-from rillet.session import cut_lineage
+from rillet.session import bound_text_batches, cut_lineage
 from rillet.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -178,6 +178,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     as one document, and all of them are kept or none. Rows with a null id
     link with nothing and have null in ``component_id`` and ``kept``.
     """
+    bound_text_batches(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     signed = cut_lineage(docs.select("doc_id", _signature("text").alias("s")).select("doc_id", "s.*"))
     # Written tables on the small side let a hot key's rows on the other side be split across tasks.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.llm.tokens import text_encoder, tokenizer_file
-from rillet.session import cut_lineage
+from rillet.session import bound_text_batches, cut_lineage
 from rillet.sources.tables import read_table
 
 CAPACITY = 2048
@@ -108,6 +108,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
     A null or empty text is the end id alone. Only documents longer than
     ``capacity`` are cut.
     """
+    bound_text_batches(docs.sparkSession)
+
     @F.arrow_udf(_PIECES)
     def cut(texts: pa.Array) -> pa.Array:
         encoder, end = text_encoder(tokenizer), END_ID.to_bytes(4, "little")

@@ -1,7 +1,12 @@
 """The corpus pipeline from documents to sequences."""
 
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from rillet.llm.near_duplicates import near_duplicates
+from rillet.session import TEXT_BATCH_BYTES
 from rillet.sources.tables import read_table
 from tests.llm.rows import documents
 
@@ -23,3 +28,17 @@ def test_copies_with_four_fifths_of_their_shingles_shared_are_dropped(spark, odd
     docs = documents(spark, texts + [" ".join(words[:70])])  # 66 of 82
     assert [r.doc_id for r in corpus_pipeline.keep_one_per_group(spark, docs, odd_dir).collect()] == [0]
     assert near_duplicates(docs).filter("kept").count() == 3
+
+
+@pytest.mark.parametrize("name", ["quality", "line_dedup", "near_dedup", "pack"])
+def test_texts_reach_python_in_small_batches(spark, odd_dir, name):
+    session = spark.newSession()
+
+    @F.arrow_udf("bigint")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    dict(corpus_pipeline.STAGES)[name](session, documents(session, ["one two"]), odd_dir)
+    texts = session.range(0, 100, 1, 1).select(F.repeat(F.concat("id", F.lit(" ")), 50_000).alias("text"))
+    largest = texts.select(batch_bytes("text").alias("n")).agg(F.max("n")).first()[0]
+    assert 150_000 < largest < 1.2 * TEXT_BATCH_BYTES
