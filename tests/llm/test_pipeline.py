@@ -31,14 +31,15 @@ def test_copies_with_four_fifths_of_their_shingles_shared_are_dropped(spark, odd
 
 
 @pytest.mark.parametrize("name", ["quality", "line_dedup", "near_dedup", "pack"])
-def test_texts_reach_python_in_small_batches(spark, odd_dir, name):
+def test_texts_reach_python_in_small_batches(spark, scratch_dir, name):
     session = spark.newSession()
+    session.createDataFrame([(0, 1)], "doc_id BIGINT, quality INT").write.parquet(f"{scratch_dir}/labels.parquet")
 
     @F.arrow_udf("bigint")
     def batch_bytes(texts: pa.Array) -> pa.Array:
         return pa.array([texts.nbytes] * len(texts), pa.int64())
 
-    dict(corpus_pipeline.STAGES)[name](session, documents(session, ["one two"]), odd_dir)
+    dict(corpus_pipeline.STAGES)[name](session, documents(session, ["one two"]), scratch_dir)
     texts = session.range(0, 100, 1, 1).select(F.repeat(F.concat("id", F.lit(" ")), 50_000).alias("text"))
     largest = texts.select(batch_bytes("text").alias("n")).agg(F.max("n")).first()[0]
     assert 150_000 < largest < 1.2 * TEXT_BATCH_BYTES
