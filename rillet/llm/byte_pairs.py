@@ -21,7 +21,6 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rillet.llm.tokens import byte_alphabet, tokenizer_file
 from rillet.sources.tables import read_table
@@ -65,7 +64,9 @@ class BytePairs:
         merges = [[raw(part) for part in (m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
         self.added = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.added_pattern = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
-        self.tokens = {number: token for token, number in ids.items()} | {n: raw(t) for t, n in self.added.items()}
+        tokens = {number: token for token, number in ids.items()} | {n: raw(t) for t, n in self.added.items()}
+        # By id, with an empty one at the end for all ids beyond.
+        self.tokens = pa.array([tokens.get(n, b"") for n in range(max(tokens) + 2)], pa.large_binary())
         self.bytes = np.array([ids[bytes([b])] for b in range(256)])
         self.width = max(ids.values()) + 1
         self.merged = np.array([ids[a + b] for a, b in merges])
@@ -73,6 +74,7 @@ class BytePairs:
         self.rank_of = dict(zip(pairs.tolist(), range(len(pairs))))
         self.order = np.argsort(pairs)
         self.pairs = pairs[self.order]
+        self.byte_ranks = self._ranks(self.bytes[:, None], self.bytes)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -83,9 +85,10 @@ class BytePairs:
 
     def _short_words(self, words: list[bytes]) -> list[bytes]:
         """Ids of words of one length. Every row that still merges loses one part per turn, so rows stay equally long."""
-        parts = self.bytes[np.frombuffer(b"".join(words), dtype=np.uint8).reshape(len(words), -1)]
+        raw = np.frombuffer(b"".join(words), dtype=np.uint8).reshape(len(words), -1)
+        parts = self.bytes[raw]
         done: list = [None] * len(words)
-        numbers, ranks = np.arange(len(words)), self._ranks(parts[:, :-1], parts[:, 1:])
+        numbers, ranks = np.arange(len(words)), self.byte_ranks[raw[:, :-1], raw[:, 1:]]
         while True:
             at = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(numbers), dtype=np.int64)
             least = ranks[np.arange(len(numbers)), at] if ranks.shape[1] else np.full(len(numbers), _NO_RANK)
@@ -193,7 +196,12 @@ class BytePairs:
 
     def decode(self, ids: bytes | None) -> str:
         """The text of encoded ids; ids outside the vocabulary are skipped and broken characters replaced."""
-        return b"".join([self.tokens.get(i, b"") for i in memoryview(ids or b"").cast("I")]).decode(errors="replace")
+        if not ids:
+            return ""
+        numbers = np.minimum(np.frombuffer(ids, dtype="<u4"), len(self.tokens) - 1)
+        _, ends, data = self.tokens.take(pa.array(numbers)).buffers()
+        size = np.frombuffer(ends, dtype=np.int64)[len(numbers)]
+        return str(memoryview(data)[:size], "utf-8", "replace") if size else ""
 
 
 @lru_cache(maxsize=2)
@@ -202,22 +210,18 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def encode(text: str, tokenizer: str) -> Column:
-    """The ids of a text column, as :meth:`BytePairs.encode` packs them."""
-    @F.arrow_udf(T.BinaryType())
-    def ids(texts: pa.Array) -> pa.Array:
-        coder = byte_pairs(tokenizer)
-        return pa.array(coder.encode(t.as_py() for t in texts), pa.binary(), size=len(texts))
-    return ids(text)
-
+def coded(text: str, tokenizer: str) -> Column:
+    """The ``ids`` of a text column, as :meth:`BytePairs.encode` packs them, and the text ``decoded`` from them.
 
-def decode(ids: str, tokenizer: str) -> Column:
-    """The texts of a column of packed ids."""
-    @F.arrow_udf(T.StringType())
-    def texts(packed: pa.Array) -> pa.Array:
+    One call does both: with a second one on the result of the first, Spark would encode every text twice.
+    """
+    @F.arrow_udf("ids binary, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
         coder = byte_pairs(tokenizer)
-        return pa.array((coder.decode(i.as_py()) for i in packed), pa.string(), size=len(packed))
-    return texts(ids)
+        ids = pa.array(coder.encode(t.as_py() for t in texts), pa.binary(), size=len(texts))
+        decoded = pa.array((coder.decode(i.as_py()) for i in ids), pa.string(), size=len(texts))
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+    return both(text)
 
 
 def coding_digest(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -226,9 +230,9 @@ def coding_digest(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
     One row per row of ``docs``, repeated rows and null ids too; a null text is
     an empty one. Other columns of ``docs`` are ignored.
     """
-    encoded = docs.select(F.col(doc_id).alias("doc_id"), encode(text, tokenizer).alias("ids"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode("ids", tokenizer), 256).alias("decoded_sha256"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), coded(text, tokenizer).alias("coded"))
+    return rows.select("doc_id", (F.octet_length("coded.ids") / 4).cast("bigint").alias("n_tokens"),
+                       F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def coded_documents(spark: SparkSession, base_dir: str) -> DataFrame:

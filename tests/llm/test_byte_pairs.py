@@ -69,3 +69,9 @@ def test_digest_of_odd_rows(spark, library):
     assert got == sorted(((i, len(expected(library, t)) // 4, hashlib.sha256(expected(library, t)).hexdigest(),
                            hashlib.sha256(t.encode()).hexdigest()) for i, t in rows), key=repr)
     assert coding_digest(docs.limit(0), tokenizer_file(TOKENIZER)).collect() == []
+
+
+def test_texts_are_encoded_once(spark, capsys):
+    coding_digest(documents(spark, ["One text."]), tokenizer_file(TOKENIZER)).explain()
+    calls = [line for line in capsys.readouterr().out.splitlines() if "ArrowEvalPython" in line]
+    assert len(calls) == 1 and calls[0].count("(text#") == 1
