@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from functools import lru_cache
 
@@ -19,6 +20,8 @@ MAX_CHUNKS = 200_000
 _WHITE = "\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _WIDE_BLANKS = re.compile(f"[{_WHITE}] |[{_WHITE}]\n")
+# Texts of ASCII characters with none of these have no wide blanks, which is found faster than by the pattern.
+_WIDE_SIGNS = ("  ", " \n", "\n ", "\n\n", "\t", "\v", "\f", "\r")
 _ENDING = re.compile(r"(.*[A-Za-zÀ-ÖØ-öø-ÿ])([!-/:-@\[-`{-~]+)", re.DOTALL)
 # Latin-1 words are normalised already, so the merge step can take them directly.
 _WORD = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
@@ -88,6 +91,12 @@ class TextEncoder:
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Ids of a chunk as split by :meth:`ids`; a closing run of punctuation is always a token border."""
+        word = chunk.rstrip(string.punctuation)
+        if not self.drops_white_space and word.isascii() and word.isalpha():  # most chunks, without a pattern
+            known = self.chunks.get(word)
+            if known is None:
+                known = array("I", [token.id for token in self.model.tokenize(_ALPHABET[32] + word)]).tobytes()
+            return known + self.parts[chunk[len(word):]] if len(word) < len(chunk) else known
         if self.drops_white_space:
             chunk = chunk.lower() if chunk.isascii() else chunk
         elif chunk[:1] != "\n":
@@ -107,7 +116,7 @@ class TextEncoder:
         self.parts.trim(self.max_chunks // 8)
         if self.drops_white_space:
             return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
-        if _WIDE_BLANKS.search(text):
+        if (not text.isascii() or any(map(text.__contains__, _WIDE_SIGNS))) and _WIDE_BLANKS.search(text):
             return b"".join(map(self.parts.__getitem__, _CHUNK.findall(text)))
         first, *rest = text.replace("\n", " \n").split(" ")
         return self.parts[first] + b"".join(map(self.chunks.__getitem__, rest))
